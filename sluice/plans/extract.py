@@ -123,14 +123,13 @@ def extract(
     if spec.extraction_type == "incremental":
         if watermark_column is None:
             raise ValueError("an incremental extraction needs the watermark column of its source")
-        default = spec.parse_watermark(spec.watermark_default)
         if overrides is not None and overrides.start is not None:
             wm = Watermark(spec.parse_watermark(overrides.start), False)
         elif target is not None and spec.watermark_statement:
             sql = render(spec.watermark_statement, variables)
-            wm = watermark_from_statement(target.query(sql), default)
+            wm = watermark_from_statement(target.query(sql), spec.parse_watermark(spec.watermark_default))
         else:
-            wm = Watermark(default, True)
+            wm = Watermark(spec.parse_watermark(spec.watermark_default), True)
         value = wm.value
         if spec.watermark_type == "datetime" and isinstance(value, str):
             value = spec.parse_watermark(value)

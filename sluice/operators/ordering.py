@@ -17,3 +17,26 @@ def with_dense_index(df: DataFrame, order_by: list[str], name: str) -> DataFrame
     schema = T.StructType(ordered.schema.fields + [T.StructField(name, T.LongType(), False)])
     rdd = ordered.rdd.zipWithIndex().map(lambda ri: (*ri[0], ri[1]))
     return df.sparkSession.createDataFrame(rdd, schema)
+
+
+def rank_within_groups(df: DataFrame, group_cols: list[str], order_col: str, name: str = "rank0") -> DataFrame:
+    """0-based position of each row inside its group, by `order_col` (unique within a group).
+
+    A window partitioned by the group would put a whole group in one task, and one
+    group may hold a large share of all rows. Here the rows are range-partitioned by
+    (group, order) so a large group spans many tasks; each task numbers its rows, the
+    per-(group, partition) counts are prefix-summed (a table of groups x partitions),
+    and every row adds its partition's offset.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    s = df.orderBy(*group_cols, order_col)
+    s = s.withColumn("_pid", F.spark_partition_id()).withColumn(
+        "_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33))
+    counts = s.groupBy(*group_cols, "_pid").agg(F.count("*").alias("_n"), F.min("_local").alias("_first"))
+    w = Window.partitionBy(*group_cols).orderBy("_pid")
+    counts = counts.withColumn("_offset", F.sum("_n").over(w) - F.col("_n"))
+    out = s.join(counts, [*group_cols, "_pid"])
+    return out.withColumn(name, F.col("_offset") + F.col("_local") - F.col("_first")).drop(
+        "_pid", "_local", "_n", "_first", "_offset")

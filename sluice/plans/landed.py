@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.functions import reference_sql as R
 from sluice.functions.codec import NULL_SENTINEL, SURROUNDING_BLANKS, decode_landing_text, declared_type
 from sluice.operators.decode import bad_value_rows
 from sluice.plans.ledger import contract_run, ledger_spec
@@ -235,3 +236,116 @@ def load_error_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     return summary.join(top, keys, "left").select(*keys, "reports", "files", "rows_parsed", "rows_loaded",
                                                   "errors_seen", F.col("top.e").alias("top_error"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each report returns.
+
+LOAD_LANDED_RUNS_SQL = R.ACCEPTED_ROWS
+
+LOAD_UPSERT_LATEST_SQL = f"SELECT * EXCLUDE (JOB_RUN_ID, JOB_RUN_AT) FROM ({R.UPSERT_TARGET})"
+
+LOAD_RERUN_IDEMPOTENT_SQL = f"""
+SELECT l.PIPELINE_RUN_ID,
+       CASE WHEN a.PIPELINE_RUN_ID IS NULL THEN 0 ELSE count(*) END::BIGINT AS rows_in_target,
+       CASE WHEN a.PIPELINE_RUN_ID IS NULL THEN 0 ELSE 1 END::INTEGER AS loads,
+       a.PIPELINE_RUN_ID IS NULL AS rejected
+FROM ledger_landed l LEFT JOIN ({R.ACCEPTED_RUNS}) a ON a.PIPELINE_RUN_ID = l.PIPELINE_RUN_ID
+GROUP BY l.PIPELINE_RUN_ID, a.PIPELINE_RUN_ID
+"""
+
+LANDED_VALUE_ERRORS_SQL = " UNION ALL ".join(
+    f"SELECT PIPELINE_RUN_ID, source_file, TXNID, '{c}' AS \"column\", {c} AS raw_value FROM ledger_landed "
+    f"WHERE {R.is_bad(c, R.LEDGER_TYPES[c])}" for c in R.TYPED_COLUMNS)
+
+LANDING_FILE_MANIFEST_SQL = f"""
+SELECT source_file, min(PIPELINE_RUN_ID) AS PIPELINE_RUN_ID, min(JOB_RUN_ID) AS JOB_RUN_ID,
+       TRY_CAST(regexp_extract(source_file, '/([0-9]+)\\.[^/.]*$', 1) AS INTEGER) AS iteration,
+       count(*) AS rows, count(DISTINCT TXNID) AS distinct_keys,
+       min({R.decoded('MODIFIEDAT', 'timestamp')}) AS first_modified,
+       max({R.decoded('MODIFIEDAT', 'timestamp')}) AS last_modified
+FROM ledger_landed GROUP BY source_file
+"""
+
+TXN_VERSION_HISTORY_SQL = f"""
+SELECT TXNID, count(DISTINCT PIPELINE_RUN_ID) AS versions,
+       min(TRY_CAST(JOB_RUN_AT AS TIMESTAMP)) AS first_run_at, max(TRY_CAST(JOB_RUN_AT AS TIMESTAMP)) AS last_run_at,
+       min({R.decoded('MODIFIEDAT', 'timestamp')}) AS first_modified,
+       max({R.decoded('MODIFIEDAT', 'timestamp')}) AS last_modified,
+       max({R.decoded('ROWVERSION', 'int')}) AS max_rowversion
+FROM ledger_landed GROUP BY TXNID
+"""
+
+LANDED_DUPLICATE_ROWS_SQL = """
+SELECT source_file, PIPELINE_RUN_ID, TXNID, count(*) AS copies FROM ledger_landed
+GROUP BY TXNID, ACCOUNTID, BRANCHCODE, TXNTYPE, AMOUNT, CURRENCY, MEMO, ISVOIDED, SCORE, CREATEDAT, MODIFIEDAT,
+         ROWVERSION, PIPELINE_RUN_ID, JOB_RUN_ID, JOB_RUN_AT, source_file
+HAVING count(*) > 1
+"""
+
+LANDING_COLUMN_PROFILE_SQL = """
+WITH long AS (UNPIVOT ledger_landed ON COLUMNS(*) INTO NAME "column" VALUE value)
+SELECT "column",
+       count(*) FILTER (WHERE value = 'NULL_VALUE') AS sentinel,
+       count(*) FILTER (WHERE value = '') AS empty,
+       count(*) FILTER (WHERE value <> regexp_replace(value, '^\\s+|\\s+$', '', 'g')) AS padded,
+       max(length(value))::INTEGER AS max_chars,
+       count(DISTINCT value) AS distinct_values
+FROM long GROUP BY "column"
+"""
+
+LANDING_PATH_PARSE_SQL = "WITH p AS (SELECT source_file AS path FROM ledger_landed UNION " \
+    "SELECT file FROM load_results WHERE file IS NOT NULL) SELECT path, " + ", ".join(
+        (f"TRY_CAST(CASE WHEN regexp_full_match(path, '{LANDING_PATH[1:-1]}') "
+         f"THEN regexp_extract(path, '{LANDING_PATH}', {i}) END AS INTEGER) AS {n}") if n == "iteration" else
+        (f"CASE WHEN regexp_full_match(path, '{LANDING_PATH[1:-1]}') "
+         f"THEN regexp_extract(path, '{LANDING_PATH}', {i}) END AS {n}")
+        for i, n in enumerate(LANDING_PARTS, start=1)) + " FROM p"
+
+UNLOADED_LANDING_FILES_SQL = """
+SELECT source_file, min(PIPELINE_RUN_ID) AS PIPELINE_RUN_ID, min(JOB_RUN_ID) AS JOB_RUN_ID, count(*) AS rows
+FROM ledger_landed l
+WHERE NOT EXISTS (SELECT 1 FROM load_results r WHERE r.file = l.source_file)
+GROUP BY source_file
+"""
+
+FILE_LOAD_RECONCILE_SQL = """
+WITH f AS (SELECT source_file, count(*) AS landed_rows FROM ledger_landed GROUP BY 1),
+r AS (SELECT file, status, rows_loaded, count(*) OVER (PARTITION BY file) AS reports,
+             row_number() OVER (PARTITION BY file ORDER BY loaded_at DESC, rows_loaded DESC NULLS LAST,
+                                status DESC) AS rn
+      FROM load_results WHERE file IS NOT NULL)
+SELECT f.source_file, f.landed_rows, coalesce(r.reports, 0)::BIGINT AS reports, r.status AS last_status,
+       r.rows_loaded AS last_rows_loaded, f.landed_rows - r.rows_loaded AS difference
+FROM f LEFT JOIN r ON r.file = f.source_file AND r.rn = 1
+"""
+
+RUN_LINEAGE_RECONCILE_SQL = """
+WITH files AS (SELECT PIPELINE_RUN_ID, source_file, count(*) AS rows FROM ledger_landed GROUP BY 1, 2),
+rep AS (SELECT file, sum(rows_loaded) AS reported FROM load_results WHERE file IS NOT NULL GROUP BY 1),
+per AS (SELECT f.PIPELINE_RUN_ID, sum(f.rows)::BIGINT AS landed_rows, count(*)::BIGINT AS landed_files,
+               coalesce(sum(rep.reported), 0)::BIGINT AS reported_rows, count(rep.file)::BIGINT AS loaded_files
+        FROM files f LEFT JOIN rep ON rep.file = f.source_file GROUP BY 1)
+SELECT per.*, EXISTS (SELECT 1 FROM run_log g WHERE g.PIPELINE_RUN_ID = per.PIPELINE_RUN_ID) AS logged,
+       landed_rows <> reported_rows AS mismatch
+FROM per
+"""
+
+ROWS_LOADED_PER_RUN_SQL = """
+SELECT entity, PIPELINE_RUN_ID, JOB_RUN_ID, count(file) AS files,
+       coalesce(sum(rows_loaded), 0)::BIGINT AS total_rows_loaded,
+       count(*) FILTER (WHERE status = 'LOAD_FAILED') AS failed_files,
+       coalesce(sum(rows_loaded), 0) <= 0 AS zero_rows
+FROM load_results GROUP BY 1, 2, 3
+"""
+
+LOAD_ERROR_SUMMARY_SQL = """
+WITH e AS (SELECT entity, status, first_error, count(*) AS n FROM load_results
+           WHERE first_error IS NOT NULL GROUP BY 1, 2, 3),
+t AS (SELECT entity, status, first_error AS top_error,
+             row_number() OVER (PARTITION BY entity, status ORDER BY n DESC, first_error) AS rn FROM e),
+s AS (SELECT entity, status, count(*) AS reports, count(DISTINCT file) AS files,
+             coalesce(sum(rows_parsed), 0)::BIGINT AS rows_parsed, coalesce(sum(rows_loaded), 0)::BIGINT AS rows_loaded,
+             coalesce(sum(errors_seen), 0)::BIGINT AS errors_seen
+      FROM load_results GROUP BY 1, 2)
+SELECT s.*, t.top_error FROM s LEFT JOIN t ON t.entity = s.entity AND t.status = s.status AND t.rn = 1
+"""

@@ -271,3 +271,166 @@ def learned_row_count_baseline(spark: SparkSession, sf_dir: str, z_limit: float
         "TABLE_ID", "LOG_DATETIME", "TOTAL", F.round("expected_total", 1).alias("expected_total"),
         F.round("residual", 1).alias("residual"), F.round(z, 2).alias("z_score"),
         F.coalesce(F.abs(z) > F.lit(z_limit), F.lit(False)).alias("flagged"), "points")
+
+
+# Reference SQL (DuckDB) stating what each health report returns.
+
+_SELECTED_TARGETS = """
+SELECT * FROM check_definitions WHERE TABLE_TYPE = 'target' AND ENABLED AND SERVER_NAME = 'wh_prod'
+"""
+
+
+def _latest_sql(measurements: str, by: str) -> str:
+    """Latest measurement per `by` over defined table ids: log time, then total, then max time."""
+    return f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY {by} ORDER BY LOG_DATETIME DESC, TOTAL DESC NULLS LAST,
+         MAX_DATETIME DESC NULLS LAST, TABLE_NAME DESC, ENVIRONMENT DESC, JOB_RUN_ID DESC, PIPELINE_RUN_ID DESC) AS rn
+  FROM {measurements} WHERE TABLE_ID IN (SELECT TABLE_ID FROM check_definitions)
+) WHERE rn = 1
+"""
+
+
+def _pairs_sql(measurements: str) -> str:
+    return f"""
+WITH d AS ({_SELECTED_TARGETS}), latest AS ({_latest_sql(measurements, 'TABLE_ID')})
+SELECT d.TABLE_ID AS TGT_TABLE_ID, d.DATABASE_NAME || '.' || d.SCHEMA_NAME || '.' || d.TABLE_NAME AS TGT_TABLE_NAME,
+       d.SOURCE_TABLE_ID AS SRC_TABLE_ID, s.TOTAL AS SRC_ROW_COUNT, s.LOG_DATETIME AS SRC_LOG_DATETIME,
+       t.TOTAL AS TGT_ROW_COUNT, t.MAX_DATETIME AS TGT_MAX_DATETIME, t.LOG_DATETIME AS TGT_LOG_DATETIME,
+       d.ROW_COUNT_THRESHOLD_PERCENT, d.DATA_FRESHNESS_THRESHOLD
+FROM d LEFT JOIN latest t ON t.TABLE_ID = d.TABLE_ID LEFT JOIN latest s ON s.TABLE_ID = d.SOURCE_TABLE_ID
+"""
+
+
+def _gap_sql(src: str, tgt: str) -> str:
+    return (f"(CASE WHEN {src} IS NULL OR {tgt} IS NULL THEN NULL WHEN {src} = 0 AND {tgt} = 0 THEN 0.0 "
+            f"WHEN {src} = 0 THEN 100.0 ELSE 100.0 * abs({src} - {tgt}) / {src} END)")
+
+
+def _evaluation_sql(measurements: str) -> str:
+    return f"""
+WITH p AS ({_pairs_sql(measurements)}),
+e AS (SELECT *, {_gap_sql('SRC_ROW_COUNT', 'TGT_ROW_COUNT')} AS gap,
+             floor((epoch_us(TIMESTAMP '2026-07-02 00:00:00') - epoch_us(TGT_MAX_DATETIME)) / 60000000)::BIGINT AS age
+      FROM p)
+SELECT TIMESTAMP '2026-07-02 00:00:00' AS HEALTH_CHECK_DATETIME, TGT_TABLE_ID, TGT_TABLE_NAME, SRC_ROW_COUNT,
+       TGT_ROW_COUNT, ROW_COUNT_THRESHOLD_PERCENT, gap AS ROW_COUNT_DIFFERENCE_PERCENTAGE,
+       (CASE WHEN ROW_COUNT_THRESHOLD_PERCENT IS NOT NULL AND (gap IS NULL OR gap > ROW_COUNT_THRESHOLD_PERCENT)
+             THEN 1 ELSE 0 END)::INTEGER AS ROW_COUNT_ALARM,
+       TGT_MAX_DATETIME, DATA_FRESHNESS_THRESHOLD, age AS DATA_FRESHNESS_DIFFERENCE_MINUTES,
+       (CASE WHEN DATA_FRESHNESS_THRESHOLD IS NOT NULL AND (age IS NULL OR age > DATA_FRESHNESS_THRESHOLD)
+             THEN 1 ELSE 0 END)::INTEGER AS DATA_FRESHNESS_ALARM,
+       'run-001' AS PIPELINE_RUN_ID
+FROM e
+"""
+
+
+HEALTH_LATEST_PAIRS_SQL = _pairs_sql("check_measurements")
+
+HEALTH_CHECK_EVALUATION_SQL = _evaluation_sql("check_measurements")
+
+HEALTH_ALARM_LIST_SQL = f"""
+WITH r AS ({HEALTH_CHECK_EVALUATION_SQL}), p AS ({HEALTH_LATEST_PAIRS_SQL}),
+c AS (SELECT count(*) FILTER (WHERE TGT_LOG_DATETIME IS NULL
+                              OR (SRC_TABLE_ID IS NOT NULL AND SRC_LOG_DATETIME IS NULL)) AS n FROM p)
+SELECT 'row_count' AS kind, TGT_TABLE_ID, TGT_TABLE_NAME, ROW_COUNT_DIFFERENCE_PERCENTAGE::DOUBLE AS value,
+       ROW_COUNT_THRESHOLD_PERCENT::DOUBLE AS threshold FROM r WHERE ROW_COUNT_ALARM = 1
+UNION ALL
+SELECT 'freshness', TGT_TABLE_ID, TGT_TABLE_NAME, DATA_FRESHNESS_DIFFERENCE_MINUTES::DOUBLE,
+       DATA_FRESHNESS_THRESHOLD::DOUBLE FROM r WHERE DATA_FRESHNESS_ALARM = 1
+UNION ALL
+SELECT 'coverage', NULL::BIGINT, NULL::VARCHAR, n::DOUBLE, 0.0 FROM c WHERE n > 0
+"""
+
+HEALTH_COVERAGE_SQL = f"""
+WITH d AS ({_SELECTED_TARGETS}),
+m AS (SELECT DISTINCT PIPELINE_RUN_ID, TABLE_ID FROM check_measurements),
+runs AS (SELECT DISTINCT PIPELINE_RUN_ID FROM check_measurements),
+cov AS (SELECT r.PIPELINE_RUN_ID, (SELECT count(*) FROM d) AS TOTAL_TARGET_ENTRIES,
+               (SELECT count(*) FROM d
+                WHERE EXISTS (SELECT 1 FROM m WHERE m.PIPELINE_RUN_ID = r.PIPELINE_RUN_ID AND m.TABLE_ID = d.TABLE_ID)
+                  AND (d.SOURCE_TABLE_ID IS NULL OR EXISTS (SELECT 1 FROM m WHERE m.PIPELINE_RUN_ID = r.PIPELINE_RUN_ID
+                                                            AND m.TABLE_ID = d.SOURCE_TABLE_ID))
+               ) AS TOTAL_HEALTH_CHECK_ENTRIES
+        FROM runs r)
+SELECT PIPELINE_RUN_ID, TOTAL_TARGET_ENTRIES::BIGINT AS TOTAL_TARGET_ENTRIES,
+       TOTAL_HEALTH_CHECK_ENTRIES::BIGINT AS TOTAL_HEALTH_CHECK_ENTRIES,
+       TOTAL_TARGET_ENTRIES <> TOTAL_HEALTH_CHECK_ENTRIES AS HEALTH_CHECK_ALARM
+FROM cov
+"""
+
+CHECK_DEFINITION_VALIDATION_SQL = """
+SELECT TABLE_ID, 'bad_table_type' AS problem FROM check_definitions WHERE TABLE_TYPE NOT IN ('source', 'target')
+UNION ALL SELECT TABLE_ID, 'enabled_null' FROM check_definitions WHERE ENABLED IS NULL
+UNION ALL SELECT TABLE_ID, 'unpaired_target' FROM check_definitions WHERE TABLE_TYPE = 'target' AND SOURCE_TABLE_ID IS NULL
+UNION ALL SELECT d.TABLE_ID, 'source_not_found' FROM check_definitions d
+          WHERE d.SOURCE_TABLE_ID IS NOT NULL AND NOT EXISTS (
+              SELECT 1 FROM check_definitions s WHERE s.TABLE_ID = d.SOURCE_TABLE_ID AND s.TABLE_TYPE = 'source')
+UNION ALL SELECT d.TABLE_ID, 'source_disabled' FROM check_definitions d
+          JOIN check_definitions s ON s.TABLE_ID = d.SOURCE_TABLE_ID WHERE NOT coalesce(s.ENABLED, false)
+UNION ALL SELECT TABLE_ID, 'no_thresholds' FROM check_definitions
+          WHERE TABLE_TYPE = 'target' AND ROW_COUNT_THRESHOLD_PERCENT IS NULL AND DATA_FRESHNESS_THRESHOLD IS NULL
+UNION ALL SELECT TABLE_ID, 'negative_threshold' FROM check_definitions
+          WHERE ROW_COUNT_THRESHOLD_PERCENT < 0 OR DATA_FRESHNESS_THRESHOLD < 0
+"""
+
+RUN_FRESHNESS_LAG_SQL = f"""
+WITH d AS ({_SELECTED_TARGETS}), pl AS ({_latest_sql('check_measurements', 'PIPELINE_RUN_ID, TABLE_ID')})
+SELECT t.PIPELINE_RUN_ID, d.TABLE_ID AS TGT_TABLE_ID, s.MAX_DATETIME AS SRC_MAX_DATETIME,
+       t.MAX_DATETIME AS TGT_MAX_DATETIME,
+       floor((epoch_us(s.MAX_DATETIME) - epoch_us(t.MAX_DATETIME)) / 60000000)::BIGINT AS lag_minutes
+FROM d JOIN pl t ON t.TABLE_ID = d.TABLE_ID
+JOIN pl s ON s.TABLE_ID = d.SOURCE_TABLE_ID AND s.PIPELINE_RUN_ID = t.PIPELINE_RUN_ID
+WHERE d.SOURCE_TABLE_ID IS NOT NULL
+"""
+
+ALARM_STREAKS_SQL = f"""
+WITH runs AS (SELECT PIPELINE_RUN_ID, min(LOG_DATETIME) AS run_time FROM check_measurements GROUP BY 1),
+o AS (SELECT *, row_number() OVER (ORDER BY run_time, PIPELINE_RUN_ID) - 1 AS pos FROM runs),
+d AS (SELECT * FROM ({_SELECTED_TARGETS}) WHERE ROW_COUNT_THRESHOLD_PERCENT IS NOT NULL),
+pl AS ({_latest_sql('check_measurements', 'PIPELINE_RUN_ID, TABLE_ID')}),
+g AS (SELECT d.TABLE_ID AS TGT_TABLE_ID, d.SOURCE_TABLE_ID, d.ROW_COUNT_THRESHOLD_PERCENT AS thr, o.*
+      FROM d CROSS JOIN o),
+e AS (SELECT g.*, {_gap_sql('s.TOTAL', 't.TOTAL')} AS gap FROM g
+      LEFT JOIN pl t ON t.PIPELINE_RUN_ID = g.PIPELINE_RUN_ID AND t.TABLE_ID = g.TGT_TABLE_ID
+      LEFT JOIN pl s ON s.PIPELINE_RUN_ID = g.PIPELINE_RUN_ID AND s.TABLE_ID = g.SOURCE_TABLE_ID),
+a AS (SELECT *, pos - row_number() OVER (PARTITION BY TGT_TABLE_ID ORDER BY pos) AS grp
+      FROM e WHERE gap IS NULL OR gap > thr)
+SELECT TGT_TABLE_ID, arg_min(PIPELINE_RUN_ID, pos) AS first_run, arg_max(PIPELINE_RUN_ID, pos) AS last_run,
+       min(run_time) AS first_time, max(run_time) AS last_time, count(*) AS runs
+FROM a GROUP BY TGT_TABLE_ID, grp
+"""
+
+DAILY_TABLE_GROWTH_SQL = """
+WITH d AS (SELECT TABLE_ID, LOG_DATETIME::DATE AS day, TOTAL,
+                  row_number() OVER (PARTITION BY TABLE_ID, LOG_DATETIME::DATE ORDER BY LOG_DATETIME DESC, TOTAL DESC) AS rn
+           FROM check_measurements WHERE TOTAL IS NOT NULL)
+SELECT TABLE_ID, day, TOTAL AS total, TOTAL - lag(TOTAL) OVER (PARTITION BY TABLE_ID ORDER BY day) AS change
+FROM d WHERE rn = 1
+"""
+
+SOURCE_HEALTH_CHECK_JOB_SQL = """
+WITH acc AS (SELECT AccountId, max(ModifiedAt) AS m FROM ledger_rows WHERE AccountId IS NOT NULL GROUP BY 1)
+SELECT TIMESTAMP '2026-07-02 00:00:00' AS LOG_DATETIME, TABLE_ID,
+       DATABASE_NAME || '.' || SCHEMA_NAME || '.' || TABLE_NAME AS TABLE_NAME,
+       (CASE TABLE_NAME WHEN 'LEDGER' THEN (SELECT count(*) FROM ledger_rows)
+                        WHEN 'ACCOUNTS' THEN (SELECT count(*) FROM acc) ELSE 0 END)::BIGINT AS TOTAL,
+       CASE TABLE_NAME WHEN 'LEDGER' THEN (SELECT max(ModifiedAt) FROM ledger_rows)
+                       WHEN 'ACCOUNTS' THEN (SELECT max(m) FROM acc) END AS MAX_DATETIME,
+       'srv01' AS ENVIRONMENT, 'job-001' AS JOB_RUN_ID, 'run-001' AS PIPELINE_RUN_ID
+FROM check_definitions WHERE TABLE_TYPE = 'source' AND ENABLED AND SERVER_NAME = 'srv01'
+"""
+
+TARGET_HEALTH_MEASUREMENTS_SQL = """
+SELECT TIMESTAMP '2026-07-02 00:00:00' AS LOG_DATETIME, TABLE_ID,
+       DATABASE_NAME || '.' || SCHEMA_NAME || '.' || TABLE_NAME AS TABLE_NAME,
+       (CASE WHEN upper(DATABASE_NAME || '.' || SCHEMA_NAME || '.' || TABLE_NAME) = 'RAW_FIN.PUBLIC.LEDGER'
+             THEN (SELECT count(*) FROM ledger_landed) ELSE 0 END)::BIGINT AS TOTAL,
+       CASE WHEN upper(DATABASE_NAME || '.' || SCHEMA_NAME || '.' || TABLE_NAME) = 'RAW_FIN.PUBLIC.LEDGER'
+            THEN (SELECT max(TRY_CAST(JOB_RUN_AT AS TIMESTAMP)) FROM ledger_landed) END AS MAX_DATETIME,
+       'wh_prod' AS ENVIRONMENT, 'job-001' AS JOB_RUN_ID, 'run-001' AS PIPELINE_RUN_ID
+FROM check_definitions WHERE TABLE_TYPE = 'target' AND ENABLED AND SERVER_NAME = 'wh_prod'
+"""
+
+TARGET_HEALTH_CHECK_JOB_SQL = _evaluation_sql(
+    f"(SELECT * FROM check_measurements UNION ALL ({TARGET_HEALTH_MEASUREMENTS_SQL}))")

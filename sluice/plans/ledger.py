@@ -238,3 +238,22 @@ def backdated_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def watermark_of(target: DataFrame, column: str, default) -> Watermark:
     row = target.agg(F.max(column)).first()
     return Watermark(row[0], False) if row and row[0] is not None else Watermark(default, True)
+
+
+# Reference SQL (DuckDB) stating what the reports return.
+
+BACKDATED_CHANGES_SQL = """
+SELECT TxnId, CreatedAt, ModifiedAt,
+       floor((epoch_us(CreatedAt) - epoch_us(ModifiedAt)) / 60000000)::BIGINT AS minutes_back
+FROM ledger_rows WHERE ModifiedAt < CreatedAt
+"""
+
+RESOLVE_WATERMARK_REPORT_SQL = """
+WITH c(cutoff) AS (VALUES (TIMESTAMP '2026-04-01 00:00:00'), (TIMESTAMP '2025-06-01 00:00:00')),
+m AS (SELECT c.cutoff, max(l.ModifiedAt) AS ts, max(l.TxnId) AS n
+      FROM c LEFT JOIN ledger_rows l ON l.ModifiedAt < c.cutoff GROUP BY c.cutoff)
+SELECT cutoff, 'datetime' AS watermark_type, NULL::BIGINT AS watermark_int,
+       coalesce(ts, TIMESTAMP '2025-12-31 00:00:00') AS watermark_ts, ts IS NULL AS used_default FROM m
+UNION ALL
+SELECT cutoff, 'integer', coalesce(n, 0)::BIGINT, NULL::TIMESTAMP, n IS NULL FROM m
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sluice.functions import reference_sql as R
 from sluice.functions.codec import NULL_SENTINEL, normalize_name
 from sluice.plans.ledger import ledger_spec
 from sluice.plans.load import upsert_latest
@@ -124,3 +125,45 @@ def sampled_value_spot_check(spark: SparkSession, sf_dir: str, p: float = 0.01,
     share = differing / n_sampled if n_sampled else None
     return spark.createDataFrame([(keys_both, n_sampled, differing, share)],
                                  "keys_both bigint, sampled bigint, differing_sampled bigint, estimated_share double")
+
+
+# Reference SQL (DuckDB) stating what each reconciliation returns.
+
+_SOURCE_AS_LANDED = """
+SELECT TxnId AS TXNID, AccountId AS ACCOUNTID, nullif(BranchCode, 'NULL_VALUE') AS BRANCHCODE,
+       nullif(TxnType, 'NULL_VALUE') AS TXNTYPE, Amount AS AMOUNT, nullif(Currency, 'NULL_VALUE') AS CURRENCY,
+       nullif(Memo, 'NULL_VALUE') AS MEMO, IsVoided AS ISVOIDED, CASE WHEN isnan(Score) THEN NULL ELSE Score END AS SCORE,
+       CreatedAt AS CREATEDAT, ModifiedAt AS MODIFIEDAT, RowVersion::INTEGER AS ROWVERSION
+FROM ledger_rows
+"""
+
+SOURCE_TARGET_KEY_RECONCILE_SQL = f"""
+WITH t AS (SELECT TXNID FROM ({R.UPSERT_TARGET}))
+SELECT coalesce(s.TxnId, t.TXNID) AS TXNID,
+       CASE WHEN t.TXNID IS NULL THEN 'source_only' ELSE 'target_only' END AS side
+FROM (SELECT TxnId FROM ledger_rows) s FULL OUTER JOIN t ON s.TxnId = t.TXNID
+WHERE s.TxnId IS NULL OR t.TXNID IS NULL
+"""
+
+_DIFF_COLUMNS = [c for c in R.LEDGER_COLUMNS if c != "TXNID"]
+
+SOURCE_TARGET_VALUE_DIFF_SQL = (
+    f"WITH s AS ({_SOURCE_AS_LANDED}), t AS ({R.UPSERT_TARGET}), "
+    "j AS (SELECT s.TXNID, " + ", ".join(f"s.{c} AS s_{c}, t.{c} AS t_{c}" for c in _DIFF_COLUMNS)
+    + " FROM s JOIN t ON s.TXNID = t.TXNID) "
+    + " UNION ALL ".join(
+        f"SELECT TXNID, '{c}' AS \"column\", CAST(s_{c} AS VARCHAR) AS source_value, "
+        f"CAST(t_{c} AS VARCHAR) AS target_value FROM j WHERE s_{c} IS DISTINCT FROM t_{c}" for c in _DIFF_COLUMNS)
+)
+
+DAILY_CHECKSUM_RECONCILE_SQL = f"""
+WITH s AS (SELECT ModifiedAt::DATE AS day, count(*) AS src_rows, sum(Amount) AS src_amount
+           FROM ledger_rows WHERE ModifiedAt IS NOT NULL GROUP BY 1),
+t AS (SELECT MODIFIEDAT::DATE AS day, count(*) AS tgt_rows, sum(AMOUNT) AS tgt_amount
+      FROM ({R.UPSERT_TARGET}) WHERE MODIFIEDAT IS NOT NULL GROUP BY 1),
+j AS (SELECT coalesce(s.day, t.day) AS day, coalesce(src_rows, 0)::BIGINT AS src_rows,
+             coalesce(tgt_rows, 0)::BIGINT AS tgt_rows, coalesce(src_amount, 0)::DECIMAL(38,2) AS src_amount,
+             coalesce(tgt_amount, 0)::DECIMAL(38,2) AS tgt_amount
+      FROM s FULL OUTER JOIN t ON s.day = t.day)
+SELECT *, src_rows = tgt_rows AND src_amount = tgt_amount AS match FROM j
+"""

@@ -87,3 +87,18 @@ SELECT * EXCLUDE (rn) FROM (
   FROM ({ACCEPTED_ROWS})
 ) WHERE rn = 1
 """
+
+
+def slice_label_sql(ts: str, minutes: int) -> str:
+    """``HHMM-HHMM`` label of the intraday slice of `ts`, as DuckDB SQL."""
+    lo = f"(((hour({ts}) * 60 + minute({ts})) // {minutes}) * {minutes})"
+    hi = f"least({lo} + {minutes}, 1440)"
+    return f"printf('%02d%02d-%02d%02d', {lo} // 60, {lo} % 60, {hi} // 60, {hi} % 60)"
+
+
+# Decoded rows of ledger_landed that hold no undecodable value, row by row.
+DECODABLE_ROWS = f"""
+SELECT {decoded_ledger_select()}, PIPELINE_RUN_ID, JOB_RUN_ID, TRY_CAST(JOB_RUN_AT AS TIMESTAMP) AS JOB_RUN_AT,
+       source_file
+FROM ledger_landed WHERE NOT ({any_bad_ledger()})
+"""

@@ -14,6 +14,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.functions import reference_sql as R
 from sluice.functions.timeslice import MINUTES_PER_DAY
 from sluice.operators.audit import append_table, run_log_entry
 from sluice.operators.configs import load_spec
@@ -219,3 +220,48 @@ def approx_document_size_quantiles(spark: SparkSession, sf_dir: str, accuracy: i
 
 def union_all(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
+
+
+# Reference SQL (DuckDB) stating what each export and profile returns.
+
+
+def _export_sql(fields: list[str], start: str, end: str, minutes: int, batch: int, where: str) -> str:
+    picks = " UNION ALL ".join(f"SELECT _id, {f} AS ts FROM d" for f in fields)
+    return f"""
+WITH d AS (SELECT * FROM order_docs WHERE {where}),
+f AS ({picks}),
+w AS (SELECT DISTINCT _id, ts::DATE AS slice_date, {R.slice_label_sql('ts', minutes)} AS slice_label
+      FROM f WHERE ts >= TIMESTAMP '{start}' AND ts < TIMESTAMP '{end}')
+SELECT slice_date, slice_label,
+       ((row_number() OVER (PARTITION BY slice_date, slice_label ORDER BY _id) - 1) // {batch})::INTEGER AS batch_number,
+       _id
+FROM w
+"""
+
+
+DOCUMENT_MULTI_FIELD_EXPORT_SQL = _export_sql(["created_at", "updated_at"], "2026-06-10", "2026-07-03", 420, 10,
+                                              "NOT (status IS NOT DISTINCT FROM 'cancelled')")
+
+DOCUMENT_LOOKBACK_EXPORT_SQL = _export_sql(["updated_at"], "2026-06-24", "2026-07-01", 120, 5000,
+                                           "NOT (is_test IS NOT DISTINCT FROM true) AND total >= 10")
+
+SLICE_MANIFEST_SQL = f"""
+SELECT slice_date, slice_label, batch_number, count(*) AS documents FROM ({DOCUMENT_MULTI_FIELD_EXPORT_SQL})
+GROUP BY 1, 2, 3
+"""
+
+DOCUMENT_EXPORT_RESUME_SQL = f"""
+SELECT CASE WHEN slice_date::TIMESTAMP + to_minutes(
+                 (substr(slice_label, 6, 2)::INTEGER * 60 + substr(slice_label, 8, 2)::INTEGER))
+                 <= TIMESTAMP '2026-06-11 12:00:00' THEN 1 ELSE 2 END AS run, *
+FROM ({_export_sql(["created_at"], "2026-06-10", "2026-06-13", 60, 100000, "true")})
+"""
+
+DOCUMENT_FIELD_PROFILE_SQL = " UNION ALL ".join(
+    [f"SELECT '{f}' AS field, count({f}) AS present, count(*) - count({f}) AS missing FROM order_docs"
+     for f in TOP_FIELDS]
+    + [f"SELECT 'customer.{f}', count(customer.{f}), count(*) - count(customer.{f}) FROM order_docs"
+       for f in ("id", "tier", "region")]
+    + [f"SELECT 'lines.{f}', coalesce(sum(len(list_filter(lines, lambda x: x.{f} IS NOT NULL))), 0)::BIGINT, "
+       f"coalesce(sum(len(list_filter(lines, lambda x: x.{f} IS NULL))), 0)::BIGINT FROM order_docs"
+       for f in ("sku", "qty", "unit_price", "discount")])

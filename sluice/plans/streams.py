@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sluice.functions import reference_sql as R
 from sluice.plans.ledger import ledger_spec
 from sluice.session import new_workspace, read_table
 from sluice.streaming import jobs as S
@@ -40,3 +41,35 @@ def stream_load_volume_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_run_log_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return S.run_log_dedup(spark, source(spark, sf_dir, "run_log"), new_workspace(spark, "stream-runlog"))
+
+
+# Reference SQL (DuckDB): the final state each stream reaches once every row has arrived.
+
+STREAM_DOCUMENT_SLICES_SQL = f"""
+SELECT created_at::DATE AS slice_date, {R.slice_label_sql('created_at', 60)} AS slice_label, count(*) AS documents
+FROM order_docs WHERE created_at IS NOT NULL GROUP BY 1, 2
+"""
+
+STREAM_HEALTH_LATEST_SQL = """
+SELECT TABLE_ID, LOG_DATETIME, TABLE_NAME, TOTAL, MAX_DATETIME, ENVIRONMENT, JOB_RUN_ID, PIPELINE_RUN_ID FROM (
+  SELECT *, row_number() OVER (PARTITION BY TABLE_ID ORDER BY LOG_DATETIME DESC, TOTAL DESC NULLS LAST,
+         MAX_DATETIME DESC NULLS LAST, TABLE_NAME DESC, ENVIRONMENT DESC, JOB_RUN_ID DESC, PIPELINE_RUN_ID DESC) AS rn
+  FROM check_measurements) WHERE rn = 1
+"""
+
+STREAM_LOAD_VOLUME_WINDOWS_SQL = """
+SELECT entity, date_trunc('hour', loaded_at) AS window_start, count(*) AS reports,
+       coalesce(sum(rows_loaded), 0)::BIGINT AS rows_loaded, count(*) FILTER (WHERE status = 'LOAD_FAILED') AS failed
+FROM load_results GROUP BY 1, 2
+"""
+
+STREAM_RUN_LOG_DEDUP_SQL = "SELECT DISTINCT * FROM run_log"
+
+STREAM_LANDING_AUTOLOAD_SQL = R.DECODABLE_ROWS
+
+STREAM_LEDGER_CHANGES_UPSERT_SQL = f"""
+SELECT * EXCLUDE (rn, JOB_RUN_ID, JOB_RUN_AT, source_file) FROM (
+  SELECT *, row_number() OVER (PARTITION BY TXNID ORDER BY MODIFIEDAT DESC NULLS LAST, JOB_RUN_AT DESC NULLS LAST,
+                               ROWVERSION DESC NULLS LAST, PIPELINE_RUN_ID DESC) AS rn
+  FROM ({R.DECODABLE_ROWS})) WHERE rn = 1
+"""

@@ -102,3 +102,31 @@ SELECT {decoded_ledger_select()}, PIPELINE_RUN_ID, JOB_RUN_ID, TRY_CAST(JOB_RUN_
        source_file
 FROM ledger_landed WHERE NOT ({any_bad_ledger()})
 """
+
+
+def _text(expr: str) -> str:
+    return f"coalesce(CAST({expr} AS VARCHAR), '{SENTINEL}')"
+
+
+# Landing text of ledger_rows columns, in declared order, then the lineage of run-001/job-001.
+LANDED_TEXT_SELECT = ", ".join([
+    f"{_text('TxnId')} AS TXNID", f"{_text('AccountId')} AS ACCOUNTID", f"{_text('BranchCode')} AS BRANCHCODE",
+    f"{_text('TxnType')} AS TXNTYPE", f"{_text('Amount')} AS AMOUNT", f"{_text('Currency')} AS CURRENCY",
+    f"{_text('Memo')} AS MEMO", f"{_text('IsVoided')} AS ISVOIDED",
+    f"{_text('CASE WHEN isnan(Score) THEN NULL ELSE Score END')} AS SCORE", f"{_text('CreatedAt')} AS CREATEDAT",
+    f"{_text('ModifiedAt')} AS MODIFIEDAT", f"{_text('RowVersion')} AS ROWVERSION",
+    "'run-001' AS PIPELINE_RUN_ID", "'job-001' AS JOB_RUN_ID", "'2026-07-02 00:00:00' AS JOB_RUN_AT",
+])
+
+# Source rows as a load of their landing restores them: NaN and sentinel text become null.
+SOURCE_AS_LOADED = """
+SELECT TxnId AS TXNID, AccountId AS ACCOUNTID, nullif(BranchCode, 'NULL_VALUE') AS BRANCHCODE,
+       nullif(TxnType, 'NULL_VALUE') AS TXNTYPE, Amount AS AMOUNT, nullif(Currency, 'NULL_VALUE') AS CURRENCY,
+       nullif(Memo, 'NULL_VALUE') AS MEMO, IsVoided AS ISVOIDED, CASE WHEN isnan(Score) THEN NULL ELSE Score END AS SCORE,
+       CreatedAt AS CREATEDAT, ModifiedAt AS MODIFIEDAT, RowVersion::INTEGER AS ROWVERSION
+FROM ledger_rows
+"""
+
+
+def chunk_number_sql(ts: str, start: str, days: int) -> str:
+    return f"floor((epoch_us({ts}) - epoch_us(TIMESTAMP '{start}') - 1) / ({days} * 86400000000))::INTEGER"

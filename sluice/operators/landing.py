@@ -17,12 +17,16 @@ from pyspark.sql import types as T
 from sluice.spec import EntitySpec, RunContext
 
 # CSV settings that keep text byte for byte: RFC 4180 quoting with doubled quotes,
-# no trimming, multi-line values, and empty text kept distinct from a missing value.
+# no trimming and multi-line values. Every field is written quoted, so an empty text
+# lands as "" and no field is ever an unquoted empty one. On read, Spark maps fields
+# equal to `nullValue` to null and its default is the empty text, which would turn
+# "" into null; the reader's null marker is therefore text the writer never emits.
+CSV_NO_NULL = "\u0000sluice:no-null\u0000"
 CSV_WRITE = {"header": "true", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
              "ignoreTrailingWhiteSpace": "false", "quoteAll": "true", "lineSep": "\n"}
 CSV_READ = {"header": "true", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false", "multiLine": "true", "mode": "FAILFAST",
-            "nullValue": None, "emptyValue": ""}
+            "nullValue": CSV_NO_NULL, "emptyValue": ""}
 
 
 def render_path(template: str, variables: Mapping[str, object]) -> str:

@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.functions import reference_sql as R
 from sluice.functions.timeslice import ntz, whole_minutes
 from sluice.operators.configs import load_spec
 from sluice.operators.decode import decode_landed
@@ -257,3 +258,31 @@ SELECT cutoff, 'datetime' AS watermark_type, NULL::BIGINT AS watermark_int,
 UNION ALL
 SELECT cutoff, 'integer', coalesce(n, 0)::BIGINT, NULL::TIMESTAMP, n IS NULL FROM m
 """
+
+FULL_EXTRACT_SQL = f"SELECT 0 AS iteration, {R.LANDED_TEXT_SELECT} FROM ledger_rows"
+
+EXTRACT_LAND_LOAD_ROUNDTRIP_SQL = R.SOURCE_AS_LOADED
+LANDING_ROUNDTRIP_CSV_SQL = R.SOURCE_AS_LOADED
+LANDING_ROUNDTRIP_JSON_SQL = R.SOURCE_AS_LOADED
+
+BACKFILL_EXTRACT_SQL = f"""
+SELECT {R.chunk_number_sql('ModifiedAt', '2026-02-01 00:00:00', 7)} AS iteration, {R.LANDED_TEXT_SELECT}
+FROM ledger_rows
+WHERE ModifiedAt > TIMESTAMP '2026-02-01 00:00:00' AND ModifiedAt <= TIMESTAMP '2026-03-18 00:00:00'
+"""
+
+EXTRACT_RESTART_AFTER_STOP_SQL = """
+WITH r1 AS (SELECT * FROM ledger_rows
+            WHERE ModifiedAt > TIMESTAMP '2026-03-01 00:00:00' AND ModifiedAt <= TIMESTAMP '2026-03-15 00:00:00'),
+w AS (SELECT coalesce(max(ModifiedAt), TIMESTAMP '2026-03-01 00:00:00') AS w2 FROM r1),
+h AS (SELECT w2, CASE WHEN w2 + INTERVAL 30 DAY > TIMESTAMP '2026-07-02 00:00:00'
+                      THEN TIMESTAMP '2026-07-03 00:00:00' ELSE w2 + INTERVAL 30 DAY END AS h2 FROM w)
+SELECT 1 AS run,
+       floor((epoch_us(ModifiedAt) - epoch_us(TIMESTAMP '2026-03-01 00:00:00') - 1) / (7 * 86400000000))::INTEGER
+         AS iteration, CAST(TxnId AS VARCHAR) AS TXNID, CAST(ModifiedAt AS VARCHAR) AS MODIFIEDAT
+FROM r1
+UNION ALL
+SELECT 2, floor((epoch_us(l.ModifiedAt) - epoch_us(h.w2) - 1) / (7 * 86400000000))::INTEGER,
+       CAST(l.TxnId AS VARCHAR), CAST(l.ModifiedAt AS VARCHAR)
+FROM ledger_rows l, h WHERE l.ModifiedAt > h.w2 AND l.ModifiedAt <= h.h2
+"""

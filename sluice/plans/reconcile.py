@@ -129,13 +129,7 @@ def sampled_value_spot_check(spark: SparkSession, sf_dir: str, p: float = 0.01,
 
 # Reference SQL (DuckDB) stating what each reconciliation returns.
 
-_SOURCE_AS_LANDED = """
-SELECT TxnId AS TXNID, AccountId AS ACCOUNTID, nullif(BranchCode, 'NULL_VALUE') AS BRANCHCODE,
-       nullif(TxnType, 'NULL_VALUE') AS TXNTYPE, Amount AS AMOUNT, nullif(Currency, 'NULL_VALUE') AS CURRENCY,
-       nullif(Memo, 'NULL_VALUE') AS MEMO, IsVoided AS ISVOIDED, CASE WHEN isnan(Score) THEN NULL ELSE Score END AS SCORE,
-       CreatedAt AS CREATEDAT, ModifiedAt AS MODIFIEDAT, RowVersion::INTEGER AS ROWVERSION
-FROM ledger_rows
-"""
+_SOURCE_AS_LANDED = R.SOURCE_AS_LOADED
 
 SOURCE_TARGET_KEY_RECONCILE_SQL = f"""
 WITH t AS (SELECT TXNID FROM ({R.UPSERT_TARGET}))

@@ -84,7 +84,7 @@ def slices(docs: DataFrame, date_fields: Sequence[str], window: Window, minutes:
 
 def number_batches(sliced: DataFrame, batch_size: int, id_column: str = "_id") -> DataFrame:
     """``batch_number`` = (rank of the id within its slice - 1) div batch size."""
-    ranked = rank_within_groups(sliced, ["slice_date", "slice_label"], id_column)
+    ranked = rank_within_groups(sliced, ["slice_date", "slice_label"], id_column, total_name="slice_size")
     return ranked.withColumn("batch_number", F.floor(F.col("rank0") / F.lit(batch_size)).cast("int"))
 
 
@@ -102,12 +102,11 @@ def write_batches(batched: DataFrame, path: str, runstamp: str, document: Column
     closing bracket, and the file streams out of the writer without building the
     batch in memory. The file tag is the partition directory name.
     """
-    keys = ["slice_date", "slice_label", "batch_number"]
-    sizes = batched.groupBy(*keys).agg(F.count("*").alias("_size"))
     i = F.col("rank0") % F.lit(batch_size)
+    size = F.least(F.lit(batch_size), F.col("slice_size") - F.col("batch_number") * F.lit(batch_size))
     line = F.concat(F.when(i == 0, F.lit("[")).otherwise(F.lit("")), document,
-                    F.when(i == F.col("_size") - 1, F.lit("]")).otherwise(F.lit(",")))
-    out = batched.join(sizes, keys).select(batch_tag(runstamp).alias("file"), i.alias("_i"), line.alias("value"))
+                    F.when(i == size - 1, F.lit("]")).otherwise(F.lit(",")))
+    out = batched.select(batch_tag(runstamp).alias("file"), i.alias("_i"), line.alias("value"))
     (out.repartition("file").sortWithinPartitions("file", "_i").drop("_i")
         .write.mode("errorifexists").partitionBy("file").text(path))
 

@@ -1,42 +1,45 @@
-"""Consecutive positions over a global order, without a single-partition window."""
+"""Consecutive positions inside groups (or over a whole table) without single-task windows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import types as T
+from functools import reduce
 
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-def with_dense_index(df: DataFrame, order_by: list[str], name: str) -> DataFrame:
-    """Add ``name`` = 0, 1, 2, ... following `order_by`.
-
-    A window with no partition would move every row into one task. Instead the rows
-    are range-partitioned by the sort and numbered with ``zipWithIndex``, which counts
-    each partition first and then numbers all partitions in parallel.
-    """
-    ordered = df.orderBy(*order_by)
-    schema = T.StructType(ordered.schema.fields + [T.StructField(name, T.LongType(), False)])
-    rdd = ordered.rdd.zipWithIndex().map(lambda ri: (*ri[0], ri[1]))
-    return df.sparkSession.createDataFrame(rdd, schema)
 
+def rank_within_groups(df: DataFrame, group_cols: list[str], order_col: str, name: str = "rank0",
+                       total_name: str | None = None) -> DataFrame:
+    """Add the 0-based position of each row inside its group, by `order_col`.
 
-def rank_within_groups(df: DataFrame, group_cols: list[str], order_col: str, name: str = "rank0") -> DataFrame:
-    """0-based position of each row inside its group, by `order_col` (unique within a group).
-
-    A window partitioned by the group would put a whole group in one task, and one
-    group may hold a large share of all rows. Here the rows are range-partitioned by
-    (group, order) so a large group spans many tasks; each task numbers its rows, the
-    per-(group, partition) counts are prefix-summed (a table of groups x partitions),
-    and every row adds its partition's offset.
+    `order_col` must be unique within a group. A window partitioned by the group would
+    put a whole group in one task, and one group may hold a large share of all rows.
+    Instead the narrow (group, order) keys are range-partitioned, so a large group
+    spans many tasks, and numbered inside each task. The numbered keys are
+    checkpointed once, so the per-(group, partition) counts and the rows they offset
+    come from one fixed numbering; the counts (groups x partitions rows) are
+    prefix-summed and the ranks joined back on the unique (group, order) key.
+    With `total_name`, the group's size is added as well.
     """
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-
-    s = df.orderBy(*group_cols, order_col)
-    s = s.withColumn("_pid", F.spark_partition_id()).withColumn(
+    keys = df.select(*group_cols, order_col)
+    numbered = keys.orderBy(*group_cols, order_col).withColumn("_pid", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33))
-    counts = s.groupBy(*group_cols, "_pid").agg(F.count("*").alias("_n"), F.min("_local").alias("_first"))
+    numbered = numbered.checkpoint(eager=True)
+    counts = numbered.groupBy(*group_cols, "_pid").agg(F.count("*").alias("_n"), F.min("_local").alias("_first"))
     w = Window.partitionBy(*group_cols).orderBy("_pid")
     counts = counts.withColumn("_offset", F.sum("_n").over(w) - F.col("_n"))
-    out = s.join(counts, [*group_cols, "_pid"])
-    return out.withColumn(name, F.col("_offset") + F.col("_local") - F.col("_first")).drop(
-        "_pid", "_local", "_n", "_first", "_offset")
+    if total_name:
+        counts = counts.withColumn(total_name, F.sum("_n").over(Window.partitionBy(*group_cols)))
+    ranked = numbered.join(counts, [*group_cols, "_pid"]).select(
+        *group_cols, order_col, (F.col("_offset") + F.col("_local") - F.col("_first")).alias(name),
+        *([total_name] if total_name else []))
+    r = ranked.alias("_r")
+    cond = reduce(lambda a, b: a & b, [df[c].eqNullSafe(F.col(f"_r.{c}")) for c in [*group_cols, order_col]])
+    extra = [F.col(f"_r.{name}")] + ([F.col(f"_r.{total_name}")] if total_name else [])
+    return df.join(r, cond, "inner").select(*[df[c] for c in df.columns], *extra)
+
+
+def dense_index(df: DataFrame, order_col: str, name: str) -> DataFrame:
+    """Add ``name`` = 0, 1, 2, ... over the whole table by `order_col` (unique), in parallel."""
+    one = df.withColumn("_all", F.lit(0))
+    return rank_within_groups(one, ["_all"], order_col, name).drop("_all")

@@ -88,8 +88,11 @@ def export_documents(spark: SparkSession, docs: DataFrame, spec: EntitySpec, ctx
     if not write:
         return batched.select("slice_date", "slice_label", "batch_number", "_id")
     path = landing_dir(spec, ctx, f"{root}/landing")
-    write_batches(batched, path, ctx.clock.strftime("%Y%m%d%H%M%S"), extended_json(docs), batch)
-    exported = read_batches(spark, path)
+    document = extended_json(docs)
+    write_batches(batched, path, ctx.clock.strftime("%Y%m%d%H%M%S"), document, batch)
+    # The ranks come from one checkpointed numbering, so these rows are exactly the
+    # ones written; reading thousands of small batch files back is not needed.
+    exported = batched.select("slice_date", "slice_label", "batch_number", "_id", document.alias("document"))
     if manifest_path is not None:
         completed = exported.groupBy("slice_date", "slice_label").agg(F.count("*").alias("documents")).select(
             "slice_date", "slice_label", "documents", F.lit(ctx.pipeline_run_id).alias("PIPELINE_RUN_ID"))

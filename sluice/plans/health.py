@@ -25,7 +25,7 @@ from sluice.operators.health import (
     run_checks,
     select_checks,
 )
-from sluice.operators.ordering import with_dense_index
+from sluice.operators.ordering import dense_index
 from sluice.operators.steps import render, step_variables
 from sluice.plans.ledger import CLOCK, contract_run, ledger_spec
 from sluice.session import new_workspace, read_table
@@ -188,7 +188,7 @@ def alarm_streaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     defs = _defs(spark, sf_dir)
     measurements = _measurements(spark, sf_dir)
     runs = measurements.groupBy("PIPELINE_RUN_ID").agg(F.min("LOG_DATETIME").alias("run_time"))
-    runs = with_dense_index(runs, ["run_time", "PIPELINE_RUN_ID"], "pos").cache()
+    runs = dense_index(runs.withColumn("_o", F.struct("run_time", "PIPELINE_RUN_ID")), "_o", "pos").drop("_o")
     n_runs = runs.count()
     targets = select_checks(defs, "target", TARGET_LABEL).filter(F.col("ROW_COUNT_THRESHOLD_PERCENT").isNotNull()).select(
         F.col("TABLE_ID").alias("TGT_TABLE_ID"), F.col("SOURCE_TABLE_ID").alias("SRC_TABLE_ID"),

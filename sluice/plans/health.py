@@ -236,7 +236,14 @@ def approx_freshness_percentiles(spark: SparkSession, sf_dir: str, accuracy: int
 
 
 def learned_row_count_baseline(spark: SparkSession, sf_dir: str, z_limit: float = 4.0) -> DataFrame:
-    """Expected row count of each target table learned from its history, and outlying measurements.
+    """Expected row count of each target table learned from its history, and outlying measurements."""
+    targets = _defs(spark, sf_dir).filter(F.col("TABLE_TYPE") == "target").select("TABLE_ID")
+    history = _measurements(spark, sf_dir).join(targets, "TABLE_ID", "left_semi")
+    return row_count_baseline(history, z_limit)
+
+
+def row_count_baseline(measurements: DataFrame, z_limit: float = 4.0) -> DataFrame:
+    """Per measurement: the expected total from its table's trend, the residual and an outlier flag.
 
     Tables grow, so the baseline is a linear trend of the total over time, fitted per
     table with the regression aggregates (one map-side-combined pass). The fit is
@@ -244,9 +251,8 @@ def learned_row_count_baseline(spark: SparkSession, sf_dir: str, z_limit: float
     measurements do not drag the trend. A measurement is flagged when its residual
     exceeds `z_limit` standard deviations of the refitted residuals.
     """
-    targets = _defs(spark, sf_dir).filter(F.col("TABLE_TYPE") == "target").select("TABLE_ID")
-    m = (_measurements(spark, sf_dir).filter(F.col("TOTAL").isNotNull()).join(targets, "TABLE_ID", "left_semi")
-         .dropDuplicates().withColumn("x", F.unix_micros(F.col("LOG_DATETIME").cast("timestamp")) / F.lit(86_400e6)))
+    m = (measurements.filter(F.col("TOTAL").isNotNull()).dropDuplicates()
+         .withColumn("x", F.unix_micros(F.col("LOG_DATETIME").cast("timestamp")) / F.lit(86_400e6)))
 
     def fit(rows: DataFrame) -> DataFrame:
         return rows.groupBy("TABLE_ID").agg(

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators.audit import ROW_COUNT_SCHEMA, append_table
-from sluice.operators.load import RUN, DecodedRuns, decode_runs, latest_versions, version_order
+from sluice.operators.decode import BAD_VALUES, decode_landed
+from sluice.operators.load import RUN, decode_runs, latest_versions, version_order
 from sluice.operators.steps import render, step_variables
 from sluice.sources.sql import StatementRunner
 from sluice.spec import EntitySpec, RunContext, ordered_steps
@@ -55,15 +56,24 @@ def loaded_runs(spark: SparkSession, row_count_path: str) -> DataFrame:
 
 def load_landed_runs(spark: SparkSession, landed: DataFrame, spec: EntitySpec, ctx: RunContext,
                      target_path: str, row_count_path: str, runner: StatementRunner | None = None) -> LoadReport:
-    """Load every landed run not loaded before into the target at `target_path`."""
-    done = loaded_runs(spark, row_count_path)
-    fresh = landed.join(done, RUN, "left_anti")
-    skipped = [r[RUN] for r in landed.select(RUN).distinct().join(done, RUN, "left_semi").collect()]
+    """Load every landed run not loaded before into the target at `target_path`.
 
-    decoded: DecodedRuns = decode_runs(fresh, spec.declared_schema())
-    accepted = decoded.accepted
-    per_run = accepted.groupBy(RUN).count().collect()
-    total = sum(r["count"] for r in per_run)
+    One aggregate pass decodes the landing and yields, per run, its rows, its bad
+    values and the first of them; only these per-run figures reach the driver. A
+    second pass writes the accepted runs' decoded rows with a single append.
+    """
+    done = {r[RUN] for r in loaded_runs(spark, row_count_path).collect()}
+    decoded = decode_landed(landed, spec.declared_schema(), keep=[RUN, "JOB_RUN_ID", "JOB_RUN_AT", "source_file"])
+    bad = F.col(BAD_VALUES)
+    first_bad = F.when(F.size(bad) > 0, F.struct(F.col("source_file"), bad[0]["column"].alias("column"),
+                                                   bad[0]["raw_value"].alias("raw_value")))
+    stats = decoded.groupBy(RUN).agg(
+        F.count("*").alias("rows"), F.count(F.when(F.size(bad) > 0, 1)).alias("bad_rows"),
+        F.min(first_bad).alias("first_bad")).collect()
+    skipped = sorted(r[RUN] for r in stats if r[RUN] in done)
+    rejected = [r for r in stats if r[RUN] not in done and r["bad_rows"] > 0]
+    accepted = [r for r in stats if r[RUN] not in done and r["bad_rows"] == 0]
+    total = sum(r["rows"] for r in accepted)
 
     if runner is not None:
         variables = step_variables(spec, ctx, typed_columns=typed_columns_sql(spec), total_rows_loaded=total)
@@ -71,21 +81,26 @@ def load_landed_runs(spark: SparkSession, landed: DataFrame, spec: EntitySpec, c
             runner.execute(render(step.sql, variables))
 
     cols = spec.declared_names + ["PIPELINE_RUN_ID", "JOB_RUN_ID", "JOB_RUN_AT"]
-    published = accepted.select(*cols)
+    published = decoded.filter(F.col(RUN).isin([r[RUN] for r in accepted])).withColumn(
+        "JOB_RUN_AT", F.col("JOB_RUN_AT").try_cast("timestamp_ntz")).select(*cols)
     published.write.mode("append").parquet(target_path)
 
-    audit_rows = [(spec.entity, spec.source_server, int(r["count"]), ctx.job_run_id, r[RUN], "loaded")
-                  for r in per_run]
-    audit_rows += [(spec.entity, spec.source_server, 0, ctx.job_run_id, r, "skipped: already loaded")
-                   for r in skipped]
-    rejected_runs = [r[RUN] for r in decoded.rejected.select(RUN).collect()]
-    audit_rows += [(spec.entity, spec.source_server, 0, ctx.job_run_id, r, "rejected: bad values")
-                   for r in rejected_runs]
+    audit_rows = [(spec.entity, spec.source_server, int(r["rows"]), ctx.job_run_id, r[RUN], "loaded") for r in accepted]
+    audit_rows += [(spec.entity, spec.source_server, 0, ctx.job_run_id, r, "skipped: already loaded") for r in skipped]
+    audit_rows += [(spec.entity, spec.source_server, 0, ctx.job_run_id, r[RUN], "rejected: bad values")
+                   for r in rejected]
     counts = spark.createDataFrame(audit_rows, ROW_COUNT_SCHEMA)
     append_table(counts, row_count_path)
+    for r in rejected:
+        b = r["first_bad"]
+        log.warning("run %s rejected: %s holds %r in %s", r[RUN], b["column"], b["raw_value"], b["source_file"])
     if total == 0:
         log.warning("load of %s in %s loaded zero rows", spec.entity, ctx.pipeline_run_id)
-    return LoadReport(spark.read.parquet(target_path), decoded.rejected, counts, skipped)
+    rejected_df = spark.createDataFrame(
+        [(r[RUN], int(r["bad_rows"]), r["first_bad"]["source_file"], r["first_bad"]["column"],
+          r["first_bad"]["raw_value"]) for r in rejected],
+        f"{RUN} string, bad_rows bigint, source_file string, column string, raw_value string")
+    return LoadReport(spark.read.parquet(target_path), rejected_df, counts, skipped)
 
 
 def upsert_latest(spark: SparkSession, landed: DataFrame, spec: EntitySpec, target_path: str | None,

@@ -25,6 +25,8 @@ BOOLEAN_TEXT = r"^(?i)(true|false)$"
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 SURROUNDING_BLANKS = r"^\s+|\s+$"
+# Characters trimmed from both ends of typed text: the same set as the pattern above.
+BLANK_CHARS = " \t\n\r\f\u000b"
 
 
 def decimal_text(scale: int) -> str:
@@ -113,10 +115,10 @@ def decode_landing_text(raw: Column, dtype: T.DataType, sentinel: str = NULL_SEN
     is_null = raw.isNull() | (raw == F.lit(sentinel))
     if isinstance(dtype, T.StringType):
         return Decoded(F.when(~is_null, raw), F.lit(False))
-    t = F.regexp_replace(raw, SURROUNDING_BLANKS, "")
+    t = F.btrim(raw, F.lit(BLANK_CHARS))
     if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
         shaped = t.rlike(INTEGER_TEXT)
-        value = F.regexp_extract(t, r"^([+-]?[0-9]+)", 1).try_cast(dtype)
+        value = F.substring_index(t, ".", 1).try_cast(dtype)
     elif isinstance(dtype, T.DecimalType):
         shaped = t.rlike(decimal_text(dtype.scale))
         value = t.try_cast(dtype)
@@ -124,11 +126,11 @@ def decode_landing_text(raw: Column, dtype: T.DataType, sentinel: str = NULL_SEN
         shaped = t.rlike(DOUBLE_TEXT)
         value = t.try_cast(dtype)
     elif isinstance(dtype, T.BooleanType):
-        shaped = t.rlike(BOOLEAN_TEXT)
+        shaped = F.lower(t).isin("true", "false")
         value = F.lower(t) == F.lit("true")
     elif isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
         shaped = t.rlike(TIMESTAMP_TEXT)
-        value = F.regexp_replace(t, "T", " ").try_cast(dtype)
+        value = t.try_cast(dtype)  # the cast reads both "YYYY-MM-DD HH:MM:SS" and the ISO "T" form
     elif isinstance(dtype, T.DateType):
         shaped = t.rlike(DATE_TEXT)
         value = t.try_cast(dtype)

@@ -440,3 +440,27 @@ FROM check_definitions WHERE TABLE_TYPE = 'target' AND ENABLED AND SERVER_NAME =
 
 TARGET_HEALTH_CHECK_JOB_SQL = _evaluation_sql(
     f"(SELECT * FROM check_measurements UNION ALL ({TARGET_HEALTH_MEASUREMENTS_SQL}))")
+
+
+def late_health_measurements(spark: SparkSession, sf_dir: str, hours: int = 24) -> DataFrame:
+    """Measurements logged long after the rest of their health-check run.
+
+    A run's measurements are normally logged within minutes; one logged more than
+    `hours` after the run's first measurement was delayed, and using it as "latest"
+    can hide a stale table. One row per such measurement with the delay in minutes.
+    """
+    m = _measurements(spark, sf_dir)
+    first = m.groupBy("PIPELINE_RUN_ID").agg(F.min("LOG_DATETIME").alias("run_started_at"))
+    delay = whole_minutes(F.col("run_started_at"), F.col("LOG_DATETIME"))
+    return m.join(first, "PIPELINE_RUN_ID").withColumn("delay_minutes", delay).filter(
+        F.col("delay_minutes") > F.lit(hours * 60)).select(
+        "PIPELINE_RUN_ID", "TABLE_ID", "TABLE_NAME", "run_started_at", "LOG_DATETIME", "delay_minutes")
+
+
+LATE_HEALTH_MEASUREMENTS_SQL = """
+WITH f AS (SELECT PIPELINE_RUN_ID, min(LOG_DATETIME) AS run_started_at FROM check_measurements GROUP BY 1),
+d AS (SELECT m.PIPELINE_RUN_ID, m.TABLE_ID, m.TABLE_NAME, f.run_started_at, m.LOG_DATETIME,
+             floor((epoch_us(m.LOG_DATETIME) - epoch_us(f.run_started_at)) / 60000000)::BIGINT AS delay_minutes
+      FROM check_measurements m JOIN f USING (PIPELINE_RUN_ID))
+SELECT * FROM d WHERE delay_minutes > 24 * 60
+"""

@@ -349,3 +349,32 @@ s AS (SELECT entity, status, count(*) AS reports, count(DISTINCT file) AS files,
       FROM load_results GROUP BY 1, 2)
 SELECT s.*, t.top_error FROM s LEFT JOIN t ON t.entity = s.entity AND t.status = s.status AND t.rn = 1
 """
+
+
+def file_reload_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Landing files reported by more than one load, with every outcome they had.
+
+    One row per file with at least two load reports: the number of reports and of
+    distinct loading jobs, the distinct statuses (sorted), the first and last report
+    time, and whether the last report (latest time, then most rows) was LOADED.
+    """
+    results = read_table(spark, sf_dir, "load_results").filter(F.col("file").isNotNull())
+    per_file = results.groupBy("file").agg(
+        F.count("*").alias("reports"), F.countDistinct("JOB_RUN_ID").alias("jobs"),
+        F.array_sort(F.collect_set("status")).alias("statuses"),
+        F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at"),
+        F.max(F.struct("loaded_at", "rows_loaded", "status")).alias("last"))
+    return per_file.filter(F.col("reports") > 1).select(
+        "file", "reports", "jobs", "statuses", "first_loaded_at", "last_loaded_at",
+        (F.col("last.status") == "LOADED").alias("ends_loaded"))
+
+
+FILE_RELOAD_HISTORY_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY file ORDER BY loaded_at DESC, rows_loaded DESC NULLS LAST,
+                                        status DESC) AS rn
+           FROM load_results WHERE file IS NOT NULL)
+SELECT file, count(*) AS reports, count(DISTINCT JOB_RUN_ID) AS jobs, list_sort(list_distinct(list(status))) AS statuses,
+       min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at,
+       bool_or(rn = 1 AND status = 'LOADED') AS ends_loaded
+FROM r GROUP BY file HAVING count(*) > 1
+"""

@@ -139,3 +139,27 @@ SELECT l.PIPELINE_RUN_ID, l.entity, l.started_at, r.last_loaded_at,
        coalesce(r.loads, 0)::BIGINT AS loads
 FROM l LEFT JOIN r USING (PIPELINE_RUN_ID)
 """
+
+
+def runs_without_loads(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Extraction runs that started but whose loads never reported, oldest first to chase.
+
+    One row per PIPELINE_RUN_ID of the run log with no load report: its entity and
+    server (smallest text if several), first and last log time, and the number of
+    distinct jobs logged.
+    """
+    log = read_table(spark, sf_dir, "run_log")
+    reported = read_table(spark, sf_dir, "load_results").select("PIPELINE_RUN_ID").distinct()
+    return log.join(reported, "PIPELINE_RUN_ID", "left_anti").groupBy("PIPELINE_RUN_ID").agg(
+        F.min("entity").alias("entity"), F.min("source_server").alias("source_server"),
+        F.min("created_at").alias("first_logged_at"), F.max("created_at").alias("last_logged_at"),
+        F.countDistinct("JOB_RUN_ID").alias("jobs"))
+
+
+RUNS_WITHOUT_LOADS_SQL = """
+SELECT PIPELINE_RUN_ID, min(entity) AS entity, min(source_server) AS source_server,
+       min(created_at) AS first_logged_at, max(created_at) AS last_logged_at, count(DISTINCT JOB_RUN_ID) AS jobs
+FROM run_log l
+WHERE NOT EXISTS (SELECT 1 FROM load_results r WHERE r.PIPELINE_RUN_ID = l.PIPELINE_RUN_ID)
+GROUP BY PIPELINE_RUN_ID
+"""

@@ -9,7 +9,7 @@ parallel write. Rows never pass through the driver; only the watermark does.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,8 +49,6 @@ class Overrides:
         }
 
     def apply(self, spec: EntitySpec) -> EntitySpec:
-        from dataclasses import replace
-
         return replace(
             spec,
             watermark_type=self.watermark_type or spec.watermark_type,

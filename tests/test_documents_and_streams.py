@@ -154,3 +154,26 @@ def test_incremental_scan_pushes_range_filter(spark, sf_small):
     assert "PushedFilters: [IsNotNull(ModifiedAt), GreaterThan(ModifiedAt" in text
     assert "ReadSchema: struct<TxnId:bigint,ModifiedAt:timestamp_ntz>" in text
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_upsert_stream_restart_equals_batch_upsert(spark, sf_small, scratch):
+    from sluice.operators.decode import decode_landed
+    from sluice.operators.load import latest_versions, version_order
+    from sluice.plans.ledger import ledger_spec
+
+    inbox = f"{scratch}/inbox"
+    os.makedirs(inbox)
+    _split_copy(spark, sf_small, "ledger_landed", f"{scratch}/split", 3)
+    declared = ledger_spec(spark, sf_small).declared_schema()
+    src = S.StreamSource(inbox, "ledger_landed", read_table(spark, sf_small, "ledger_landed").schema, 1)
+    # the newest versions arrive first, older ones after the restart
+    for i in (2, 0, 1):
+        os.link(f"{scratch}/split/ledger_landed-{i}.parquet", f"{inbox}/ledger_landed-{i}.parquet")
+        out = S.ledger_changes_upsert(spark, src, declared, f"{scratch}/upsert")
+    landed = read_table(spark, sf_small, "ledger_landed")
+    decoded = decode_landed(landed, declared, keep=["PIPELINE_RUN_ID", "JOB_RUN_AT"]).filter(
+        F.size("_bad_values") == 0).withColumn("JOB_RUN_AT", F.col("JOB_RUN_AT").try_cast("timestamp_ntz"))
+    payload = [f.name for f in declared.fields] + ["PIPELINE_RUN_ID", "JOB_RUN_AT"]
+    expected = latest_versions(decoded, "TXNID", version_order(), payload).drop("JOB_RUN_AT")
+    assert out.count() == expected.count()
+    assert out.exceptAll(expected.select(*out.columns)).count() == 0

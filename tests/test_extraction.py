@@ -185,3 +185,23 @@ def test_full_extract_is_iteration_zero_and_contract_checked(spark, scratch):
     bad = replace(spec, target_columns=(Column("V", "VARCHAR"), Column("K", "NUMBER(18,0)")))
     with pytest.raises(ColumnContractError):
         extract(spark, bad, SparkSqlRunner(spark, {"dbo.t": src}), CTX, f"{scratch}/l2", run_log_path=f"{scratch}/g")
+
+
+def test_catch_up_runs_resume_from_loaded_target(spark, sf_small):
+    from sluice.plans.ledger import catch_up_incremental_runs
+    from sluice.session import read_table
+
+    runs = catch_up_incremental_runs(spark, sf_small).orderBy("run").collect()
+    ledger = read_table(spark, sf_small, "ledger_rows")
+    first, last = runs[0], runs[-1]
+    assert first["watermark_start"] == dt.datetime(2025, 12, 31)
+    covered = ledger.filter((F.col("ModifiedAt") > F.lit(first["watermark_start"]).cast("timestamp_ntz"))
+                            & (F.col("ModifiedAt") <= F.lit(last["ceiling"]).cast("timestamp_ntz"))).count()
+    assert sum(r["rows"] for r in runs) == covered
+    for prev, nxt in zip(runs, runs[1:]):
+        loaded_max = ledger.filter(
+            (F.col("ModifiedAt") > F.lit(first["watermark_start"]).cast("timestamp_ntz"))
+            & (F.col("ModifiedAt") <= F.lit(prev["ceiling"]).cast("timestamp_ntz"))).agg(F.max("ModifiedAt")).first()[0]
+        assert nxt["watermark_start"] == loaded_max
+    source_max = ledger.agg(F.max("ModifiedAt")).first()[0]
+    assert last["ceiling"] >= source_max or last["rows"] == 0

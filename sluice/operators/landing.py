@@ -43,12 +43,19 @@ def landing_dir(spec: EntitySpec, ctx: RunContext, root: str) -> str:
     return f"{root.rstrip('/')}/{render_path(directory, variables)}"
 
 
-def write_landing(df: DataFrame, path: str, fmt: str, partition_by: Iterable[str] = ("iteration",)) -> None:
+MAX_RECORDS_PER_FILE = 1_000_000
+
+
+def write_landing(df: DataFrame, path: str, fmt: str, partition_by: Iterable[str] = ("iteration",),
+                  max_records_per_file: int = MAX_RECORDS_PER_FILE) -> None:
     """Write text rows as CSV, JSON or Parquet, one partition directory per chunk.
 
     The path is new for every run, so the write refuses to replace existing files.
+    Files are capped at `max_records_per_file` rows: multi-line CSV cannot be split on
+    read, so bounded files keep the load parallel.
     """
-    w = df.write.mode("errorifexists").partitionBy(*partition_by)
+    w = (df.write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file)
+         .partitionBy(*partition_by))
     if fmt == "csv":
         w.options(**CSV_WRITE).csv(path)
     elif fmt == "json":

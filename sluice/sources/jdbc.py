@@ -18,24 +18,33 @@ from sluice.sources.sql import JdbcRunner
 
 def _literal(v: object) -> str:
     if isinstance(v, dt.datetime):
-        return "'" + v.strftime("%Y-%m-%d %H:%M:%S.%f")[:-3] + "'"
+        return "'" + v.strftime("%Y-%m-%d %H:%M:%S.%f") + "'"
     return str(int(v))
 
 
-def chunk_predicates(column: str, plan: ChunkPlan) -> list[str]:
-    """One ``column > lower AND column <= upper`` predicate per chunk of the plan."""
+def chunk_predicates(column: str, plan: ChunkPlan, splits_per_chunk: int = 1) -> list[str]:
+    """``column > lower AND column <= upper`` predicates covering every chunk of the plan.
+
+    Each chunk is cut into `splits_per_chunk` equal sub-ranges, so a chunk that holds
+    a large share of the rows is read by several connections in parallel.
+    """
     out = []
     for i in range(plan.count):
         lo, hi = plan.bounds(i)
-        out.append(f"{column} > {_literal(lo)} AND {column} <= {_literal(hi)}")
+        k = max(1, splits_per_chunk)
+        edges = [lo + (hi - lo) * j / k if isinstance(lo, dt.datetime) else lo + (hi - lo) * j // k for j in range(k)]
+        edges.append(hi)
+        for a, b in zip(edges, edges[1:]):
+            if a < b:
+                out.append(f"{column} > {_literal(a)} AND {column} <= {_literal(b)}")
     return out
 
 
-def scan_jdbc(runner: JdbcRunner, statement: str, column: str, plan: ChunkPlan) -> DataFrame:
+def scan_jdbc(runner: JdbcRunner, statement: str, column: str, plan: ChunkPlan, splits_per_chunk: int = 1) -> DataFrame:
     """Read `statement` in parallel chunk ranges and number its rows by chunk.
 
     Rows whose watermark is null or outside the plan are not read: every predicate
     bounds the column on both sides.
     """
-    rows = runner.query(statement, predicates=chunk_predicates(column, plan))
+    rows = runner.query(statement, predicates=chunk_predicates(column, plan, splits_per_chunk))
     return select_chunks(rows, column, plan)

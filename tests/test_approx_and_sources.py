@@ -102,7 +102,10 @@ def test_jdbc_predicates_one_per_chunk():
     assert chunk_predicates("ID", p) == ["ID > 100 AND ID <= 400", "ID > 400 AND ID <= 700",
                                          "ID > 700 AND ID <= 1000", "ID > 1000 AND ID <= 1300"]
     d = plan_datetime(dt.datetime(2026, 1, 1), 7, 10, dt.datetime(2026, 7, 1))
-    assert chunk_predicates("M", d)[1] == "M > '2026-01-08 00:00:00.000' AND M <= '2026-01-11 00:00:00.000'"
+    assert chunk_predicates("M", d)[1] == "M > '2026-01-08 00:00:00.000000' AND M <= '2026-01-11 00:00:00.000000'"
+    split = chunk_predicates("ID", p, splits_per_chunk=3)
+    assert len(split) == 12 and split[:3] == ["ID > 100 AND ID <= 200", "ID > 200 AND ID <= 300",
+                                              "ID > 300 AND ID <= 400"]
 
 
 def test_jdbc_runner_replays_setup_on_each_connection(spark):

@@ -177,3 +177,46 @@ def test_upsert_stream_restart_equals_batch_upsert(spark, sf_small, scratch):
     expected = latest_versions(decoded, "TXNID", version_order(), payload).drop("JOB_RUN_AT")
     assert out.count() == expected.count()
     assert out.exceptAll(expected.select(*out.columns)).count() == 0
+
+
+def test_extended_json_round_trips_every_document(spark, sf_mid):
+    from pyspark.sql import types as T
+
+    docs = read_table(spark, sf_mid, "order_docs")
+    wrapped = T.StructType([
+        T.StructField(f.name, T.StructType([T.StructField("$oid", T.StringType())]) if f.name == "_id" else
+                      T.StructType([T.StructField("$date", T.StringType())])
+                      if isinstance(f.dataType, T.TimestampNTZType) else f.dataType)
+        for f in docs.schema.fields])
+    parsed = docs.select(extended_json(docs).alias("j")).select(F.from_json("j", wrapped).alias("d")).select("d.*")
+    back = parsed.select(*[
+        F.col("_id.$oid").alias("_id") if f.name == "_id" else
+        F.to_timestamp(F.col(f"{f.name}.$date"), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").cast("timestamp_ntz").alias(f.name)
+        if isinstance(f.dataType, T.TimestampNTZType) else F.col(f.name)
+        for f in docs.schema.fields])
+    truncated = docs.select(*[F.date_trunc("millisecond", F.col(f.name)).cast("timestamp_ntz").alias(f.name)
+                              if isinstance(f.dataType, T.TimestampNTZType) else F.col(f.name)
+                              for f in docs.schema.fields])
+    assert back.count() == docs.count()
+    assert back.exceptAll(truncated).count() == 0 and truncated.exceptAll(back).count() == 0
+
+
+def test_slice_count_stream_restart_matches_batch(spark, sf_small, scratch):
+    from sluice.plans.streams import STREAM_DOCUMENT_SLICES_SQL
+
+    inbox = f"{scratch}/inbox"
+    os.makedirs(inbox)
+    _split_copy(spark, sf_small, "order_docs", f"{scratch}/split", 3)
+    src = S.StreamSource(inbox, "order_docs", read_table(spark, sf_small, "order_docs").schema, 1)
+    for i in (1, 2, 0):
+        os.link(f"{scratch}/split/order_docs-{i}.parquet", f"{inbox}/order_docs-{i}.parquet")
+        out = S.document_slice_counts(spark, src, f"{scratch}/slices")
+    import duckdb
+
+    from _compare import diff, rows_of_duckdb, rows_of_spark
+
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW order_docs AS SELECT * FROM read_parquet('{sf_small}/order_docs.parquet')")
+    _, expected = rows_of_duckdb(con, STREAM_DOCUMENT_SLICES_SQL)
+    problem = diff(rows_of_spark(out), expected)
+    assert not problem, problem

@@ -73,10 +73,13 @@ def text_schema(columns: Iterable[str], partitions: Mapping[str, T.DataType] | N
 
 
 def read_landing(spark: SparkSession, path: str, fmt: str, columns: Iterable[str],
-                 partitions: Mapping[str, T.DataType] | None = None, with_file: bool = False) -> DataFrame:
+                 partitions: Mapping[str, T.DataType] | None = None, with_file: bool = False,
+                 json_arrays: bool = False) -> DataFrame:
     """Read landed files back with every column as text, plus their partition values.
 
-    `with_file` adds ``source_file``, the landed file each row came from.
+    `with_file` adds ``source_file``, the landed file each row came from. With
+    `json_arrays`, JSON landing files hold one array of row objects each (as other
+    extract tools write them) instead of one object per line.
     """
     parts = dict(partitions if partitions is not None else {"iteration": T.IntegerType()})
     schema = text_schema(columns, parts)
@@ -85,7 +88,7 @@ def read_landing(spark: SparkSession, path: str, fmt: str, columns: Iterable[str
         opts = {k: v for k, v in CSV_READ.items() if v is not None}
         df = r.options(**opts).csv(path)
     elif fmt == "json":
-        df = r.json(path)
+        df = r.option("multiLine", json_arrays).json(path)
     elif fmt == "parquet":
         df = r.parquet(path)
     else:

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluice.session import ensure_checkpoint_dir
+
 
 def rank_within_groups(df: DataFrame, group_cols: list[str], order_col: str, name: str = "rank0",
                        total_name: str | None = None) -> DataFrame:
@@ -21,6 +23,7 @@ def rank_within_groups(df: DataFrame, group_cols: list[str], order_col: str, nam
     prefix-summed and the ranks joined back on the unique (group, order) key.
     With `total_name`, the group's size is added as well.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     keys = df.select(*group_cols, order_col)
     numbered = keys.orderBy(*group_cols, order_col).withColumn("_pid", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33))

@@ -20,6 +20,12 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint`` at the shared folder when only the session setting names it."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/checkpoints")
+
+
 def new_workspace(spark: SparkSession, job: str) -> str:
     """A fresh folder for one job run under the shared root."""
     return f"{shared_root(spark)}/sluice/{job}-{uuid.uuid4().hex[:12]}"

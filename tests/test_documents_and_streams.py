@@ -220,3 +220,24 @@ def test_slice_count_stream_restart_matches_batch(spark, sf_small, scratch):
     _, expected = rows_of_duckdb(con, STREAM_DOCUMENT_SLICES_SQL)
     problem = diff(rows_of_spark(out), expected)
     assert not problem, problem
+
+
+def test_scan_documents_and_json_array_landing(spark, scratch):
+    from pyspark.sql import types as T
+
+    from sluice.operators.landing import read_landing
+    from sluice.sources.documents import scan_documents
+
+    os.makedirs(f"{scratch}/docs")
+    # made-up documents: one JSON array file, as a document export writes it
+    with open(f"{scratch}/docs/batch.json", "w", encoding="utf-8") as f:
+        f.write('[{"_id": "a", "n": 1, "c": {"id": 7}},\n{"_id": "b", "n": 2, "c": null},\n{"_id": "c", "n": 3}]')
+    schema = T.StructType([T.StructField("_id", T.StringType()), T.StructField("n", T.LongType()),
+                           T.StructField("c", T.StructType([T.StructField("id", T.LongType())]))])
+    docs = scan_documents(spark, f"{scratch}/docs", schema, json_arrays=True, predicates=["n >= 2"])
+    assert sorted((r["_id"], r["c"]) for r in docs.collect()) == [("b", None), ("c", None)]
+    os.makedirs(f"{scratch}/land/iteration=0")
+    with open(f"{scratch}/land/iteration=0/0.json", "w", encoding="utf-8") as f:
+        f.write('[{"A": "1", "B": "NULL_VALUE"}, {"A": "2", "B": ""}]')
+    rows = read_landing(spark, f"{scratch}/land", "json", ["A", "B"], json_arrays=True).collect()
+    assert sorted((r["A"], r["B"], r["iteration"]) for r in rows) == [("1", "NULL_VALUE", 0), ("2", "", 0)]

@@ -241,3 +241,35 @@ def test_scan_documents_and_json_array_landing(spark, scratch):
         f.write('[{"A": "1", "B": "NULL_VALUE"}, {"A": "2", "B": ""}]')
     rows = read_landing(spark, f"{scratch}/land", "json", ["A", "B"], json_arrays=True).collect()
     assert sorted((r["A"], r["B"], r["iteration"]) for r in rows) == [("1", "NULL_VALUE", 0), ("2", "", 0)]
+
+
+REPORTS = [
+    ("sluice.plans.configs", ["validate_entity_configs", "effective_configs", "chunk_plan", "step_plan",
+                              "column_contract_report"]),
+    ("sluice.plans.landed", ["landed_value_errors", "landing_file_manifest", "txn_version_history",
+                             "landed_duplicate_rows", "landing_column_profile", "landing_path_parse",
+                             "unloaded_landing_files", "file_load_reconcile", "run_lineage_reconcile",
+                             "load_error_summary", "file_reload_history"]),
+    ("sluice.plans.reconcile", ["source_target_key_reconcile", "source_target_value_diff",
+                                "daily_checksum_reconcile"]),
+    ("sluice.plans.runs", ["run_log_expanded", "run_log_param_changes", "missed_run_days", "run_duration_per_run",
+                           "runs_without_loads"]),
+    ("sluice.plans.health", ["health_latest_pairs", "health_check_evaluation", "health_coverage",
+                             "health_alarm_list", "check_definition_validation", "run_freshness_lag",
+                             "daily_table_growth", "approx_freshness_percentiles", "late_health_measurements"]),
+    ("sluice.plans.documents", ["encode_extended_json", "document_field_profile", "approx_document_size_quantiles"]),
+    ("sluice.plans.approx", ["approx_distinct_keys_per_run", "approx_amount_quantiles_by_type"]),
+    ("sluice.plans.ledger", ["backdated_changes", "resolve_watermark_report"]),
+]
+
+
+def test_report_plans_stay_in_the_jvm(spark, sf_small):
+    import importlib
+
+    for module, names in REPORTS:
+        m = importlib.import_module(module)
+        for name in names:
+            plan = getattr(m, name)(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+            for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
+                         "CartesianProduct", "BroadcastNestedLoopJoin"):
+                assert node not in plan, f"{name} plans {node}"

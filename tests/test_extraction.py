@@ -205,3 +205,22 @@ def test_catch_up_runs_resume_from_loaded_target(spark, sf_small):
         assert nxt["watermark_start"] == loaded_max
     source_max = ledger.agg(F.max("ModifiedAt")).first()[0]
     assert last["ceiling"] >= source_max or last["rows"] == 0
+
+
+def test_two_consecutive_runs_equal_one_longer_run(spark, scratch):
+    src = spark.createDataFrame([(k, f"v{k}") for k in range(0, 200, 3)], "k bigint, v string")
+    runner = SparkSqlRunner(spark, {"dbo.t": src})
+
+    def keys(run):
+        return sorted(int(r["K"]) for r in run.landed(spark).collect())
+
+    first = extract(spark, _spec(chunk_size=10, max_source_watermark_offset=40), runner, CTX, f"{scratch}/a",
+                    run_log_path=f"{scratch}/log", watermark_column="k", overrides=Overrides(start="5"))
+    second = extract(spark, _spec(chunk_size=10, max_source_watermark_offset=60), runner,
+                     RunContext("run-002", "job-002", CTX.clock), f"{scratch}/a", run_log_path=f"{scratch}/log",
+                     watermark_column="k", overrides=Overrides(start=str(first.plan.ceiling)))
+    longer = extract(spark, _spec(chunk_size=10, max_source_watermark_offset=100), runner,
+                     RunContext("run-003", "job-003", CTX.clock), f"{scratch}/a", run_log_path=f"{scratch}/log",
+                     watermark_column="k", overrides=Overrides(start="5"))
+    assert keys(first) + keys(second) == keys(longer)
+    assert keys(longer) == [k for k in range(0, 200, 3) if 5 < k <= 105]

@@ -97,7 +97,7 @@ def batch_tag(runstamp: str) -> Column:
 def write_batches(batched: DataFrame, path: str, runstamp: str, document: Column, batch_size: int) -> None:
     """Land each non-empty slice batch as one uncompressed JSON array file.
 
-    A batch holds at most `batch_size` documents, so rows are grouped by batch and
+    A batch holds at most `batch_size` documents, so each batch is written by one task,
     sorted by id; each line carries the array's opening bracket, separating comma or
     closing bracket, and the file streams out of the writer without building the
     batch in memory. The file tag is the partition directory name.
@@ -107,7 +107,10 @@ def write_batches(batched: DataFrame, path: str, runstamp: str, document: Column
     line = F.concat(F.when(i == 0, F.lit("[")).otherwise(F.lit("")), document,
                     F.when(i == size - 1, F.lit("]")).otherwise(F.lit(",")))
     out = batched.select(batch_tag(runstamp).alias("file"), i.alias("_i"), line.alias("value"))
-    (out.repartition("file").sortWithinPartitions("file", "_i").drop("_i")
+    # The cost of this write is per file, not per byte: spread the batches over every
+    # core with an explicit partition count, which adaptive execution does not coalesce.
+    tasks = batched.sparkSession.sparkContext.defaultParallelism
+    (out.repartition(tasks, "file").sortWithinPartitions("file", "_i").drop("_i")
         .write.mode("errorifexists").partitionBy("file").text(path))
 
 

@@ -224,3 +224,19 @@ def test_two_consecutive_runs_equal_one_longer_run(spark, scratch):
                      watermark_column="k", overrides=Overrides(start="5"))
     assert keys(first) + keys(second) == keys(longer)
     assert keys(longer) == [k for k in range(0, 200, 3) if 5 < k <= 105]
+
+
+def test_setup_steps_prepare_state_for_the_persisted_step(spark, scratch):
+    src = spark.createDataFrame([(k, f"v{k}") for k in range(1, 10)], "k bigint, v string")
+    spec = _spec(
+        extraction_type="full", output_file_type="json",
+        preparation_steps=(Step(1, ("CREATE OR REPLACE TEMP VIEW wanted_keys AS ",
+                                    "SELECT k FROM {source_schema}.{entity} WHERE k % 2 = 0"),),),
+        extraction_steps=(Step(3, ("SELECT t.* FROM {source_schema}.{entity} t ",
+                                   "JOIN wanted_keys w ON t.k = w.k"), None, True),
+                          Step(2, ("CREATE OR REPLACE TEMP VIEW unused AS SELECT 1 AS one",), False, None)),
+    )
+    runner = SparkSqlRunner(spark, {"dbo.t": src})
+    run = extract(spark, spec, runner, CTX, f"{scratch}/l", run_log_path=f"{scratch}/g")
+    assert sorted(int(r["K"]) for r in run.landed(spark).collect()) == [2, 4, 6, 8]
+    assert [kind for kind, _ in runner.log] == ["execute", "query"]

@@ -52,18 +52,19 @@ def run_setup_steps(runner: StatementRunner, steps: Sequence[Step], variables: M
     return done
 
 
-def run_extraction_steps(runner: StatementRunner, steps: Sequence[Step],
-                         variables: Mapping[str, object]) -> list[tuple[Step, DataFrame]]:
+def run_extraction_steps(runner: StatementRunner, steps: Sequence[Step], variables: Mapping[str, object],
+                         predicates: Sequence[str] | None = None) -> list[tuple[Step, DataFrame]]:
     """Run enabled extraction steps in priority order.
 
     Persisted steps return their rows for landing; the others only set up state for
-    later steps.
+    later steps. `predicates`, one per range of the run, let a runner that reads over
+    connections (JDBC) read the ranges in parallel.
     """
     landed = []
     for s in ordered_steps(steps):
         sql = render(s.sql, variables)
         if s.flag is True:
-            landed.append((s, runner.query(sql)))
+            landed.append((s, runner.query(sql, predicates=predicates) if predicates else runner.query(sql)))
         else:
             runner.execute(sql)
     return landed

@@ -27,6 +27,7 @@ from sluice.operators.incremental import (
 )
 from sluice.operators.landing import landing_dir, read_landing, write_landing
 from sluice.operators.steps import render, run_extraction_steps, run_setup_steps, step_variables
+from sluice.sources.jdbc import chunk_predicates
 from sluice.sources.sql import StatementRunner
 from sluice.spec import ConfigError, EntitySpec, RunContext
 
@@ -99,13 +100,16 @@ def extract(
     target: StatementRunner | None = None,
     overrides: Overrides | None = None,
     max_chunks: int | None = None,
+    splits_per_chunk: int = 1,
 ) -> ExtractionRun:
     """Run one extraction of `spec` and land it under `landing_root`.
 
     Incremental runs resolve their start from the target with the configured
     watermark statement (the default when the target holds none), unless an override
     start is given, which is parsed by the declared type. `max_chunks` stops the run
-    after that many chunks, as a throttle for long catch-ups.
+    after that many chunks, as a throttle for long catch-ups. Sources read over
+    connections get one range predicate per chunk (or `splits_per_chunk` per chunk),
+    so the reach is read in parallel.
     """
     if spec.extraction_type not in ("incremental", "full"):
         raise ConfigError(spec.config_key, [f"not an extraction mode: {spec.extraction_type}"])
@@ -140,7 +144,10 @@ def extract(
         variables.update(lower_watermark_value=_bound_text(spec, plan.lower),
                          upper_watermark_value=_bound_text(spec, plan.ceiling))
 
-    persisted = run_extraction_steps(source, spec.extraction_steps, variables)
+    predicates = None
+    if plan is not None and getattr(source, "parallel_ranges", False):
+        predicates = chunk_predicates(watermark_column, plan, splits_per_chunk)
+    persisted = run_extraction_steps(source, spec.extraction_steps, variables, predicates)
     run.steps_run += [s.sql for s, _ in persisted]
     for n, (step, rows) in enumerate(persisted):
         if plan is not None:

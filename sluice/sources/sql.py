@@ -30,6 +30,9 @@ class StatementRunner(Protocol):
 class SparkSqlRunner:
     """Runs statements with Spark SQL; names like ``FINANCE.DBO.LEDGER`` are bound to DataFrames.
 
+    Reads are split by the files under the bound tables, so range predicates are not
+    needed for parallelism (``parallel_ranges`` is false).
+
     Each bound DataFrame is registered as a temporary view and every whole-word,
     case-insensitive occurrence of its qualified name in a statement is pointed at
     that view. With ``run_setup=False``, setup statements written for the source
@@ -37,6 +40,8 @@ class SparkSqlRunner:
     :attr:`log` but not run, since a Spark-side source has no such session.
     """
 
+    parallel_ranges = False
+
     def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame], run_setup: bool = True):
         self.spark = spark
         self.run_setup = run_setup
@@ -75,6 +80,8 @@ class JdbcRunner:
     are read as ``(sql) q``; one predicate per chunk gives one partition per chunk.
     """
 
+    parallel_ranges = True
+
     def __init__(self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None,
                  fetchsize: int = 10_000):
         self.spark = spark

@@ -240,3 +240,19 @@ def test_setup_steps_prepare_state_for_the_persisted_step(spark, scratch):
     run = extract(spark, spec, runner, CTX, f"{scratch}/l", run_log_path=f"{scratch}/g")
     assert sorted(int(r["K"]) for r in run.landed(spark).collect()) == [2, 4, 6, 8]
     assert [kind for kind, _ in runner.log] == ["execute", "query"]
+
+
+def test_connection_sources_get_one_range_per_chunk(spark, scratch):
+    class RangeReadingRunner(SparkSqlRunner):
+        parallel_ranges = True
+
+        def query(self, sql, predicates=None):
+            self.seen = list(predicates or [])
+            return super().query(sql, predicates)
+
+    src = spark.createDataFrame([(k, "v") for k in range(0, 40)], "k bigint, v string")
+    runner = RangeReadingRunner(spark, {"dbo.t": src}, run_setup=False)
+    run = extract(spark, _spec(), runner, CTX, f"{scratch}/l", run_log_path=f"{scratch}/g", watermark_column="k",
+                  overrides=Overrides(start="10"), splits_per_chunk=2)
+    assert runner.seen[:2] == ["k > 10 AND k <= 11", "k > 11 AND k <= 13"] and len(runner.seen) == 6
+    assert sorted(int(r["K"]) for r in run.landed(spark).collect()) == list(range(11, 20))

@@ -2,7 +2,8 @@
 
 A load takes the landed rows of one or more runs, decodes them by the declared
 types, drops whole runs that hold bad values, and publishes the rest with a single
-append, so a failure before the commit leaves the target as it was. Runs already
+write that replaces each published run's partition, so a failure before the commit
+leaves the target as it was and a repeated load never doubles a run. Runs already
 recorded as loaded in the row-count audit are skipped, which makes re-running a
 load a no-op. The configured load steps run first, in priority order, with the
 typed projection and the staged row total as template variables.
@@ -83,7 +84,10 @@ def load_landed_runs(spark: SparkSession, landed: DataFrame, spec: EntitySpec, c
     cols = spec.declared_names + ["PIPELINE_RUN_ID", "JOB_RUN_ID", "JOB_RUN_AT"]
     published = decoded.filter(F.col(RUN).isin([r[RUN] for r in accepted])).withColumn(
         "JOB_RUN_AT", F.col("JOB_RUN_AT").try_cast("timestamp_ntz")).select(*cols)
-    published.write.mode("append").parquet(target_path)
+    # One partition per run, replaced as a whole: if a load dies after publishing but
+    # before its audit rows, loading the run again rewrites it instead of adding it twice.
+    (published.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(RUN).parquet(target_path))
 
     audit_rows = [(spec.entity, spec.source_server, int(r["rows"]), ctx.job_run_id, r[RUN], "loaded") for r in accepted]
     audit_rows += [(spec.entity, spec.source_server, 0, ctx.job_run_id, r, "skipped: already loaded") for r in skipped]
@@ -100,7 +104,7 @@ def load_landed_runs(spark: SparkSession, landed: DataFrame, spec: EntitySpec, c
         [(r[RUN], int(r["bad_rows"]), r["first_bad"]["source_file"], r["first_bad"]["column"],
           r["first_bad"]["raw_value"]) for r in rejected],
         f"{RUN} string, bad_rows bigint, source_file string, column string, raw_value string")
-    return LoadReport(spark.read.parquet(target_path), rejected_df, counts, skipped)
+    return LoadReport(spark.read.parquet(target_path).select(*cols), rejected_df, counts, skipped)
 
 
 def upsert_latest(spark: SparkSession, landed: DataFrame, spec: EntitySpec, target_path: str | None,

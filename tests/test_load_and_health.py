@@ -140,3 +140,11 @@ def test_definition_problems(spark):
     assert (15, "bad_table_type") in found
     assert (13, "source_not_found") in found
     assert (13, "no_thresholds") not in found and (11, "no_thresholds") not in found
+
+
+def test_reloading_a_run_without_its_audit_replaces_it(spark, scratch):
+    ctx = RunContext("p", "load-1", dt.datetime(2026, 2, 1))
+    load_landed_runs(spark, landed(spark, ROWS), SPEC, ctx, f"{scratch}/t", f"{scratch}/c1")
+    # the same runs loaded again with a fresh audit, as after a crash before the audit write
+    again = load_landed_runs(spark, landed(spark, ROWS), SPEC, ctx, f"{scratch}/t", f"{scratch}/c2")
+    assert sorted(r["PIPELINE_RUN_ID"] for r in again.published.collect()) == ["r1", "r1", "r1", "r2"]

@@ -109,6 +109,7 @@ def test_jdbc_predicates_one_per_chunk():
 
 
 def test_jdbc_runner_replays_setup_on_each_connection(spark):
+    # a made-up connection: nothing is read, only the connection settings are checked
     r = JdbcRunner(spark, "jdbc:example://host/db", {"user": "reader"})
     r.execute("SET NOCOUNT ON")
     r.execute("CREATE TABLE #keys (id int)")

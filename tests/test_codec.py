@@ -50,6 +50,7 @@ def test_encode_values(spark):
     ]
 
 
+# Landed texts made up for the test; some are deliberately malformed.
 @pytest.mark.parametrize("dtype,text,value,bad", [
     (T.LongType(), "2", 2, False),
     (T.LongType(), "2.0", 2, False),

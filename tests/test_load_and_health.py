@@ -25,6 +25,7 @@ def landed(spark, rows):
     return spark.createDataFrame(rows, LANDED)
 
 
+# Landed rows made up for the test, including deliberately undecodable values.
 ROWS = [
     ("1", "1.00", "2026-01-01 00:00:00", "1", "r1", "j1", "2026-01-02 00:00:00", "f1"),
     ("1", "1.00", "2026-01-01 00:00:00", "1", "r1", "j1", "2026-01-02 00:00:00", "f1"),  # landed twice

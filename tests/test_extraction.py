@@ -256,3 +256,35 @@ def test_connection_sources_get_one_range_per_chunk(spark, scratch):
                   overrides=Overrides(start="10"), splits_per_chunk=2)
     assert runner.seen[:2] == ["k > 10 AND k <= 11", "k > 11 AND k <= 13"] and len(runner.seen) == 6
     assert sorted(int(r["K"]) for r in run.landed(spark).collect()) == list(range(11, 20))
+
+
+@pytest.mark.parametrize("sf,expected", [
+    ("sf0.001", [(0, 17, "4654821.53"), (1, 27, "5666807.33"), (2, 16, "3505547.04"), (3, 7, "1715259.93")]),
+    ("sf0.01", [(0, 178, "47054448.05"), (1, 181, "49193911.16"), (2, 181, "46323732.56"), (3, 67, "15726566.31")]),
+])
+def test_orders_resume_after_loaded_history(spark, data_dir, scratch, sf, expected):
+    """Another entity through the same job: orders loaded up to 1998 resume in 30-day chunks."""
+    from sluice.session import read_table
+
+    orders = read_table(spark, f"{data_dir}/{sf}", "orders")
+    target = orders.filter(F.col("o_orderdate") < F.lit("1998-01-01").cast("timestamp_ntz")).select(
+        F.col("o_orderdate").alias("O_ORDERDATE"))
+    spec = EntitySpec(
+        config_key="orders", system="shop", source_server="src1", source_database="sales", source_schema="public",
+        entity="orders", extraction_type="incremental", output_file_type="parquet",
+        watermark_statement="SELECT MAX(O_ORDERDATE) FROM {target_schema}.{target_table}", watermark_type="datetime",
+        watermark_strptime_format="%Y-%m-%d %H:%M:%S", watermark_default="1994-12-31 00:00:00", chunk_size=30,
+        max_source_watermark_offset=100, target_schema="DW", target_table="ORDERS",
+        extraction_steps=(Step(1, ("SELECT * FROM {source_schema}.{entity} WHERE o_orderdate > ",
+                                   "'{lower_watermark_value}' AND o_orderdate <= '{upper_watermark_value}'"), None, True),),
+        target_columns=(Column("O_ORDERKEY", "NUMBER(18,0)"), Column("O_CUSTKEY", "NUMBER(18,0)"),
+                        Column("O_ORDERSTATUS", "VARCHAR"), Column("O_TOTALPRICE", "NUMBER(18,2)"),
+                        Column("O_ORDERDATE", "TIMESTAMP_NTZ"), Column("O_ORDERPRIORITY", "VARCHAR")),
+    )
+    run = extract(spark, spec, SparkSqlRunner(spark, {"public.orders": orders}), CTX, f"{scratch}/landing",
+                  run_log_path=f"{scratch}/log", watermark_column="o_orderdate",
+                  target=SparkSqlRunner(spark, {"DW.ORDERS": target}))
+    typed = decode_landed(run.landed(spark), spec.declared_schema(), keep=["iteration"])
+    got = typed.groupBy("iteration").agg(F.count("*").alias("n"), F.sum("O_TOTALPRICE").alias("p")).collect()
+    assert sorted((r["iteration"], r["n"], str(r["p"])) for r in got) == expected
+    assert typed.filter(F.size("_bad_values") > 0).count() == 0

@@ -273,3 +273,30 @@ def test_report_plans_stay_in_the_jvm(spark, sf_small):
             for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                          "CartesianProduct", "BroadcastNestedLoopJoin"):
                 assert node not in plan, f"{name} plans {node}"
+
+
+@pytest.mark.parametrize("sf,expected", [
+    ("sf0.001", dict(window=125, slices=12, batches=18, filtered=39, both_rows=210, both_docs=125, lookback=207)),
+    ("sf0.01", dict(window=1024, slices=12, batches=108, filtered=352, both_rows=1714, both_docs=1040, lookback=2331)),
+])
+def test_event_documents_slice_and_batch(spark, data_dir, sf, expected):
+    """Documents derived from the events table, exported by the same operators."""
+    events = read_table(spark, f"{data_dir}/{sf}", "events")
+    docs = events.select(
+        F.lpad(F.hex("event_id"), 24, "0").alias("_id"), F.col("ts").alias("created_at"),
+        F.timestamp_add("MINUTE", F.col("event_id") % 90, F.col("ts")).alias("updated_at"),
+        F.col("event_type").alias("type"), "value", F.struct(F.col("user_id").alias("id")).alias("user"))
+    w = DayWindow(dt.date(2024, 1, 10), dt.date(2024, 1, 13))
+    one = slices(docs, ["created_at"], w, 420)
+    assert one.count() == expected["window"]
+    assert one.select("slice_date", "slice_label").distinct().count() == expected["slices"]
+    assert number_batches(one, 10).select("slice_date", "slice_label", "batch_number").distinct().count() == \
+        expected["batches"]
+    assert slices(docs, ["created_at"], w, 420, ["type IN ('purchase', 'signup')", "value >= 10"]).count() == \
+        expected["filtered"]
+    both = slices(docs, ["created_at", "updated_at"], w, 60)
+    assert both.count() == expected["both_rows"]
+    assert both.select("_id").distinct().count() == expected["both_docs"]
+    spec = EntitySpec("k", "s", "v", "d", "c", "e", date_fields=("created_at",), incremental=True,
+                      previous_x_days=7)
+    assert slices(docs, ["created_at"], export_window(spec, dt.date(2024, 1, 30)), 60).count() == expected["lookback"]

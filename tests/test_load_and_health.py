@@ -149,3 +149,49 @@ def test_reloading_a_run_without_its_audit_replaces_it(spark, scratch):
     # the same runs loaded again with a fresh audit, as after a crash before the audit write
     again = load_landed_runs(spark, landed(spark, ROWS), SPEC, ctx, f"{scratch}/t", f"{scratch}/c2")
     assert sorted(r["PIPELINE_RUN_ID"] for r in again.published.collect()) == ["r1", "r1", "r1", "r2"]
+
+
+def test_health_scenario_on_shared_tables(spark, data_dir):
+    """Checks over customer, orders and events: one complete copy, one lossy, one stale."""
+    from sluice.operators.health import run_checks
+    from sluice.session import read_table
+
+    folder = f"{data_dir}/sf0.01"
+    customer, orders, events = (read_table(spark, folder, t) for t in ("customer", "orders", "events"))
+    no_time = "CAST(NULL AS TIMESTAMP_NTZ)"
+    defs = spark.createDataFrame([
+        (1, "SRC", "P", "CUSTOMER", f"SELECT COUNT(*) AS TOTAL, {no_time} AS MAX_DATETIME FROM SRC.P.CUSTOMER",
+         "source", True, "src", None, None, None),
+        (2, "SRC", "P", "ORDERS", "SELECT COUNT(*) AS TOTAL, MAX(o_orderdate) AS MAX_DATETIME FROM SRC.P.ORDERS",
+         "source", True, "src", None, None, None),
+        (3, "SRC", "P", "EVENTS", "SELECT COUNT(*) AS TOTAL, MAX(ts) AS MAX_DATETIME FROM SRC.P.EVENTS",
+         "source", True, "src", None, None, None),
+        (11, "TGT", "P", "CUSTOMER", f"SELECT COUNT(*) AS TOTAL, {no_time} AS MAX_DATETIME FROM TGT.P.CUSTOMER",
+         "target", True, "wh", 1, 5.0, None),
+        (12, "TGT", "P", "ORDERS", "SELECT COUNT(*) AS TOTAL, MAX(o_orderdate) AS MAX_DATETIME FROM TGT.P.ORDERS",
+         "target", True, "wh", 2, 5.0, None),
+        (13, "TGT", "P", "EVENTS", "SELECT COUNT(*) AS TOTAL, MAX(ts) AS MAX_DATETIME FROM TGT.P.EVENTS",
+         "target", True, "wh", 3, 10.0, 1440),
+    ], DEFS)
+    tables = {"SRC.P.CUSTOMER": customer, "SRC.P.ORDERS": orders, "SRC.P.EVENTS": events,
+              "TGT.P.CUSTOMER": customer, "TGT.P.ORDERS": orders.filter(F.col("o_orderkey") % 10 != 0),
+              "TGT.P.EVENTS": events.filter(F.col("ts") < F.lit("2024-01-29").cast("timestamp_ntz"))}
+    clock = dt.datetime(2024, 1, 31)
+    ctx = RunContext("run-1", "job-1", clock)
+    from sluice.sources.sql import SparkSqlRunner
+
+    runner = SparkSqlRunner(spark, tables)
+    measured = run_checks(spark, H.select_checks(defs, "source", "src"), runner, ctx, "src").unionByName(
+        run_checks(spark, H.select_checks(defs, "target", "wh"), runner, ctx, "wh"))
+    pairs = H.latest_pairs(defs, measured, "wh")
+    res = {r["TGT_TABLE_ID"]: r for r in H.evaluate(pairs, clock, "run-1").collect()}
+    assert (res[11]["SRC_ROW_COUNT"], res[11]["TGT_ROW_COUNT"], res[11]["ROW_COUNT_ALARM"]) == (1500, 1500, 0)
+    assert (res[12]["TGT_ROW_COUNT"], res[12]["ROW_COUNT_DIFFERENCE_PERCENTAGE"], res[12]["ROW_COUNT_ALARM"]) == \
+        (13500, 10.0, 1)
+    assert res[13]["TGT_ROW_COUNT"] == 9326 and round(res[13]["ROW_COUNT_DIFFERENCE_PERCENTAGE"], 2) == 6.74
+    assert res[13]["ROW_COUNT_ALARM"] == 0 and res[13]["DATA_FRESHNESS_DIFFERENCE_MINUTES"] == 2880
+    assert res[13]["DATA_FRESHNESS_ALARM"] == 1 and res[12]["DATA_FRESHNESS_ALARM"] == 0
+    cov = H.coverage_by_run(defs, measured, "wh").first()
+    assert (cov["TOTAL_TARGET_ENTRIES"], cov["TOTAL_HEALTH_CHECK_ENTRIES"], cov["HEALTH_CHECK_ALARM"]) == (3, 3, False)
+    fewer = H.coverage_by_run(defs, measured.filter(F.col("TABLE_ID") != 3), "wh").first()
+    assert (fewer["TOTAL_HEALTH_CHECK_ENTRIES"], fewer["HEALTH_CHECK_ALARM"]) == (2, True)

@@ -288,3 +288,10 @@ def test_orders_resume_after_loaded_history(spark, data_dir, scratch, sf, expect
     got = typed.groupBy("iteration").agg(F.count("*").alias("n"), F.sum("O_TOTALPRICE").alias("p")).collect()
     assert sorted((r["iteration"], r["n"], str(r["p"])) for r in got) == expected
     assert typed.filter(F.size("_bad_values") > 0).count() == 0
+    from sluice.plans.load import load_landed_runs
+
+    report = load_landed_runs(spark, run.landed(spark, with_file=True), spec, RunContext("run-001", "load-1", CTX.clock),
+                              f"{scratch}/target", f"{scratch}/row_counts")
+    audit = report.row_counts.collect()
+    assert [(r["PIPELINE_RUN_ID"], r["total_rows_loaded"], r["note"]) for r in audit] == [
+        ("run-001", sum(n for _, n, _ in expected), "loaded")]

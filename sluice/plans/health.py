@@ -308,8 +308,8 @@ FROM d LEFT JOIN latest t ON t.TABLE_ID = d.TABLE_ID LEFT JOIN latest s ON s.TAB
 
 
 def _gap_sql(src: str, tgt: str) -> str:
-    return (f"(CASE WHEN {src} IS NULL OR {tgt} IS NULL THEN NULL WHEN {src} = 0 AND {tgt} = 0 THEN 0.0 "
-            f"WHEN {src} = 0 THEN 100.0 ELSE 100.0 * abs({src} - {tgt}) / {src} END)")
+    return (f"(CASE WHEN {src} IS NULL OR {tgt} IS NULL THEN NULL WHEN {src} = 0 AND {tgt} = 0 THEN 0.0::DOUBLE "
+            f"WHEN {src} = 0 THEN 100.0::DOUBLE ELSE 100.0::DOUBLE * abs({src} - {tgt}) / {src} END)")
 
 
 def _evaluation_sql(measurements: str) -> str:
@@ -344,7 +344,7 @@ UNION ALL
 SELECT 'freshness', TGT_TABLE_ID, TGT_TABLE_NAME, DATA_FRESHNESS_DIFFERENCE_MINUTES::DOUBLE,
        DATA_FRESHNESS_THRESHOLD::DOUBLE FROM r WHERE DATA_FRESHNESS_ALARM = 1
 UNION ALL
-SELECT 'coverage', NULL::BIGINT, NULL::VARCHAR, n::DOUBLE, 0.0 FROM c WHERE n > 0
+SELECT 'coverage', NULL::BIGINT, NULL::VARCHAR, n::DOUBLE, 0.0::DOUBLE FROM c WHERE n > 0
 """
 
 HEALTH_COVERAGE_SQL = f"""

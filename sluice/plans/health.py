@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sluice.functions.timeslice import whole_minutes
 from sluice.operators.audit import append_table
 from sluice.operators.health import (
+    MEASUREMENT_SCHEMA,
     RESULT_COLUMNS,
     HealthGateError,
     alarm,
@@ -74,7 +75,9 @@ def measure(spark: SparkSession, definitions: DataFrame, table_type: str, server
     """
     selected = select_checks(definitions, table_type, server)
     runner = SparkSqlRunner(spark, tables)
-    measured = run_checks(spark, selected, runner, ctx, server)
+    # one row per configured check: run every check once and land and append those rows
+    rows = run_checks(spark, selected, runner, ctx, server).collect()
+    measured = spark.createDataFrame(rows, MEASUREMENT_SCHEMA)
     landing = f"{root}/landing/health/{server}/{ctx.pipeline_run_id}/{ctx.job_run_id}"
     measured.write.mode("errorifexists").partitionBy("TABLE_ID").json(landing)
     append_table(measured, f"{root}/check_measurements")

@@ -25,6 +25,7 @@ from sluice.sources.sql import StatementRunner
 from sluice.spec import EntitySpec, RunContext, ordered_steps
 
 log = logging.getLogger(__name__)
+REBALANCE_ABOVE_RUNS = 8
 
 
 def typed_columns_sql(spec: EntitySpec, sentinel: str = "NULL_VALUE") -> str:
@@ -84,6 +85,10 @@ def load_landed_runs(spark: SparkSession, landed: DataFrame, spec: EntitySpec, c
     cols = spec.declared_names + ["PIPELINE_RUN_ID", "JOB_RUN_ID", "JOB_RUN_AT"]
     published = decoded.filter(F.col(RUN).isin([r[RUN] for r in accepted])).withColumn(
         "JOB_RUN_AT", F.col("JOB_RUN_AT").try_cast("timestamp_ntz")).select(*cols)
+    if len(accepted) > REBALANCE_ABOVE_RUNS:
+        # many runs at once: group each run's rows into few, reasonably sized files
+        # (adaptive execution splits a run that is too large for one task)
+        published = published.hint("rebalance", RUN)
     # One partition per run, replaced as a whole: if a load dies after publishing but
     # before its audit rows, loading the run again rewrites it instead of adding it twice.
     (published.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

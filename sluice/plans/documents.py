@@ -8,7 +8,6 @@ slices, slices are cut into numbered batches and every batch lands as a JSON arr
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +33,6 @@ from sluice.spec import EntitySpec, RunContext
 ORDERS = "configs/shop/docdb1/orders.json"
 ORDERS_MULTI_FIELD = "configs/shop/docdb1/orders_v1.json"
 ORDERS_LOOKBACK = "configs/shop/docdb1/orders_v2.json"
-TODAY = dt.date(2026, 7, 2)
 
 # The configs' store-side filters, written as Spark SQL predicates with the same meaning:
 # "status is not the text cancelled" (a missing status passes), "is_test is not true"
@@ -52,7 +50,7 @@ def _ctx(clock: dt.datetime) -> RunContext:
     return RunContext("run-001", "job-001", clock)
 
 
-def slice_end(minutes: int):
+def slice_end():
     """Timestamp at which a slice ends, from its date and label."""
     hi = F.split(F.col("slice_label"), "-")[1]
     mins = F.substring(hi, 1, 2).cast("int") * 60 + F.substring(hi, 3, 2).cast("int")
@@ -75,7 +73,7 @@ def export_documents(spark: SparkSession, docs: DataFrame, spec: EntitySpec, ctx
     append_table(run_log_entry(spark, spec, ctx), run_log)
     sliced = slices(docs, spec.date_fields, window, spec.slice_minutes, filters)
     if cutoff is not None:
-        sliced = sliced.filter(slice_end(spec.slice_minutes) <= F.lit(cutoff.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz"))
+        sliced = sliced.filter(slice_end() <= F.lit(cutoff.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz"))
     if manifest_path is not None:
         try:
             done = spark.read.parquet(manifest_path).select("slice_date", "slice_label").distinct()
@@ -221,10 +219,6 @@ def approx_document_size_quantiles(spark: SparkSession, sf_dir: str, accuracy: i
         "status", "n", *[F.col("q")[i].cast("int").alias(a) for i, a in enumerate(("p50", "p90", "p99"))])
 
 
-def union_all(parts: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)
-
-
 # Reference SQL (DuckDB) stating what each export and profile returns.
 
 

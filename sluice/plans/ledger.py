@@ -19,7 +19,6 @@ from sluice.functions import reference_sql as R
 from sluice.functions.timeslice import ntz, whole_minutes
 from sluice.operators.configs import load_spec
 from sluice.operators.decode import decode_landed
-from sluice.operators.incremental import Watermark
 from sluice.plans.extract import ExtractionRun, Overrides, extract
 from sluice.session import new_workspace, read_table
 from sluice.sources.sql import SparkSqlRunner
@@ -236,11 +235,6 @@ def backdated_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def watermark_of(target: DataFrame, column: str, default) -> Watermark:
-    row = target.agg(F.max(column)).first()
-    return Watermark(row[0], False) if row and row[0] is not None else Watermark(default, True)
-
-
 # Reference SQL (DuckDB) stating what the reports return.
 
 BACKDATED_CHANGES_SQL = """

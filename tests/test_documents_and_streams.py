@@ -82,6 +82,12 @@ def test_batches_land_as_json_arrays(spark, scratch):
         seen.update(ids)
         total += len(arr)
     assert total == 25 and len(seen) == 25
+    from sluice.plans.documents import read_batches
+
+    back = read_batches(spark, f"{scratch}/out")
+    got = sorted((r["_id"], str(r["slice_date"]), r["slice_label"], r["batch_number"]) for r in back.collect())
+    want = sorted((r["_id"], str(r["slice_date"]), r["slice_label"], r["batch_number"]) for r in batched.collect())
+    assert got == want
 
 
 def test_extended_json_keeps_types(spark):

@@ -19,7 +19,7 @@ Steps, each a distributed job over all documents:
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,7 @@ from sluice.llm.frames import match_ids, partitions, read_table
 from sluice.llm.words import find_words, mix, shingle_sets, text_slices
 
 THRESHOLD_PERCENT = 75
-LEADER_ORDERS = 8
+LEADER_ORDERS = 4
 CHUNK = 64
 
 _SEEDS = [np.uint64(0xA0761D6478BD642F * (2 * k + 1) % 2**64) for k in range(LEADER_ORDERS)]
@@ -42,56 +42,82 @@ def allowed_misses(n: np.ndarray | int, percent: int) -> np.ndarray | int:
 
 
 def _codes_by_bucket(buckets: int):
-    """Rows of 32-bit shingle codes per hash bucket, and one row per slice with the set sizes."""
+    """Rows of 32-bit shingle codes per hash bucket, and one row per slice with its own counts.
+
+    A shingle that several documents of a slice have counts as shared at once and is sent only
+    once, without an owner, so a shingle of very many documents stays small in its bucket.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turn = 0
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
             for at, data, offsets in text_slices(batch.column(1)):
                 sets = shingle_sets(find_words(data, offsets))
-                sizes = np.array([len(s) for s in sets], np.int32)
+                sizes = np.array([len(s) for s in sets], np.int64)
                 own = ids[at:at + len(sets)]
-                out = [(turn % buckets, True, own.tobytes(), sizes.tobytes(), b"")]
+                hashes, row = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+                order = np.argsort(hashes)
+                hashes, row = hashes[order], row[order]
+                same = hashes[1:] == hashes[:-1]
+                several = np.r_[same, False] | np.r_[False, same]
+                here = np.bincount(row[several], minlength=len(sets)).astype(np.int64)
+                out = [(turn % buckets, own.tobytes(), sizes.tobytes(), here.tobytes(), None, None, None, None)]
                 turn += 1
-                hashes = np.concatenate(sets)
-                if len(hashes):
-                    bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-                    order = np.argsort(bucket.astype(np.uint32), kind="stable")
-                    bucket, row = bucket[order], np.repeat(np.arange(len(sets)), sizes)[order]
-                    codes = hashes[order].astype(np.uint32)
-                    runs = np.flatnonzero(np.r_[True, (bucket[1:] != bucket[:-1]) | (row[1:] != row[:-1])])
-                    lengths = np.diff(np.r_[runs, len(codes)]).astype(np.int32)
-                    first = np.flatnonzero(np.r_[True, bucket[runs][1:] != bucket[runs][:-1]])
-                    for f, t in zip(first, np.r_[first[1:], len(runs)]):
-                        to = runs[t] if t < len(runs) else len(codes)
-                        out.append((int(bucket[runs[f]]), False, own[row[runs[f:t]]].tobytes(),
-                                    lengths[f:t].tobytes(), codes[runs[f]:to].tobytes()))
+                common = np.unique(hashes[several])
+                hashes, row = hashes[~several], row[~several]
+                # The hashes are sorted, so their top bits give each bucket one run.
+                edges = (np.arange(1, buckets, dtype=object) * 2**64 // buckets).astype(np.uint64)
+                cut, free = np.searchsorted(hashes, edges), np.searchsorted(common, edges)
+                for k, (f, t, g, u) in enumerate(zip(np.r_[0, cut], np.r_[cut, len(hashes)], np.r_[0, free], np.r_[free, len(common)])):
+                    if t > f or u > g:
+                        by_row = np.argsort(row[f:t], kind="stable")
+                        rows, lengths = np.unique(row[f:t], return_counts=True)
+                        out.append((k, None, None, None, own[rows].tobytes(), lengths.astype(np.int32).tobytes(),
+                                    hashes[f:t][by_row].astype(np.uint32).tobytes(), common[g:u].astype(np.uint32).tobytes()))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*out), (pa.int32(), pa.bool_(), pa.binary(), pa.binary(), pa.binary()))],
-                    ["bucket", "is_size", "ids", "lengths", "codes"])
+                    [pa.array(c, pa.binary() if k else pa.int32()) for k, c in enumerate(zip(*out))],
+                    ["bucket", "docs", "sizes", "here", "owners", "lengths", "codes", "common"])
+    return run
+
+
+def _shared_in_bucket(buckets: int):
+    """Set sizes, and how many of each document's codes others have, packed by hash of the document."""
+    def run(group: pa.Table) -> pa.Table:
+        docs, sizes, shared = _count_shared(group)
+        target = (mix(docs.astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(target, kind="stable")
+        cut = np.searchsorted(target[order], np.arange(buckets + 1))
+        packed = [[x[order[f:t]].tobytes() for f, t in zip(cut, cut[1:]) if t > f] for x in (docs, sizes, shared)]
+        return pa.table([pa.array(np.flatnonzero(np.diff(cut)), pa.int32()), *(pa.array(x, pa.binary()) for x in packed)],
+                        names=["target", "docs", "sizes", "shared"])
     return run
 
 
-def _shared_per_document(group: pa.Table) -> pa.Table:
-    """(doc, n, shared): set sizes as given, and how many of a document's codes others have too."""
-    def joined(rows: pa.Table, name: str, kind: type) -> np.ndarray:
-        return np.frombuffer(b"".join(rows.column(name).to_pylist()), kind)
+def _sum_per_document(group: pa.Table) -> pa.Table:
+    docs, sizes, shared = (np.frombuffer(b"".join(group.column(c).to_pylist()), np.int64) for c in ("docs", "sizes", "shared"))
+    doc, at = np.unique(docs, return_inverse=True)
+    n, common = np.zeros(len(doc), np.int64), np.zeros(len(doc), np.int64)
+    np.add.at(n, at, sizes)
+    np.add.at(common, at, shared)
+    return pa.table({"doc": doc, "n": n, "shared": common})
+
 
-    is_size = group.column("is_size")
-    sizes, lists = group.filter(is_size), group.filter(pa.compute.invert(is_size))
-    docs, n = joined(sizes, "ids", np.int64), joined(sizes, "lengths", np.int32)
-    owners, codes = joined(lists, "ids", np.int64), joined(lists, "codes", np.uint32)
-    shared = np.zeros(0, np.int64)
-    if len(codes):
+def _count_shared(group: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def joined(name: str, kind: type) -> np.ndarray:
+        return np.frombuffer(b"".join(x for x in group.column(name).to_pylist() if x), kind)
+
+    docs, sizes, here, owners = (joined(c, np.int64) for c in ("docs", "sizes", "here", "owners"))
+    owned, shared = joined("codes", np.uint32), np.zeros(0, np.int64)
+    if len(owned):
+        codes = np.r_[owned, joined("common", np.uint32)]
         order = np.argsort(codes)
         same = codes[order][1:] == codes[order][:-1]
         repeated = np.zeros(len(codes), np.int64)
         repeated[order] = np.r_[same, False] | np.r_[False, same]
-        lengths = joined(lists, "lengths", np.int32).astype(np.int64)
-        shared = np.add.reduceat(repeated, np.cumsum(lengths) - lengths)
+        lengths = joined("lengths", np.int32).astype(np.int64)
+        shared = np.add.reduceat(repeated[:len(owned)], np.cumsum(lengths) - lengths)
         owners, shared = owners[shared > 0], shared[shared > 0]
-    return pa.table({"doc": np.r_[docs, owners], "n": np.r_[n.astype(np.int64), np.zeros(len(owners), np.int64)],
-                     "shared": np.r_[np.zeros(len(docs), np.int64), shared]})
+    return np.r_[docs, owners], np.r_[sizes, np.zeros(len(owners), np.int64)], np.r_[here, shared]
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,7 +131,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(at, len(sets)).cast(pa.int64()), pa.array(map(len, sets), pa.int64()),
                  pa.array([f"{a:016x}{b:016x}" for a, b in zip(prints, again)]), pa.array(least, pa.list_(pa.int64())),
-                 pa.array([s.astype(np.int64) for s in sets], pa.list_(pa.int64()))],
+                 pa.array([s.tobytes() for s in sets], pa.binary())],
                 ["doc", "n", "print", "least", "tokens"])
 
 
@@ -123,22 +149,39 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 
 def _linked(percent: int):
-    """(a, b) of the rows in which any member of one side is similar to any member of the other."""
+    """(a, b) for every b of a row of which a member is similar to a member of a."""
+    def sets(side: pa.Scalar) -> list[np.ndarray]:
+        return [np.frombuffer(m.as_buffer(), np.uint64) for m in side.values]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for left, right in zip(batch.column("left"), batch.column("right")):
-                xs, ys = ([np.frombuffer(m.as_buffer(), np.int64) for m in side.values] for side in (left, right))
-                keep.append(any(similar(x, y, percent) for x in xs for y in ys))
-            yield batch.filter(pa.array(keep, pa.bool_())).select(["a", "b"])
+            found = []
+            for a, left, others in zip(batch.column("a").to_pylist(), batch.column("sets"), batch.column("others")):
+                left = sets(left)
+                for other in others.values:
+                    if any(similar(x, y, percent) for y in sets(other["sets"]) for x in left):
+                        found.append((a, other["b"].as_py()))
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
     return run
 
 
-def _as_bytes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sorted token arrays as bytes, which travel and load without per-element work."""
+def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that have similar members, given the packed ``sets`` of each name in chunks.
+
+    The partners of one ``a`` are compared in groups, so its sets travel once for each group.
+    """
+    groups = pairs.groupBy("a").agg(F.ceil(F.count("*") / CHUNK).alias("groups"))
+    others = (pairs.join(groups, "a").join(sets.select(F.col("name").alias("b"), "sets"), "b")
+              .groupBy("a", F.expr("pmod(xxhash64(b), groups)").alias("group")).agg(F.collect_list(F.struct("b", "sets")).alias("others")))
+    return others.join(sets.select(F.col("name").alias("a"), "sets"), "a").select("a", "sets", "others").mapInArrow(
+        _linked(percent), "a long, b long")
+
+
+def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc, tokens) with the packed shingle hashes as an array."""
     for batch in batches:
-        tokens = [np.sort(t.values.to_numpy()).tobytes() for t in batch.column("tokens")]
-        yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(tokens, pa.binary())], ["doc", "tokens"])
+        sets = [np.frombuffer(t.as_buffer(), np.int64) for t in batch.column("tokens")]
+        yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(sets, pa.list_(pa.int64()))], ["doc", "tokens"])
 
 
 def link_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -151,24 +194,22 @@ def link_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     """
     texts = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).cast("string").alias("text")).filter("doc is not null")
     buckets = partitions(docs)
-    counted = (texts.mapInArrow(_codes_by_bucket(buckets), "bucket int, is_size boolean, ids binary, lengths binary, codes binary")
-               .groupBy("bucket").applyInArrow(_shared_per_document, "doc long, n long, shared long")
-               .groupBy("doc").agg(F.sum("n").alias("n"), F.sum("shared").alias("shared")).checkpoint())
+    counted = (texts.mapInArrow(_codes_by_bucket(buckets), "bucket int, docs binary, sizes binary, here binary, owners binary, lengths binary, codes binary, common binary")
+               .groupBy("bucket").applyInArrow(_shared_in_bucket(buckets), "target int, docs binary, sizes binary, shared binary")
+               .groupBy("target").applyInArrow(_sum_per_document, "doc long, n long, shared long").checkpoint())
     likely = counted.filter((F.col("n") > 0) & (100 * F.col("shared") >= percent * F.col("n"))).select("doc")
     sets = (match_ids(texts, "doc", likely, likely.count())
-            .mapInArrow(_sets, "doc long, n long, print string, least array<long>, tokens array<long>").checkpoint())
+            .mapInArrow(_sets, "doc long, n long, print string, least array<long>, tokens binary").checkpoint())
 
-    classes = sets.groupBy("n", "print").agg(F.min("doc").alias("head"))
-    members = sets.join(classes, ["n", "print"]).select("doc", "head")
-    heads = sets.join(classes.select(F.col("head").alias("doc")).distinct(), "doc").dropDuplicates(["doc"])
-    heads = heads.select("doc", "n", "least", "tokens").checkpoint()
-    packed = heads.select("doc", "tokens").mapInArrow(_as_bytes, "doc long, tokens binary")
+    classes = sets.groupBy("n", "print").agg(F.min("doc").alias("head")).checkpoint()
+    members = sets.select("doc", "n", "print").join(classes, ["n", "print"]).select("doc", "head")
+    heads = match_ids(sets, "doc", classes.select("head").distinct(), classes.count())
 
-    by_leader = _leader_links(heads, packed, percent)
+    by_leader = _leader_links(heads, percent)
     first = connected_components(by_leader)
-    grouped = heads.select("doc").join(first.withColumnRenamed("node", "doc"), "doc", "left").select(
-        "doc", F.coalesce("component", "doc").alias("component")).checkpoint()
-    rest = _links_between_groups(heads, packed, grouped, percent)
+    grouped = heads.select("doc", "n").join(first.withColumnRenamed("node", "doc"), "doc", "left").select(
+        "doc", "n", F.coalesce("component", "doc").alias("component")).checkpoint()
+    rest = _links_between_groups(heads, grouped, percent)
 
     links = by_leader.union(rest).union(members.select(F.col("doc").alias("a"), F.col("head").alias("b")))
     groups = connected_components(links)
@@ -176,41 +217,43 @@ def link_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         F.col("doc").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id"))
 
 
-def _leader_links(heads: DataFrame, packed: DataFrame, percent: int) -> DataFrame:
+def _leader_links(heads: DataFrame, percent: int) -> DataFrame:
     """Links between a set and the smallest id among those with the same least shingle of an order."""
-    keys = heads.select("doc", F.posexplode("least").alias("order", "key"))
-    leaders = keys.groupBy("order", "key").agg(F.min("doc").alias("leader"), F.count("*").alias("of")).filter("of > 1")
-    pairs = keys.join(leaders, ["order", "key"]).filter("doc != leader").select(F.col("doc").alias("a"), F.col("leader").alias("b")).distinct()
-    one = F.array("tokens")
-    return (pairs.join(packed.select(F.col("doc").alias("a"), one.alias("left")), "a")
-            .join(packed.select(F.col("doc").alias("b"), one.alias("right")), "b").select("a", "b", "left", "right")
-            .mapInArrow(_linked(percent), "a long, b long").checkpoint())
+    keys = heads.select("doc", "n", F.posexplode("least").alias("order", "key"))
+    leaders = keys.groupBy("order", "key").agg(F.min(F.struct("doc", "n")).alias("leader"), F.count("*").alias("of")).filter("of > 1")
+    pairs = (keys.join(leaders, ["order", "key"]).filter("doc != leader.doc")
+             .filter(f"100 * least(n, leader.n) >= {percent} * greatest(n, leader.n)")
+             .select(F.col("leader.doc").alias("a"), F.col("doc").alias("b")).distinct())
+    return _compare(pairs, heads.select(F.col("doc").alias("name"), F.array("tokens").alias("sets")), percent).checkpoint()
 
 
-def _links_between_groups(heads: DataFrame, packed: DataFrame, grouped: DataFrame, percent: int) -> DataFrame:
+def _links_between_groups(heads: DataFrame, grouped: DataFrame, percent: int) -> DataFrame:
     """Links between different groups, found over shared shingles of their rarest-first prefixes."""
-    tokens = heads.select("doc", "n", F.explode("tokens").alias("token")).join(grouped, "doc")
-    spread = tokens.groupBy("token").agg(F.count("*").alias("docs"), F.min("component").alias("lo"), F.max("component").alias("hi")).filter("docs > 1")
+    tokens = heads.select("doc", "tokens").mapInArrow(_tokens, "doc long, tokens array<long>")
+    with_group = tokens.join(grouped.select("doc", "component"), "doc").select("component", F.explode("tokens").alias("token"))
+    spread = with_group.groupBy("token").agg(F.count("*").cast("int").alias("docs"), F.min("component").alias("lo"), F.max("component").alias("hi"))
+    spread = spread.filter("docs > 1").select("token", "docs", (F.col("lo") != F.col("hi")).alias("open"))
     # A set's shingles that no other set has come first in its order and take up part of its prefix.
-    prefix = (tokens.join(spread, "token").groupBy("doc", "n", "component")
-              .agg(F.sort_array(F.collect_list(F.struct("docs", "token", (F.col("lo") != F.col("hi")).alias("open")))).alias("own"))
-              .withColumn("room", F.expr(f"int(n - ceil(n * {percent} / 100) + 1 - (n - size(own)))")).filter("room > 0")
-              .withColumn("own", F.expr("slice(own, 1, room)")))
-    sizes = grouped.groupBy("component").agg((F.count("*") > 1).alias("many"))
+    prefix = (tokens.select("doc", F.explode("tokens").alias("token")).join(spread, "token")
+              .groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("docs", "token", "open"))).alias("own"))
+              .join(grouped, "doc").withColumn("room", F.expr(f"int(size(own) - ceil(n * {percent} / 100) + 1)")).filter("room > 0")
+              .withColumn("own", F.expr("slice(own, 1, greatest(room, 0))")))
+    groups = grouped.groupBy("component").agg(F.count("*").alias("members"), F.min("n").alias("least_n"), F.max("n").alias("most_n"),
+                                              F.ceil(F.count("*") / CHUNK).alias("parts"))
     # Two single sets that also share one of the three shingles before this one meet there already.
     rows = (prefix.select("component", "own", F.posexplode("own").alias("at", "x")).filter("x.open")
             .select("component", F.col("x.token").alias("token"),
                     F.expr("transform(slice(own, greatest(at - 2, 1), least(at, 3)), y -> y.token)").alias("before"))
-            .groupBy("token", "component").agg(F.first("before").alias("before")).join(sizes, "component"))
+            .groupBy("token", "component").agg(F.first("before").alias("before")).join(groups, "component"))
     a, b = rows.alias("a"), rows.alias("b")
-    pairs = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.component") < F.col("b.component"))
-                   & (F.col("a.many") | F.col("b.many") | ~F.arrays_overlap("a.before", "b.before"))).select(
-        F.col("a.component").alias("a"), F.col("b.component").alias("b")).distinct()
-    chunks = (grouped.join(packed, "doc").join(grouped.groupBy("component").agg(F.ceil(F.count("*") / CHUNK).alias("parts")), "component")
-              .groupBy("component", F.expr("pmod(xxhash64(doc), parts)").alias("part")).agg(F.collect_list("tokens").alias("sets")))
-    return (pairs.join(chunks.select(F.col("component").alias("a"), F.col("sets").alias("left")), "a")
-            .join(chunks.select(F.col("component").alias("b"), F.col("sets").alias("right")), "b").select("a", "b", "left", "right")
-            .mapInArrow(_linked(percent), "a long, b long"))
+    pairs = a.join(b, F.expr(f"""a.token = b.token AND a.component < b.component
+            AND 100 * a.most_n >= {percent} * b.least_n AND 100 * b.most_n >= {percent} * a.least_n
+            AND (a.members > 1 OR b.members > 1 OR NOT arrays_overlap(a.before, b.before))""")).select(
+        F.when(F.expr("a.members < b.members"), F.struct(F.col("b.component").alias("a"), F.col("a.component").alias("b")))
+        .otherwise(F.struct(F.col("a.component").alias("a"), F.col("b.component").alias("b"))).alias("pair")).select("pair.*").distinct()
+    chunks = (heads.select("doc", "tokens").join(grouped.select("doc", "component"), "doc").join(groups.select("component", "parts"), "component")
+              .groupBy(F.col("component").alias("name"), F.expr("pmod(xxhash64(doc), parts)").alias("part")).agg(F.collect_list("tokens").alias("sets")))
+    return _compare(pairs, chunks, percent)
 
 
 def keep_one_per_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -137,3 +137,17 @@ def shingle_sets(words: Words, size: int = SHINGLE_WORDS) -> list[np.ndarray]:
         else:
             sets.append(hashes[:0])
     return sets
+
+
+def run_hashes(words: Words, size: int) -> np.ndarray:
+    """Hash of the ``size`` words from each word on; 0 where the row has fewer left."""
+    n = len(words.hash)
+    if n < size:
+        return np.zeros(n, np.uint64)
+    power, inverse = _power_tables(n + 1)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(words.hash * power[:n], out=sums[1:])
+    out = np.zeros(n, np.uint64)
+    out[:n - size + 1] = mix((sums[size:] - sums[:n - size + 1]) * inverse[:n - size + 1])
+    out[:n - size + 1][words.row[:n - size + 1] != words.row[size - 1:]] = 0
+    return out

@@ -151,7 +151,7 @@ def search_slice(items: Items, data: np.ndarray, offsets: np.ndarray) -> list[tu
             continue
         text, w = plain[rows[r]:rows[r + 1]].tobytes(), int(items.edits[i]) + 1
         low = b * w - int(rows[r])
-        if done.get((r, i), -1) >= low:
+        if (r, i) in done and done[r, i] >= low:
             continue
         exact = text.find(items.plain[i], max(0, low), low + 2 * w + len(items.plain[i]))
         edits, start, end = (0, exact, exact + len(items.plain[i])) if exact >= 0 else banded_alignment(

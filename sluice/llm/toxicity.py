@@ -21,10 +21,10 @@ from sluice.llm.words import find_words, prefix_hashes, span_hashes, text_slices
 #: Labelled documents that the models are fitted on, at most; all documents are scored.
 TRAINING_DOCUMENTS = 8000
 FEATURE_BITS = 20
-FEATURES = 400
+FEATURES = 600
 BEGINNINGS = (4, 5, 6)
 FOLDS = 3
-RIDGE = 1.0
+RIDGE = 0.05
 LEAST_DOCUMENTS = 5
 
 _NO_LETTER = np.zeros(256, bool)

@@ -20,7 +20,7 @@ NULL_SENTINEL = "NULL_VALUE"
 
 # Strict shapes of landed text accepted by the loader, one per declared kind.
 INTEGER_TEXT = r"^[+-]?[0-9]+(\.0+)?$"
-DOUBLE_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DOUBLE_TEXT = r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|Infinity)$"
 BOOLEAN_TEXT = r"^(?i)(true|false)$"
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"

@@ -36,3 +36,10 @@ def bad_value_rows(df: DataFrame, declared: T.StructType, keep: list[str] | tupl
     return df.select(*[F.col(k) for k in keep], F.explode(bad).alias("b")).select(
         *keep, F.col("b.column").alias("column"), F.col("b.raw_value").alias("raw_value")
     )
+
+
+def require_decoded(decoded: DataFrame) -> DataFrame:
+    """The decoded rows; reading them fails on the first value that its declared type cannot hold."""
+    bad = F.col(BAD_VALUES)
+    message = F.concat(F.lit("undecodable value in "), bad[0]["column"], F.lit(": "), bad[0]["raw_value"])
+    return decoded.filter(F.assert_true(F.size(bad) == 0, message).isNull()).drop(BAD_VALUES)

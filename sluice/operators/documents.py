@@ -125,6 +125,8 @@ def _ext(c: Column, dtype: T.DataType, is_oid: bool = False) -> Column:
     if is_oid:
         return F.when(c.isNotNull(), F.struct(c.alias("$oid")))
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        if isinstance(dtype, T.TimestampType):  # an instant: show it in UTC whatever the session's zone
+            c = F.convert_timezone(F.current_timezone(), F.lit("UTC"), c.cast("timestamp_ntz"))
         text = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
         return F.when(c.isNotNull(), F.struct(text.alias("$date")))
     if isinstance(dtype, T.StructType):

@@ -57,8 +57,20 @@ def slice_end():
     return F.timestamp_add("MINUTE", F.least(mins, F.lit(MINUTES_PER_DAY)), F.col("slice_date").cast("timestamp_ntz"))
 
 
+def document_filters(spec: EntitySpec) -> list[Predicate]:
+    """The config's own filters, which must be Spark SQL predicates.
+
+    Filters in a document store's query language (JSON text) are not translated: an export of such
+    a config has to be given its filters, so none is ever left out unseen.
+    """
+    foreign = [f for f in spec.additional_filter if f.lstrip().startswith(("{", "["))]
+    if foreign:
+        raise ValueError(f"{spec.entity}: give the export Spark SQL filters in place of {foreign}")
+    return list(spec.additional_filter)
+
+
 def export_documents(spark: SparkSession, docs: DataFrame, spec: EntitySpec, ctx: RunContext, root: str,
-                     filters: Sequence[Predicate] = (), cutoff: dt.datetime | None = None,
+                     filters: Sequence[Predicate] | None = None, cutoff: dt.datetime | None = None,
                      manifest_path: str | None = None, write: bool = True) -> DataFrame:
     """Export the documents of the config's window in slices and batches.
 
@@ -68,6 +80,7 @@ def export_documents(spark: SparkSession, docs: DataFrame, spec: EntitySpec, ctx
     Returns the exported rows with their slice and batch.
     """
     check_document_spec(spec)
+    filters = document_filters(spec) if filters is None else filters
     window = export_window(spec, ctx.today)
     run_log = f"{root}/run_log"
     append_table(run_log_entry(spark, spec, ctx), run_log)
@@ -149,9 +162,14 @@ def slice_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents per slice and batch of the multi-field export: the export's manifest."""
     docs = read_table(spark, sf_dir, "order_docs")
     spec = doc_spec(spark, sf_dir, ORDERS_MULTI_FIELD)
-    rows = export_documents(spark, docs, spec, _ctx(dt.datetime(2026, 7, 2)), new_workspace(spark, "manifest"),
-                            filters=[NOT_CANCELLED], write=False)
-    return rows.groupBy("slice_date", "slice_label", "batch_number").agg(F.count("*").alias("documents"))
+    check_document_spec(spec)
+    size = int(spec.batch_size or 100_000)
+    sliced = slices(docs, spec.date_fields, export_window(spec, _ctx(dt.datetime(2026, 7, 2)).today), spec.slice_minutes, [NOT_CANCELLED])
+    # Batches are filled in order, so a slice's document count gives the size of each.
+    counts = sliced.groupBy("slice_date", "slice_label").agg(F.count("*").alias("total"))
+    numbered = counts.withColumn("batch_number", F.explode(F.sequence(F.lit(0), F.ceil(F.col("total") / size).cast("int") - 1)))
+    return numbered.select("slice_date", "slice_label", "batch_number",
+                           F.least(F.lit(size).cast("long"), F.col("total") - F.col("batch_number") * size).alias("documents"))
 
 
 def document_export_resume(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -83,8 +83,10 @@ class ExtractionRun:
 
 
 def _bound_text(spec: EntitySpec, v: object) -> str:
+    """A chunk bound for the source's statement; a fraction that the configured format would cut is kept."""
     if isinstance(v, dt.datetime):
-        return v.strftime(spec.watermark_strptime_format or "%Y-%m-%d %H:%M:%S.%f")
+        text = spec.watermark_strptime_format or "%Y-%m-%d %H:%M:%S.%f"
+        return v.strftime("%Y-%m-%d %H:%M:%S.%f" if v != dt.datetime.strptime(v.strftime(text), text) else text)
     return str(v)
 
 

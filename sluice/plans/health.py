@@ -101,8 +101,14 @@ def health_latest_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     return latest_pairs(_defs(spark, sf_dir), _measurements(spark, sf_dir), TARGET_LABEL)
 
 
-def health_check_evaluation(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return evaluate(health_latest_pairs(spark, sf_dir), CLOCK, "run-001")
+def health_check_evaluation(spark: SparkSession, sf_dir: str, fail_on_alarm: bool = False) -> DataFrame:
+    """Evaluate the latest pairs, keep every result in the alert history, report alarms, then give the verdict."""
+    history = f"{new_workspace(spark, 'health-evaluation')}/health_check_history"
+    pairs = health_latest_pairs(spark, sf_dir)
+    newest = _measurements(spark, sf_dir).agg(F.max(F.struct("LOG_DATETIME", "PIPELINE_RUN_ID"))["PIPELINE_RUN_ID"]).first()[0]
+    coverage = health_coverage(spark, sf_dir).filter(F.col("PIPELINE_RUN_ID") == newest)
+    gate(spark, evaluate(pairs, CLOCK, "run-001"), pairs, coverage, history, fail_on_alarm)
+    return spark.read.parquet(history)
 
 
 def health_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:

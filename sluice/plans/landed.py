@@ -16,7 +16,7 @@ from sluice.functions.codec import NULL_SENTINEL, SURROUNDING_BLANKS, decode_lan
 from sluice.operators.decode import bad_value_rows
 from sluice.plans.ledger import contract_run, ledger_spec
 from sluice.plans.load import load_landed_runs as run_load
-from sluice.plans.load import upsert_latest
+from sluice.plans.load import read_target, upsert_latest
 from sluice.session import new_workspace, read_table
 from sluice.sources.sql import SparkSqlRunner
 
@@ -45,8 +45,8 @@ def load_upsert_latest(spark: SparkSession, sf_dir: str) -> DataFrame:
     spec = ledger_spec(spark, sf_dir)
     root = new_workspace(spark, "upsert")
     merged = upsert_latest(spark, _landed(spark, sf_dir), spec, None)
-    merged.drop("JOB_RUN_AT").write.mode("errorifexists").parquet(f"{root}/target")
-    return spark.read.parquet(f"{root}/target")
+    merged.write.mode("errorifexists").parquet(f"{root}/target")  # later merges need JOB_RUN_AT
+    return spark.read.parquet(f"{root}/target").drop("JOB_RUN_AT")
 
 
 def load_rerun_idempotent(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def load_rerun_idempotent(spark: SparkSession, sf_dir: str) -> DataFrame:
     target, audit = f"{root}/target", f"{root}/row_counts"
     for job in ("job-001", "job-002"):
         run_load(spark, landed, spec, contract_run("run-001", job), target, audit)
-    counts = spark.read.parquet(target).groupBy(RUN).agg(F.count("*").alias("rows_in_target"))
+    counts = read_target(spark, target, spec).groupBy(RUN).agg(F.count("*").alias("rows_in_target"))
     audit_df = spark.read.parquet(audit).groupBy(RUN).agg(
         F.count(F.when((F.col("note") == "loaded") & (F.col("total_rows_loaded") > 0), 1)).cast("int").alias("loads"),
         F.max(F.col("note").startswith("rejected")).alias("rejected"),

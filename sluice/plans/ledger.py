@@ -9,6 +9,7 @@ landing and reconciliation reports a data team uses to run the entity.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 from dataclasses import replace
 from functools import reduce
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from sluice.functions import reference_sql as R
 from sluice.functions.timeslice import ntz, whole_minutes
 from sluice.operators.configs import load_spec
-from sluice.operators.decode import decode_landed
+from sluice.operators.decode import decode_landed, require_decoded
 from sluice.plans.extract import ExtractionRun, Overrides, extract
 from sluice.session import new_workspace, read_table
 from sluice.sources.sql import SparkSqlRunner
@@ -121,7 +122,7 @@ def full_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
 def roundtrip(spark: SparkSession, sf_dir: str, fmt: str) -> DataFrame:
     """Full-extract the ledger in `fmt`, then load it back by the declared types."""
     run = full_extract_as(spark, sf_dir, fmt)
-    return decode_landed(run.landed(spark), run.spec.declared_schema()).drop("_bad_values")
+    return require_decoded(decode_landed(run.landed(spark), run.spec.declared_schema()))
 
 
 def extract_land_load_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -149,7 +150,7 @@ def backfill_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def load_into(spark: SparkSession, run: ExtractionRun, target_path: str) -> DataFrame:
     """Load one run's landing into the typed target and return the target."""
-    typed = decode_landed(run.landed(spark), run.spec.declared_schema()).drop("_bad_values")
+    typed = require_decoded(decode_landed(run.landed(spark), run.spec.declared_schema()))
     typed.write.mode("append").parquet(target_path)
     return spark.read.parquet(target_path)
 
@@ -175,7 +176,7 @@ def extract_restart_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def catch_up_incremental_runs(spark: SparkSession, sf_dir: str, max_runs: int = 1000) -> DataFrame:
+def catch_up_incremental_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Repeat incremental runs, each resuming from the target, until the source is caught up.
 
     Runs are sequential by nature: each one's start is the watermark its predecessor
@@ -189,7 +190,7 @@ def catch_up_incremental_runs(spark: SparkSession, sf_dir: str, max_runs: int =
     target_path = f"{root}/target"
     target = None
     rows = []
-    for k in range(1, max_runs + 1):
+    for k in itertools.count(1):
         run = extract_ledger(spark, spec, ledger, contract_run(f"run-{k:03d}", f"job-{k:03d}"), root,
                              target=target)
         landed = run.landed(spark).count()

@@ -14,18 +14,21 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice.operators.audit import ROW_COUNT_SCHEMA, append_table
 from sluice.operators.decode import BAD_VALUES, decode_landed
 from sluice.operators.load import RUN, decode_runs, latest_versions, version_order
 from sluice.operators.steps import render, step_variables
+from sluice.session import ensure_checkpoint_dir
 from sluice.sources.sql import StatementRunner
 from sluice.spec import EntitySpec, RunContext, ordered_steps
 
 log = logging.getLogger(__name__)
-REBALANCE_ABOVE_RUNS = 8
+LOGGED_RUNS = 100  # rejected runs named in the log; the report lists all
 
 
 def typed_columns_sql(spec: EntitySpec, sentinel: str = "NULL_VALUE") -> str:
@@ -42,7 +45,7 @@ class LoadReport:
     published: DataFrame  # rows appended by this load
     rejected: DataFrame   # rejected runs with their first bad value
     row_counts: DataFrame  # audit rows written by this load
-    skipped_runs: list[str]
+    skipped_runs: DataFrame  # runs that an earlier load published
 
 
 def loaded_runs(spark: SparkSession, row_count_path: str) -> DataFrame:
@@ -61,21 +64,23 @@ def load_landed_runs(spark: SparkSession, landed: DataFrame, spec: EntitySpec, c
     """Load every landed run not loaded before into the target at `target_path`.
 
     One aggregate pass decodes the landing and yields, per run, its rows, its bad
-    values and the first of them; only these per-run figures reach the driver. A
-    second pass writes the accepted runs' decoded rows with a single append.
+    values and the first of them. Which runs to publish is decided by joins with the
+    row-count audit, so neither grows on the driver. A second pass writes the
+    accepted runs' decoded rows at once.
     """
-    done = {r[RUN] for r in loaded_runs(spark, row_count_path).collect()}
+    done = loaded_runs(spark, row_count_path).withColumn("done", F.lit(True))
     decoded = decode_landed(landed, spec.declared_schema(), keep=[RUN, "JOB_RUN_ID", "JOB_RUN_AT", "source_file"])
     bad = F.col(BAD_VALUES)
     first_bad = F.when(F.size(bad) > 0, F.struct(F.col("source_file"), bad[0]["column"].alias("column"),
                                                    bad[0]["raw_value"].alias("raw_value")))
     stats = decoded.groupBy(RUN).agg(
         F.count("*").alias("rows"), F.count(F.when(F.size(bad) > 0, 1)).alias("bad_rows"),
-        F.min(first_bad).alias("first_bad")).collect()
-    skipped = sorted(r[RUN] for r in stats if r[RUN] in done)
-    rejected = [r for r in stats if r[RUN] not in done and r["bad_rows"] > 0]
-    accepted = [r for r in stats if r[RUN] not in done and r["bad_rows"] == 0]
-    total = sum(r["rows"] for r in accepted)
+        F.min(first_bad).alias("first_bad")).join(done, RUN, "left").withColumn(
+        "note", F.when(F.col("done"), "skipped: already loaded").when(F.col("bad_rows") > 0, "rejected: bad values").otherwise("loaded"))
+    ensure_checkpoint_dir(spark)
+    stats = stats.checkpoint()  # fixed before the audit table changes
+    accepted = stats.filter(F.col("note") == "loaded")
+    total = accepted.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
 
     if runner is not None:
         variables = step_variables(spec, ctx, typed_columns=typed_columns_sql(spec), total_rows_loaded=total)
@@ -83,33 +88,42 @@ def load_landed_runs(spark: SparkSession, landed: DataFrame, spec: EntitySpec, c
             runner.execute(render(step.sql, variables))
 
     cols = spec.declared_names + ["PIPELINE_RUN_ID", "JOB_RUN_ID", "JOB_RUN_AT"]
-    published = decoded.filter(F.col(RUN).isin([r[RUN] for r in accepted])).withColumn(
+    published = decoded.join(accepted.select(RUN), RUN, "left_semi").withColumn(
         "JOB_RUN_AT", F.col("JOB_RUN_AT").try_cast("timestamp_ntz")).select(*cols)
-    if len(accepted) > REBALANCE_ABOVE_RUNS:
-        # many runs at once: group each run's rows into few, reasonably sized files
-        # (adaptive execution splits a run that is too large for one task)
-        published = published.hint("rebalance", RUN)
+    # Group each run's rows into few, reasonably sized files; adaptive execution splits a
+    # run that is too large for one task.
+    published = published.hint("rebalance", RUN)
     # One partition per run, replaced as a whole: if a load dies after publishing but
     # before its audit rows, loading the run again rewrites it instead of adding it twice.
     (published.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(RUN).parquet(target_path))
 
-    audit_rows = [(spec.entity, spec.source_server, int(r["rows"]), ctx.job_run_id, r[RUN], "loaded") for r in accepted]
-    audit_rows += [(spec.entity, spec.source_server, 0, ctx.job_run_id, r, "skipped: already loaded") for r in skipped]
-    audit_rows += [(spec.entity, spec.source_server, 0, ctx.job_run_id, r[RUN], "rejected: bad values")
-                   for r in rejected]
-    counts = spark.createDataFrame(audit_rows, ROW_COUNT_SCHEMA)
+    counts = stats.select(
+        F.lit(spec.entity).alias("entity"), F.lit(spec.source_server).alias("source_server"),
+        F.when(F.col("note") == "loaded", F.col("rows")).otherwise(0).cast("bigint").alias("total_rows_loaded"),
+        F.lit(ctx.job_run_id).alias("JOB_RUN_ID"), RUN, "note")
     append_table(counts, row_count_path)
-    for r in rejected:
-        b = r["first_bad"]
-        log.warning("run %s rejected: %s holds %r in %s", r[RUN], b["column"], b["raw_value"], b["source_file"])
+    rejected = stats.filter(F.col("note").startswith("rejected")).select(RUN, F.col("bad_rows").cast("bigint").alias("bad_rows"), "first_bad.*")
+    for r in rejected.orderBy(RUN).limit(LOGGED_RUNS).collect():
+        log.warning("run %s rejected: %s holds %r in %s", r[RUN], r["column"], r["raw_value"], r["source_file"])
     if total == 0:
         log.warning("load of %s in %s loaded zero rows", spec.entity, ctx.pipeline_run_id)
-    rejected_df = spark.createDataFrame(
-        [(r[RUN], int(r["bad_rows"]), r["first_bad"]["source_file"], r["first_bad"]["column"],
-          r["first_bad"]["raw_value"]) for r in rejected],
-        f"{RUN} string, bad_rows bigint, source_file string, column string, raw_value string")
-    return LoadReport(spark.read.parquet(target_path).select(*cols), rejected_df, counts, skipped)
+    skipped = stats.filter(F.col("note").startswith("skipped")).select(RUN)
+    return LoadReport(read_target(spark, target_path, spec), rejected, counts, skipped)
+
+
+def read_target(spark: SparkSession, target_path: str, spec: EntitySpec) -> DataFrame:
+    """A loaded target by its declared types; run ids stay text, and a target without rows is empty."""
+    fields = {f.name: f for f in spec.declared_schema().fields}
+    for name, kind in ((RUN, T.StringType()), ("JOB_RUN_ID", T.StringType()), ("JOB_RUN_AT", T.TimestampNTZType())):
+        fields[name] = T.StructField(name, kind)
+    schema = T.StructType(list(fields.values()))
+    try:
+        return spark.read.schema(schema).parquet(target_path).select(*schema.names)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" not in str(e):
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def upsert_latest(spark: SparkSession, landed: DataFrame, spec: EntitySpec, target_path: str | None,

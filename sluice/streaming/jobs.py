@@ -29,7 +29,7 @@ LANDED_COLUMNS = ("TXNID", "ACCOUNTID", "BRANCHCODE", "TXNTYPE", "AMOUNT", "CURR
 
 @dataclass(frozen=True)
 class StreamSource:
-    """Parquet files named ``{table}.parquet`` or ``{table}-*.parquet`` arriving in a folder."""
+    """A table in a folder: ``{table}.parquet``, a file or a folder of part files, and ``{table}-*.parquet`` arriving beside it."""
 
     folder: str
     table: str
@@ -37,10 +37,10 @@ class StreamSource:
     max_files_per_trigger: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        r = spark.readStream.schema(self.schema).option("pathGlobFilter", f"{self.table}*.parquet")
+        r = spark.readStream.schema(self.schema)
         if self.max_files_per_trigger:
             r = r.option("maxFilesPerTrigger", self.max_files_per_trigger)
-        return r.parquet(self.folder)
+        return r.parquet(f"{self.folder.rstrip('/')}/{self.table}{{.parquet,-*.parquet}}")
 
 
 def run_until_caught_up(writer) -> None:

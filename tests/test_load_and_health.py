@@ -42,7 +42,7 @@ def test_load_rejects_whole_runs_and_skips_loaded_ones(spark, scratch):
     assert sorted(r["PIPELINE_RUN_ID"] for r in first.published.collect()) == ["r1", "r1", "r1", "r2"]
     assert [r["PIPELINE_RUN_ID"] for r in first.rejected.collect()] == ["r3"]
     second = load_landed_runs(spark, landed(spark, ROWS), SPEC, ctx, f"{scratch}/t", f"{scratch}/c")
-    assert second.published.count() == 4 and sorted(second.skipped_runs) == ["r1", "r2"]
+    assert second.published.count() == 4 and sorted(r["PIPELINE_RUN_ID"] for r in second.skipped_runs.collect()) == ["r1", "r2"]
     notes = {(r["PIPELINE_RUN_ID"], r["note"]) for r in spark.read.parquet(f"{scratch}/c").collect()}
     assert ("r1", "skipped: already loaded") in notes and ("r3", "rejected: bad values") in notes
 
@@ -195,3 +195,23 @@ def test_health_scenario_on_shared_tables(spark, data_dir):
     assert (cov["TOTAL_TARGET_ENTRIES"], cov["TOTAL_HEALTH_CHECK_ENTRIES"], cov["HEALTH_CHECK_ALARM"]) == (3, 3, False)
     fewer = H.coverage_by_run(defs, measured.filter(F.col("TABLE_ID") != 3), "wh").first()
     assert (fewer["TOTAL_HEALTH_CHECK_ENTRIES"], fewer["HEALTH_CHECK_ALARM"]) == (2, True)
+
+
+def test_run_ids_stay_text_and_a_first_load_may_reject_every_run(spark, scratch):
+    ctx = RunContext("p", "load-1", dt.datetime(2026, 2, 1))
+    only_bad = landed(spark, [r for r in ROWS if r[4] == "r3"])
+    report = load_landed_runs(spark, only_bad, SPEC, ctx, f"{scratch}/bad", f"{scratch}/bad_counts")
+    assert report.published.count() == 0 and report.rejected.count() == 1
+    numbered = landed(spark, [(*ROWS[0][:4], run, *ROWS[0][5:]) for run in ("007", "0012")])
+    report = load_landed_runs(spark, numbered, SPEC, ctx, f"{scratch}/ids", f"{scratch}/id_counts")
+    assert sorted(r["PIPELINE_RUN_ID"] for r in report.published.collect()) == ["0012", "007"]
+
+
+def test_a_stored_target_takes_further_merges(spark, scratch):
+    """Merging runs one at a time, in any order, equals merging them all at once."""
+    all_at_once = upsert_latest(spark, landed(spark, ROWS), SPEC, None, key="K").collect()
+    path = None
+    for k, run in enumerate(("r2", "r1", "r3", "r2")):
+        upsert_latest(spark, landed(spark, [r for r in ROWS if r[4] == run]), SPEC, path, key="K").write.parquet(f"{scratch}/t{k}")
+        path = f"{scratch}/t{k}"
+    assert sorted(map(tuple, spark.read.parquet(path).collect())) == sorted(map(tuple, all_at_once))

@@ -171,9 +171,12 @@ def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     The partners of one ``a`` are compared in groups, so its sets travel once for each group.
     """
     groups = pairs.groupBy("a").agg(F.ceil(F.count("*") / CHUNK).alias("groups"))
-    others = (pairs.join(groups, "a").join(sets.select(F.col("name").alias("b"), "sets"), "b")
-              .groupBy("a", F.expr("pmod(xxhash64(b), groups)").alias("group")).agg(F.collect_list(F.struct("b", "sets")).alias("others")))
-    return others.join(sets.select(F.col("name").alias("a"), "sets"), "a").select("a", "sets", "others").mapInArrow(
+    dealt = pairs.join(groups, "a").select("a", "b", F.expr("pmod(xxhash64(b), groups)").alias("group"))
+    others = (dealt.join(sets.select(F.col("name").alias("b"), F.col("sets").alias("other")), "b")
+              .groupBy("a", "group").agg(F.collect_list(F.struct("b", F.col("other").alias("sets"))).alias("others")))
+    own = dealt.select("a", "group").distinct().join(sets.select(F.col("name").alias("a"), "sets"), "a")
+    # Both sides are dealt by (a, group), so the partners' sets move only once.
+    return others.join(own.repartition("a", "group"), ["a", "group"]).select("a", "sets", "others").mapInArrow(
         _linked(percent), "a long, b long")
 
 

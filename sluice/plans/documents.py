@@ -201,6 +201,14 @@ TOP_FIELDS = ("_id", "created_at", "updated_at", "status", "channel", "customer"
               "tags", "notes", "is_test")
 
 
+def document_lines_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The order lines as a relational table, one row per list entry, null entries included."""
+    lines = read_table(spark, sf_dir, "order_docs").select(
+        "_id", "created_at", "status", "currency", F.col("customer.id").alias("customer_id"), F.posexplode("lines"))
+    return lines.select("_id", (F.col("pos") + 1).alias("line_number"), "col.sku", "col.qty", "col.unit_price",
+                        "col.discount", "created_at", "status", "currency", "customer_id")
+
+
 def document_field_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often each field path is present: top-level and customer fields per document,
     line fields per line entry. One aggregation pass, no explode."""
@@ -280,3 +288,9 @@ DOCUMENT_FIELD_PROFILE_SQL = " UNION ALL ".join(
     + [f"SELECT 'lines.{f}', coalesce(sum(len(list_filter(lines, lambda x: x.{f} IS NOT NULL))), 0)::BIGINT, "
        f"coalesce(sum(len(list_filter(lines, lambda x: x.{f} IS NULL))), 0)::BIGINT FROM order_docs"
        for f in ("sku", "qty", "unit_price", "discount")])
+
+DOCUMENT_LINES_LOAD_SQL = """
+SELECT _id, n::INTEGER AS line_number, lines[n].sku AS sku, lines[n].qty AS qty, lines[n].unit_price AS unit_price,
+       lines[n].discount AS discount, created_at, status, currency, customer.id AS customer_id
+FROM (SELECT *, unnest(range(1, len(lines) + 1)) AS n FROM order_docs)
+"""

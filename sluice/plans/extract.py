@@ -9,6 +9,7 @@ parallel write. Rows never pass through the driver; only the watermark does.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,7 @@ from sluice.operators.incremental import (
 )
 from sluice.operators.landing import landing_dir, read_landing, write_landing
 from sluice.operators.steps import render, run_extraction_steps, run_setup_steps, step_variables
-from sluice.sources.jdbc import chunk_predicates
+from sluice.sources.jdbc import chunk_predicates, range_predicates
 from sluice.sources.sql import StatementRunner
 from sluice.spec import ConfigError, EntitySpec, RunContext
 
@@ -103,6 +104,8 @@ def extract(
     overrides: Overrides | None = None,
     max_chunks: int | None = None,
     splits_per_chunk: int = 1,
+    key_column: str | None = None,
+    key_bounds: Sequence[int] = (),
 ) -> ExtractionRun:
     """Run one extraction of `spec` and land it under `landing_root`.
 
@@ -111,7 +114,8 @@ def extract(
     start is given, which is parsed by the declared type. `max_chunks` stops the run
     after that many chunks, as a throttle for long catch-ups. Sources read over
     connections get one range predicate per chunk (or `splits_per_chunk` per chunk),
-    so the reach is read in parallel.
+    so the reach is read in parallel. A full extraction is read in the ranges of
+    `key_column` between `key_bounds`, if given, and lands as one snapshot.
     """
     if spec.extraction_type not in ("incremental", "full"):
         raise ConfigError(spec.config_key, [f"not an extraction mode: {spec.extraction_type}"])
@@ -149,6 +153,8 @@ def extract(
     predicates = None
     if plan is not None and getattr(source, "parallel_ranges", False):
         predicates = chunk_predicates(watermark_column, plan, splits_per_chunk)
+    elif plan is None and key_column is not None:
+        predicates = range_predicates(key_column, key_bounds)
     persisted = run_extraction_steps(source, spec.extraction_steps, variables, predicates)
     run.steps_run += [s.sql for s, _ in persisted]
     for n, (step, rows) in enumerate(persisted):

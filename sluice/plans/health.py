@@ -472,3 +472,22 @@ d AS (SELECT m.PIPELINE_RUN_ID, m.TABLE_ID, m.TABLE_NAME, f.run_started_at, m.LO
       FROM check_measurements m JOIN f USING (PIPELINE_RUN_ID))
 SELECT * FROM d WHERE delay_minutes > 24 * 60
 """
+
+
+def health_history_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Alarm rates per target and week from the alert history, to tune thresholds; repeated rows count once."""
+    history = read_table(spark, sf_dir, "alert_history").distinct()
+    weekly = history.groupBy("TGT_TABLE_ID", F.to_date(F.date_trunc("week", "HEALTH_CHECK_DATETIME")).alias("week_start")).agg(
+        F.count("*").alias("checks"), F.count_if(F.col("ROW_COUNT_ALARM") == 1).alias("row_count_alarms"),
+        F.count_if(F.col("DATA_FRESHNESS_ALARM") == 1).alias("freshness_alarms"))
+    return weekly.select("*", (F.col("row_count_alarms") / F.col("checks")).alias("row_count_alarm_rate"),
+                         (F.col("freshness_alarms") / F.col("checks")).alias("freshness_alarm_rate"))
+
+
+HEALTH_HISTORY_TREND_SQL = """
+SELECT *, row_count_alarms / checks AS row_count_alarm_rate, freshness_alarms / checks AS freshness_alarm_rate
+FROM (SELECT TGT_TABLE_ID, date_trunc('week', HEALTH_CHECK_DATETIME)::DATE AS week_start, count(*) AS checks,
+             count(*) FILTER (ROW_COUNT_ALARM = 1) AS row_count_alarms,
+             count(*) FILTER (DATA_FRESHNESS_ALARM = 1) AS freshness_alarms
+      FROM (SELECT DISTINCT * FROM alert_history) GROUP BY ALL)
+"""

@@ -119,6 +119,34 @@ def full_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
     return full_extract_as(spark, sf_dir).landed(spark)
 
 
+def balanced_bounds(rows: DataFrame, key: str, ranges: int, accuracy: int = 100_000) -> list[int]:
+    """Keys that cut `rows` into at most `ranges` ranges of similar row counts, however unevenly keys are spread.
+
+    One pass over the key column with a mergeable quantile sketch; only the bounds reach the driver.
+    """
+    shares = [i / ranges for i in range(1, ranges)]
+    cuts, last = rows.agg(F.percentile_approx(key, shares, accuracy), F.max(key)).first()
+    return sorted({int(c) for c in cuts or () if c < last})
+
+
+def full_extract_key_ranges(spark: SparkSession, sf_dir: str, ranges: int = 16) -> DataFrame:
+    """The whole ledger extracted in key ranges that can be read side by side; rows per range."""
+    spec = replace(ledger_spec(spark, sf_dir, LEDGER_FULL_CONFIG), output_file_type="parquet")
+    ledger = read_table(spark, sf_dir, "ledger_rows")
+    bounds = balanced_bounds(ledger, "TxnId", ranges)
+    run = extract_ledger(spark, spec, ledger, contract_run(), new_workspace(spark, "full-ranges"),
+                         key_column="TxnId", key_bounds=bounds)
+    edges = [None, *bounds, None]
+    listed = spark.createDataFrame([(i, edges[i], edges[i + 1]) for i in range(len(bounds) + 1)],
+                                   "range_number int, lower_key bigint, upper_key bigint")
+    key = F.col("TXNID").try_cast("bigint")
+    below = F.array(*[F.lit(b) for b in bounds]) if bounds else F.array().cast("array<bigint>")
+    number = F.coalesce(F.size(F.filter(below, lambda b: b < key)), F.lit(0))
+    counts = run.landed(spark).groupBy(number.alias("range_number")).agg(F.count("*").alias("rows"))
+    return listed.join(counts, "range_number", "left").select(
+        "range_number", "lower_key", "upper_key", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
+
+
 def roundtrip(spark: SparkSession, sf_dir: str, fmt: str) -> DataFrame:
     """Full-extract the ledger in `fmt`, then load it back by the declared types."""
     run = full_extract_as(spark, sf_dir, fmt)

@@ -9,6 +9,7 @@ chunk afterwards needs no second pass.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -40,6 +41,14 @@ def chunk_predicates(column: str, plan: ChunkPlan, splits_per_chunk: int = 1) ->
     return out
 
 
+def range_predicates(column: str, bounds: Sequence[int]) -> list[str]:
+    """Predicates of the key ranges between ascending `bounds`; the outer two are open, so no key falls outside."""
+    if not bounds:
+        return [f"{column} IS NULL OR {column} IS NOT NULL"]
+    inner = [f"{column} > {int(a)} AND {column} <= {int(b)}" for a, b in zip(bounds, bounds[1:])]
+    return [f"{column} IS NULL OR {column} <= {int(bounds[0])}", *inner, f"{column} > {int(bounds[-1])}"]
+
+
 def scan_jdbc(runner: JdbcRunner, statement: str, column: str, plan: ChunkPlan, splits_per_chunk: int = 1) -> DataFrame:
     """Read `statement` in parallel chunk ranges and number its rows by chunk.
 

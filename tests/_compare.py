@@ -61,4 +61,4 @@ def register_views(con, folder: str, names) -> None:
 
 
 TABLES = ("ledger_rows", "ledger_landed", "order_docs", "entity_configs", "check_definitions", "check_measurements",
-          "run_log", "load_results")
+          "run_log", "load_results", "alert_history")

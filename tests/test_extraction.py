@@ -18,6 +18,7 @@ from sluice.operators.conform import ColumnContractError, compare_columns, confo
 from sluice.operators.decode import decode_landed
 from sluice.operators.incremental import plan_datetime, plan_integer, resolve_watermark
 from sluice.operators.landing import read_landing, write_landing
+from sluice.plans import ledger
 from sluice.plans.extract import Overrides, extract
 from sluice.sources.sql import SparkSqlRunner
 from sluice.spec import Column, ConfigError, EntitySpec, RunContext, Step
@@ -295,3 +296,18 @@ def test_orders_resume_after_loaded_history(spark, data_dir, scratch, sf, expect
     audit = report.row_counts.collect()
     assert [(r["PIPELINE_RUN_ID"], r["total_rows_loaded"], r["note"]) for r in audit] == [
         ("run-001", sum(n for _, n, _ in expected), "loaded")]
+
+
+def test_full_extract_in_key_ranges_is_balanced_and_whole(spark, sf_mid):
+    rows = sorted(ledger.full_extract_key_ranges(spark, sf_mid).collect())
+    n = spark.read.parquet(f"{sf_mid}/ledger_rows.parquet").count()
+    assert sum(r["rows"] for r in rows) == n
+    assert len(rows) <= 16 and max(r["rows"] for r in rows) <= 1.25 * n / 16 + 1
+    assert rows[0]["lower_key"] is None and rows[-1]["upper_key"] is None
+    assert all(a["upper_key"] == b["lower_key"] for a, b in zip(rows, rows[1:]))
+
+
+def test_key_bounds_of_repeated_and_missing_keys(spark):
+    repeated = spark.createDataFrame([(7,)] * 50 + [(None,), (9,)], "k bigint")  # made up for the test
+    assert ledger.balanced_bounds(repeated, "k", 4) == [7]
+    assert ledger.balanced_bounds(repeated.limit(0), "k", 4) == []

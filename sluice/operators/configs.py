@@ -58,7 +58,7 @@ def validation_errors() -> Column:
 
     doc, rel_inc = _is_document(), _is_relational_incremental()
     names = F.transform(F.col("target_columns"), lambda c: _normalized(c["name"]))
-    start, end = F.to_date("start_date"), F.to_date("end_date")
+    start, end = F.col("start_date").try_cast("date"), F.col("end_date").try_cast("date")
     checks: list[tuple[str, Column]] = [
         ("missing_identity", reduce(lambda a, b: a | b, [blank(c) for c in IDENTITY_FIELDS])),
         ("bad_extraction_type", ~F.coalesce(F.col("extraction_type").isin(*EXTRACTION_TYPES), F.lit(False))),
@@ -81,7 +81,8 @@ def validation_errors() -> Column:
         ("duplicate_priority", reduce(lambda a, b: a | b, [_has_duplicate_priority(n) for n in STEP_LISTS])),
         ("not_incremental", doc & ~F.coalesce(F.col("incremental"), F.lit(False))),
         ("bad_lookback", (F.col("previous_x_days") == 0) | (F.col("previous_x_days") < -1)),
-        ("bad_window", start.isNotNull() & end.isNotNull() & (end <= start)),
+        ("bad_window", (end <= start) | (F.col("start_date").isNotNull() & start.isNull())
+         | (F.col("end_date").isNotNull() & end.isNull())),  # also dates that are none
         ("no_date_field", doc & (F.size("date_fields") == 0)),
         ("column_collision", F.coalesce(F.size(F.array_distinct(names)) < F.size(names), F.lit(False))),
     ]
@@ -120,10 +121,10 @@ def effective_configs(configs: DataFrame, today: dt.date) -> DataFrame:
     t = F.lit(today)
     lookback = F.col("previous_x_days") >= 1
     window_start = F.when(
-        doc, F.when(lookback, F.date_sub(t, F.col("previous_x_days") - 1)).otherwise(F.to_date("start_date"))
+        doc, F.when(lookback, F.date_sub(t, F.col("previous_x_days") - 1)).otherwise(F.col("start_date").try_cast("date"))
     )
     window_end = F.when(
-        doc, F.when(lookback, F.date_add(t, 1)).otherwise(F.coalesce(F.to_date("end_date"), F.date_add(t, 1)))
+        doc, F.when(lookback, F.date_add(t, 1)).otherwise(F.coalesce(F.col("end_date").try_cast("date"), F.date_add(t, 1)))
     )
     def count(c: Column) -> Column:
         return F.coalesce(F.size(c), F.lit(0)).cast("int")
@@ -243,7 +244,8 @@ def _spark_pattern(fmt: Column) -> Column:
     """Column-wise strptime-to-Spark pattern translation for the common directives."""
     # strptime directive -> Spark pattern letters
     pairs = [("%Y", "yyyy"), ("%m", "MM"), ("%d", "dd"), ("%H", "HH"), ("%M", "mm"), ("%S", "ss"), ("%f", "SSSSSS")]
-    out = F.coalesce(fmt, F.lit("%Y-%m-%d %H:%M:%S"))
+    literal_letters = "((?<=%[A-Za-z])[A-Za-z]+|(?<![%A-Za-z])[A-Za-z]+)"
+    out = F.regexp_replace(F.coalesce(fmt, F.lit("%Y-%m-%d %H:%M:%S")), literal_letters, "'$1'")
     for a, b in pairs:
         out = F.replace(out, F.lit(a), F.lit(b))
     return out

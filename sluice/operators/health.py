@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.functions.timeslice import ntz, whole_minutes
+from sluice.operators.steps import render
 from sluice.sources.sql import StatementRunner
 from sluice.spec import RunContext
 
@@ -57,14 +58,16 @@ def select_checks(definitions: DataFrame, table_type: str, server: str) -> DataF
 
 def run_checks(spark: SparkSession, selected: DataFrame, runner: StatementRunner, ctx: RunContext,
                environment: str) -> DataFrame:
-    """Run each selected check's statement and stamp its result with the run identity.
+    """Run each selected check's statement, with the definition's names filled in, and stamp its result with the run identity.
 
     Definitions are configuration, so the selected few are fetched to plan one small
     aggregate query per check; the queries are unioned into one job.
     """
     parts = []
-    for d in selected.select("TABLE_ID", "SQL_STATEMENT", qualified_name().alias("NAME")).collect():
-        result = runner.query(d["SQL_STATEMENT"])
+    for d in selected.select("*", qualified_name().alias("NAME")).collect():
+        names = {n: d[n] for n in ("DATABASE_NAME", "SCHEMA_NAME", "TABLE_NAME", "SERVER_NAME")}
+        names |= {n.lower(): v for n, v in names.items()}
+        result = runner.query(render(d["SQL_STATEMENT"], names))
         parts.append(result.select(
             ntz(ctx.clock).alias("LOG_DATETIME"),
             F.lit(d["TABLE_ID"]).cast("bigint").alias("TABLE_ID"),

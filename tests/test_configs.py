@@ -106,6 +106,17 @@ def test_chunk_plan_integer_overshoots_and_datetime_clips(spark):
     assert ("ts", 2) not in plan
 
 
+def test_one_malformed_config_does_not_stop_the_others(spark):
+    rows = {
+        "bad_date": config(date_fields=["created_at"], incremental=True, output_file_type="json", start_date="2026-13-45"),
+        "iso": config(watermark_type="datetime", watermark_strptime_format="%Y-%m-%dT%H:%M:%S",
+                      watermark_default="2026-06-01T06:00:00", chunk_size=7, max_source_watermark_offset=7),
+    }
+    assert errors_of(spark, **rows) == {"bad_date": ["bad_window"], "iso": []}
+    [chunk] = C.chunk_plan(frame(spark, rows), dt.datetime(2026, 7, 2)).collect()
+    assert chunk["lower_ts"] == dt.datetime(2026, 6, 1, 6) and chunk["upper_ts"] == dt.datetime(2026, 6, 8, 6)
+
+
 def test_ordered_steps_and_render():
     steps = [Step(20, ("b",)), Step(10, ("a", "{entity}"), True), Step(15, ("x",), False)]
     assert [s.priority for s in ordered_steps(steps)] == [10, 20]

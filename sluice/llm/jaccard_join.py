@@ -14,7 +14,9 @@ Steps, each a distributed job over all documents:
 3. Representatives that share their smallest shingle under one of several hash orders are
    compared with one leader per shingle. This joins large groups of copies with few comparisons.
 4. Pairs of groups that still share a rarest-first prefix shingle are compared member by member,
-   in chunks, so that no link is lost and no group is expanded into rows of pairs.
+   in chunks, so that no link is lost and no group is expanded into rows of pairs. Single sets
+   also carry a parity bitmap: sets whose bitmaps differ in too many bits can't be similar, so the
+   many variants of one text that are not quite similar make no pairs.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ from sluice.llm.words import find_words, mix, shingle_sets, text_slices
 THRESHOLD_PERCENT = 75
 LEADER_ORDERS = 4
 CHUNK = 64
+BITMAP_LONGS = 8
 
 _SEEDS = [np.uint64(0xA0761D6478BD642F * (2 * k + 1) % 2**64) for k in range(LEADER_ORDERS)]
 
@@ -120,6 +123,16 @@ def _count_shared(group: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.r_[docs, owners], np.r_[sizes, np.zeros(len(owners), np.int64)], np.r_[here, shared]
 
 
+def parity_bitmap(tokens: np.ndarray) -> np.ndarray:
+    """Longs whose bit ``i`` tells whether an odd number of the set's hashes fall on ``i``.
+
+    Two bitmaps differ in at most as many bits as there are shingles that only one set has.
+    """
+    bits = 64 * BITMAP_LONGS
+    odd = np.bincount((tokens % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's whole shingle set, a fingerprint of it and its smallest shingle per order."""
     for batch in batches:
@@ -131,8 +144,16 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(at, len(sets)).cast(pa.int64()), pa.array(map(len, sets), pa.int64()),
                  pa.array([f"{a:016x}{b:016x}" for a, b in zip(prints, again)]), pa.array(least, pa.list_(pa.int64())),
-                 pa.array([s.tobytes() for s in sets], pa.binary())],
-                ["doc", "n", "print", "least", "tokens"])
+                 pa.array([parity_bitmap(s) for s in sets], pa.list_(pa.int64())), pa.array([s.tobytes() for s in sets], pa.binary())],
+                ["doc", "n", "print", "least", "bitmap", "tokens"])
+
+
+def may_link(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], percent: int) -> np.ndarray:
+    """Index pairs of the sets of two sides whose (sizes, bitmaps) allow the similarity."""
+    # Signed numbers would have the bits of their absolute values counted.
+    differing = np.bitwise_count((a[1][:, None] ^ b[1][None]).view(np.uint64)).sum(axis=2, dtype=np.int64)
+    both = a[0][:, None] + b[0][None]
+    return np.argwhere((100 + percent) * (both - differing) >= 2 * percent * both)
 
 
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -153,13 +174,18 @@ def _linked(percent: int):
     def sets(side: pa.Scalar) -> list[np.ndarray]:
         return [np.frombuffer(m.as_buffer(), np.uint64) for m in side.values]
 
+    def bitmaps(of: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        return np.array([len(x) for x in of]), np.array([parity_bitmap(x) for x in of])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for a, left, others in zip(batch.column("a").to_pylist(), batch.column("sets"), batch.column("others")):
                 left = sets(left)
+                maps = bitmaps(left)
                 for other in others.values:
-                    if any(similar(x, y, percent) for y in sets(other["sets"]) for x in left):
+                    right = sets(other["sets"])
+                    if any(similar(left[i], right[j], percent) for i, j in may_link(maps, bitmaps(right), percent)):
                         found.append((a, other["b"].as_py()))
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
     return run
@@ -202,7 +228,7 @@ def link_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
                .groupBy("target").applyInArrow(_sum_per_document, "doc long, n long, shared long").checkpoint())
     likely = counted.filter((F.col("n") > 0) & (100 * F.col("shared") >= percent * F.col("n"))).select("doc")
     sets = (match_ids(texts, "doc", likely, likely.count())
-            .mapInArrow(_sets, "doc long, n long, print string, least array<long>, tokens binary").checkpoint())
+            .mapInArrow(_sets, "doc long, n long, print string, least array<long>, bitmap array<long>, tokens binary").checkpoint())
 
     classes = sets.groupBy("n", "print").agg(F.min("doc").alias("head")).checkpoint()
     members = sets.select("doc", "n", "print").join(classes, ["n", "print"]).select("doc", "head")
@@ -210,8 +236,8 @@ def link_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
     by_leader = _leader_links(heads, percent)
     first = connected_components(by_leader)
-    grouped = heads.select("doc", "n").join(first.withColumnRenamed("node", "doc"), "doc", "left").select(
-        "doc", "n", F.coalesce("component", "doc").alias("component")).checkpoint()
+    grouped = heads.select("doc", "n", "bitmap").join(first.withColumnRenamed("node", "doc"), "doc", "left").select(
+        "doc", "n", "bitmap", F.coalesce("component", "doc").alias("component")).checkpoint()
     rest = _links_between_groups(heads, grouped, percent)
 
     links = by_leader.union(rest).union(members.select(F.col("doc").alias("a"), F.col("head").alias("b")))
@@ -239,19 +265,24 @@ def _links_between_groups(heads: DataFrame, grouped: DataFrame, percent: int) ->
     # A set's shingles that no other set has come first in its order and take up part of its prefix.
     prefix = (tokens.select("doc", F.explode("tokens").alias("token")).join(spread, "token")
               .groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("docs", "token", "open"))).alias("own"))
-              .join(grouped, "doc").withColumn("room", F.expr(f"int(size(own) - ceil(n * {percent} / 100) + 1)")).filter("room > 0")
+              .join(grouped.drop("bitmap"), "doc").withColumn("room", F.expr(f"int(size(own) - ceil(n * {percent} / 100) + 1)")).filter("room > 0")
               .withColumn("own", F.expr("slice(own, 1, greatest(room, 0))")))
     groups = grouped.groupBy("component").agg(F.count("*").alias("members"), F.min("n").alias("least_n"), F.max("n").alias("most_n"),
-                                              F.ceil(F.count("*") / CHUNK).alias("parts"))
+                                              F.ceil(F.count("*") / CHUNK).alias("parts"),
+                                              *[F.min(F.col("bitmap")[k]).alias(f"bits_{k}") for k in range(BITMAP_LONGS)])
     # Two single sets that also share one of the three shingles before this one meet there already.
     rows = (prefix.select("component", "own", F.posexplode("own").alias("at", "x")).filter("x.open")
             .select("component", F.col("x.token").alias("token"),
                     F.expr("transform(slice(own, greatest(at - 2, 1), least(at, 3)), y -> y.token)").alias("before"))
             .groupBy("token", "component").agg(F.first("before").alias("before")).join(groups, "component"))
+    # Only single sets use their bitmaps: their common shingles are at most (n + n - differing bits) / 2.
+    differing = " + ".join(f"bit_count(a.bits_{k} ^ b.bits_{k})" for k in range(BITMAP_LONGS))
     a, b = rows.alias("a"), rows.alias("b")
     pairs = a.join(b, F.expr(f"""a.token = b.token AND a.component < b.component
             AND 100 * a.most_n >= {percent} * b.least_n AND 100 * b.most_n >= {percent} * a.least_n
-            AND (a.members > 1 OR b.members > 1 OR NOT arrays_overlap(a.before, b.before))""")).select(
+            AND (a.members > 1 OR b.members > 1
+                 OR {100 + percent} * (a.most_n + b.most_n - ({differing})) >= {2 * percent} * (a.most_n + b.most_n)
+                    AND NOT arrays_overlap(a.before, b.before))""")).select(
         F.when(F.expr("a.members < b.members"), F.struct(F.col("b.component").alias("a"), F.col("a.component").alias("b")))
         .otherwise(F.struct(F.col("a.component").alias("a"), F.col("b.component").alias("b"))).alias("pair")).select("pair.*").distinct()
     chunks = (heads.select("doc", "tokens").join(grouped.select("doc", "component"), "doc").join(groups.select("component", "parts"), "component")

@@ -61,6 +61,16 @@ def test_linked_groups_equal_brute_force(docs, texts):
     assert {r.doc_id for r in kept.select("doc_id").collect()} == {k for k, g in enumerate(group) if k == g}
 
 
+def test_bitmaps_never_rule_out_similar_sets():
+    random = np.random.default_rng(5)
+    for size in (1, 2, 5, 40, 700, 5000):
+        base = np.unique(random.integers(0, 2**64, size, dtype=np.uint64))
+        for changed in range(0, size // 3 + 1, max(1, size // 30)):
+            other = np.unique(np.r_[base[changed:], random.integers(0, 2**64, changed // 3, dtype=np.uint64)])
+            a, b = ((np.array([len(x)]), np.array([jaccard_join.parity_bitmap(x)])) for x in (base, other))
+            assert len(jaccard_join.may_link(a, b, 75)) or not jaccard_join.similar(base, other, 75)
+
+
 def test_repeated_passages_equal_brute_force(docs, texts):
     seen, repeated, later = {}, {}, {}
     for k, t in enumerate(texts):

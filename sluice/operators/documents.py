@@ -82,6 +82,10 @@ def slices(docs: DataFrame, date_fields: Sequence[str], window: Window, minutes:
         "_slice.slice_date", "_slice.slice_label", *docs.columns)
 
 
+#: Documents that one task of an export writes on average, at most.
+DOCUMENTS_PER_TASK = 100_000
+
+
 def number_batches(sliced: DataFrame, batch_size: int, id_column: str = "_id") -> DataFrame:
     """``batch_number`` = (rank of the id within its slice - 1) div batch size."""
     ranked = rank_within_groups(sliced, ["slice_date", "slice_label"], id_column, total_name="slice_size")
@@ -107,9 +111,9 @@ def write_batches(batched: DataFrame, path: str, runstamp: str, document: Column
     line = F.concat(F.when(i == 0, F.lit("[")).otherwise(F.lit("")), document,
                     F.when(i == size - 1, F.lit("]")).otherwise(F.lit(",")))
     out = batched.select(batch_tag(runstamp).alias("file"), i.alias("_i"), line.alias("value"))
-    # The cost of this write is per file, not per byte: spread the batches over every
-    # core with an explicit partition count, which adaptive execution does not coalesce.
-    tasks = batched.sparkSession.sparkContext.defaultParallelism
+    # Small batches cost per file, so they are spread over every core at least; large exports
+    # get more tasks. Adaptive execution does not coalesce an explicit partition count.
+    tasks = max(batched.sparkSession.sparkContext.defaultParallelism, -(-batched.count() // DOCUMENTS_PER_TASK))
     (out.repartition(tasks, "file").sortWithinPartitions("file", "_i").drop("_i")
         .write.mode("errorifexists").partitionBy("file").text(path))
 

@@ -92,6 +92,16 @@ def test_repeated_passages_equal_brute_force(docs, texts):
         assert left.get(k, []) == rest
 
 
+def test_repeated_rows_keep_their_text(spark):
+    """A row that is there twice doesn't repeat itself, and each text under an id is cut for itself."""
+    some = lambda name, n: " ".join(f"{name}{k}" for k in range(n))
+    story, other, late = some("a", 120), some("b", 90), some("c", 30)
+    rows = [(1, story), (1, story), (2, f"{late} {story}"), (2, f"{late} {story}"), (2, other), (3, story), (4, some("d", 70)), (4, some("e", 70))]
+    left = repeated_passages.remove_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert sorted((r.doc_id, r.text.strip()) for r in left.collect()) == sorted([
+        (1, story), (1, story), (2, late), (2, late), (2, other), (4, some("d", 70)), (4, some("e", 70))])
+
+
 def test_benchmark_items_are_found_with_edits_and_clean_texts_left(spark, docs, texts):
     item = "Which of the seven rivers named above reaches the northern sea first, and through which of its arms?"
     changed = item.replace("seven", "sevn").replace("sea", "seas")

@@ -3,7 +3,8 @@
 A page is cut into blocks at its block-level tags. The first pass decides the clear ones: blocks
 inside menus, headers, footers, forms and containers named as such, and blocks that are mostly
 links, are boilerplate; long blocks of running text, told by their share of stop words, are main
-text. The second pass gives each short or unclear block the label of the nearest decided block of
+text. A container named as boilerplate that encloses the page's article or main element is
+none. The second pass gives each short or unclear block the label of the nearest decided block of
 its section (the article, if the page marks one).
 """
 
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -37,33 +39,47 @@ _BLOCKS = frozenset("""address article aside blockquote body caption center dd d
     h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 _MAIN = frozenset("article main".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Words in a class, id or role that name a boilerplate container.
-_NAMED = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disclaimer|disqus|footer|gdpr|masthead|menu|
-    modal|navbar|navigation|newsletter|notice|popup|promo\w*|related|replies|reply|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])""", re.I | re.X)
-_ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+#: Whole names in a class, id or role that tell a boilerplate container. Layout classes such as "has-sidebar" or "comments-open" are none.
+_WORDS = """ads?|advert\\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disclaimer|disqus|footer|gdpr|masthead|menu|
+    modal|navbar|navigation|newsletter|notice|popup|promo\\w*|related|replies|reply|respond|share|sharing|sidebar|social|sponsor\\w*|subscribe|widget"""
+_NAMED = re.compile(rf"""(?:^|\s)(?:{_WORDS})(?:[_-]+(?:{_WORDS}|area|bar|box|buttons?|form|icons?|links?|list|posts?|section|signup|slot))*(?:$|\s)""", re.I | re.X)
+_ATTRIBUTE = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _TOKEN = re.compile(rf"""<!--.*?(?:-->|\Z)|<({'|'.join(_HIDDEN)})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>""", re.I | re.S)
 
 
+class Section:
+    """An article or main element and the boilerplate containers that are open around it."""
+
+    __slots__ = ("around", "name")
+
+    def __init__(self, name: str, around: tuple[int, ...]):
+        self.name, self.around = name, around
+
+
 class Block:
-    __slots__ = ("links", "main", "section", "text")
+    """A text, the length of its links, and where it stands: its section, innermost container and boilerplate containers."""
 
-    def __init__(self, text: str, links: int, section: int, main: bool | None):
-        self.text, self.links, self.section, self.main = text, links, section, main
+    __slots__ = ("bars", "holder", "links", "main", "section", "text")
+
+    def __init__(self, text: str, links: int, section: Section | None, holder: int, bars: tuple[int, ...], main: bool | None):
+        self.text, self.links, self.section, self.holder, self.bars, self.main = text, links, section, holder, bars, main
 
 
 def blocks(page: str) -> list[Block]:
-    """The page's blocks in order; those in boilerplate containers are decided (``main`` False)."""
+    """The page's blocks in order; those in menus, footers and the like are decided (``main`` False)."""
     out: list[Block] = []
     parts: list[str] = []
-    opened: list[tuple[str, bool]] = []  # open containers and whether they are boilerplate
-    links = section = sections = barred = 0
-    in_link = False
+    opened: list[tuple[str, tuple]] = []  # open containers and what held before them
+    section: Section | None = None
+    bars: tuple[int, ...] = ()
+    links = holder = containers = 0
+    in_link = barred = False
 
     def close() -> None:
         nonlocal links
         text = " ".join("".join(parts).split())
         if text:
-            out.append(Block(text, links, section, False if barred else None))
+            out.append(Block(text, links, section, holder, bars, False if barred else None))
         parts.clear()
         links = 0
 
@@ -91,24 +107,23 @@ def blocks(page: str) -> list[Block]:
                 continue
             if m[2]:
                 if any(tag == name for tag, _ in opened):
-                    while True:  # elements left open inside end here too
-                        tag, bad = opened.pop()
-                        barred -= bad
-                        if tag == name:
-                            break
-                if name in _MAIN:
-                    section = 0
-            elif name != "p":  # paragraphs are often left open and never hold other blocks
+                    tag = None
+                    while tag != name:  # elements left open inside end here too
+                        tag, (barred, bars, holder) = opened.pop()
                 if name in _MAIN:
-                    sections += 1
-                    section = sections
-                named = name not in ("html", "body", "article", "main") and any(_NAMED.search(a or b or c) for a, b, c in _ATTRIBUTE.findall(m[4]))
-                bad = name in _BOILERPLATE or named
-                opened.append((name, bad))
-                barred += bad
-            elif any(_NAMED.search(a or b or c) for a, b, c in _ATTRIBUTE.findall(m[4])):
-                opened.append((name, True))
-                barred += 1
+                    section = None
+                continue
+            if name in _MAIN:
+                section = Section(name, bars)
+            named = name not in ("html", "body", "article", "main") and any(_NAMED.search(a or b or c) for a, b, c in _ATTRIBUTE.findall(m[4]))
+            if name != "p" or named:  # paragraphs are often left open and never hold other blocks
+                opened.append((name, (barred, bars, holder)))
+                containers += 1
+                holder = containers
+                if name in _BOILERPLATE and name != "form":
+                    barred = True
+                elif named or name == "form":
+                    bars += (holder,)
     if at < len(page):
         rest = page[at:]
         add(rest[:rest.rindex("<")] if re.search(r"<[a-zA-Z/!][^>]*\Z", rest) else rest)
@@ -116,19 +131,50 @@ def blocks(page: str) -> list[Block]:
     return out
 
 
+def judge_alone(block: Block) -> bool | None:
+    """Whether a block is main text as far as its own words tell."""
+    if block.links > MAX_LINK_SHARE * len(block.text):
+        return False
+    if len(block.text) >= LONG_CHARS:
+        words = block.text.lower().split()
+        if sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) >= MIN_STOP_SHARE * len(words):
+            return True
+    return None
+
+
+def lifted(found: list[Block]) -> set[int]:
+    """The forms and named containers that are no boilerplate, as they enclose the page's main element or article.
+
+    Comments and teasers can be articles too. An article in such a container is the page's if no
+    other article has running text and no container outside has more of it.
+    """
+    if not any(b.section and b.section.around for b in found):
+        return set()
+    sections, free = Counter(), Counter()
+    for b in found:
+        if b.main:
+            if b.section and b.bars == b.section.around:
+                sections[b.section] += len(b.text)
+            if not b.bars:
+                free[b.holder] += len(b.text)
+    out = {c for b in found if b.section and b.section.name == "main" for c in b.section.around}
+    if sections and not any(x.name == "article" and out.issuperset(x.around) for x in sections):
+        best = max(sections, key=sections.get)
+        if sections[best] > max(free.values(), default=0):
+            out.update(best.around)
+    return out
+
+
 def label(found: list[Block]) -> list[bool]:
     """Whether each block is main text."""
     marked = any(b.section for b in found)
     for b in found:
         if b.main is None:
-            if b.links > MAX_LINK_SHARE * len(b.text):
-                b.main = False
-            elif marked and not b.section:
-                b.main = False
-            elif len(b.text) >= LONG_CHARS:
-                words = b.text.lower().split()
-                if sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) >= MIN_STOP_SHARE * len(words):
-                    b.main = True
+            b.main = judge_alone(b)
+    allowed = lifted(found)
+    for b in found:
+        if not allowed.issuperset(b.bars) or marked and not b.section:
+            b.main = False
     # Boilerplate inside a marked article says nothing about the text around it.
     decided = [(k, b) for k, b in enumerate(found) if b.main is not None and (b.main or not marked)]
     labels, near = [], 0

@@ -188,6 +188,20 @@ def test_main_text_of_pages():
     assert html_text.main_text(f"<div><a href=x>One</a> <a href=y>Two</a></div><div>{story}</div><div>End.</div>") == f"{story}\nEnd."
 
 
+STORY = "The river was high in the spring and the people of the town had to carry their goods over the hill to reach the market."
+
+
+def test_containers_around_the_main_text():
+    for names in ("site has-sidebar", "post comments-open", "elementor-widget-container"):
+        assert html_text.main_text(f'<div class="{names}"><p>{STORY}</p></div>') == STORY
+    for names in ("site sidebar", "widget", "post comments"):
+        for tag in ("article", "main"):
+            assert html_text.main_text(f'<div class="{names}"><{tag}><p>{STORY}</p></{tag}></div><div>Foot</div>') == STORY
+    for names in ("comments", "comment-list", "related-posts", "x cookie-notice"):
+        assert html_text.main_text(f'<article>{STORY}</article><div class="{names}"><article>No. {STORY}</article></div>') == STORY
+        assert html_text.main_text(f'<div>{STORY}</div><div class="{names}">No. {STORY}</div>') == STORY
+
+
 def test_archives_round_trip(spark, scratch):
     pages = [(1, "http://a/\nb", "<p>é</p>" * 50), (2, None, None), (3, "http://c", ""), (4, "http://d", "<p>é</p>" * 50), (5, "http://e", "x" * 3_000_000)]
     folder = f"file://{scratch}/warc"

@@ -48,12 +48,16 @@ _TOKEN = re.compile(rf"""<!--.*?(?:-->|\Z)|<({'|'.join(_HIDDEN)})\b[^>]*>.*?(?:<
 
 
 class Section:
-    """An article or main element and the boilerplate containers that are open around it."""
+    """An article or main element, the boilerplate containers open around it and the section it is in.
 
-    __slots__ = ("around", "name")
+    ``named``: its own class or id is one of a boilerplate container, as with a reader's comment.
+    """
+
+    __slots__ = ("around", "depth", "name", "named", "outer")
 
-    def __init__(self, name: str, around: tuple[int, ...]):
-        self.name, self.around = name, around
+    def __init__(self, name: str, named: bool, around: tuple[int, ...], outer: Section | None):
+        self.name, self.named, self.around, self.outer = name, named, around, outer
+        self.depth = outer.depth + 1 if outer else 0
 
 
 class Block:
@@ -110,12 +114,15 @@ def blocks(page: str) -> list[Block]:
                     tag = None
                     while tag != name:  # elements left open inside end here too
                         tag, (barred, bars, holder) = opened.pop()
-                if name in _MAIN:
-                    section = None
+                if name in _MAIN:  # back to the section around it
+                    ended = section
+                    while ended and ended.name != name:
+                        ended = ended.outer
+                    section = ended.outer if ended else section
                 continue
+            named = name not in ("html", "body") and any(_NAMED.search(a or b or c) for a, b, c in _ATTRIBUTE.findall(m[4]))
             if name in _MAIN:
-                section = Section(name, bars)
-            named = name not in ("html", "body", "article", "main") and any(_NAMED.search(a or b or c) for a, b, c in _ATTRIBUTE.findall(m[4]))
+                section, named = Section(name, named, bars, section), False
             if name != "p" or named:  # paragraphs are often left open and never hold other blocks
                 opened.append((name, (barred, bars, holder)))
                 containers += 1
@@ -142,7 +149,23 @@ def judge_alone(block: Block) -> bool | None:
     return None
 
 
-def lifted(found: list[Block]) -> set[int]:
+def section_lengths(found: list[Block]) -> Counter[Section]:
+    """Length of each section's running text, with that of the sections in it but not of its boilerplate containers."""
+    out: Counter[Section] = Counter()
+    for b in found:
+        section = b.section
+        while section and section not in out:
+            out[section] = 0
+            section = section.outer
+        if b.section and b.main and b.bars == b.section.around:
+            out[b.section] += len(b.text)
+    for section in sorted(out, key=lambda x: -x.depth):
+        if section.outer and section.outer.around == section.around:
+            out[section.outer] += out[section]
+    return out
+
+
+def lifted(found: list[Block], sections: Counter[Section]) -> set[int]:
     """The forms and named containers that are no boilerplate, as they enclose the page's main element or article.
 
     Comments and teasers can be articles too. An article in such a container is the page's if no
@@ -150,30 +173,46 @@ def lifted(found: list[Block]) -> set[int]:
     """
     if not any(b.section and b.section.around for b in found):
         return set()
-    sections, free = Counter(), Counter()
+    free = Counter()
     for b in found:
-        if b.main:
-            if b.section and b.bars == b.section.around:
-                sections[b.section] += len(b.text)
-            if not b.bars:
-                free[b.holder] += len(b.text)
+        if b.main and not b.bars:
+            free[b.holder] += len(b.text)
     out = {c for b in found if b.section and b.section.name == "main" for c in b.section.around}
-    if sections and not any(x.name == "article" and out.issuperset(x.around) for x in sections):
+    if not any(n and x.name == "article" and out.issuperset(x.around) for x, n in sections.items()):
         best = max(sections, key=sections.get)
         if sections[best] > max(free.values(), default=0):
             out.update(best.around)
     return out
 
 
+def is_marked(found: list[Block], sections: Counter[Section], allowed: set[int]) -> bool:
+    """Whether the page's sections hold its main text, and not just comments or teasers beside it.
+
+    One of them must have main text, and no less running text than any container outside.
+    """
+    marks = {x for x in sections if (x.name == "main" or not x.named) and allowed.issuperset(x.around)}
+    if not any(b.section in marks and b.main is not False for b in found):
+        return False
+    outside = Counter()
+    for b in found:
+        if b.main and not b.section:
+            outside[b.holder] += len(b.text)
+    return max(sections[x] for x in marks) >= max(outside.values(), default=0)
+
+
 def label(found: list[Block]) -> list[bool]:
     """Whether each block is main text."""
-    marked = any(b.section for b in found)
     for b in found:
         if b.main is None:
             b.main = judge_alone(b)
-    allowed = lifted(found)
+    sections = section_lengths(found)
+    allowed = lifted(found, sections)
+    for b in found:
+        if not allowed.issuperset(b.bars):
+            b.main = False
+    marked = is_marked(found, sections, allowed)
     for b in found:
-        if not allowed.issuperset(b.bars) or marked and not b.section:
+        if marked and not b.section:
             b.main = False
     # Boilerplate inside a marked article says nothing about the text around it.
     decided = [(k, b) for k, b in enumerate(found) if b.main is not None and (b.main or not marked)]

@@ -202,6 +202,16 @@ def test_containers_around_the_main_text():
         assert html_text.main_text(f'<div>{STORY}</div><div class="{names}">No. {STORY}</div>') == STORY
 
 
+def test_sections_of_a_page():
+    more = STORY.replace("river", "lake")
+    assert html_text.main_text(f"<article><p>{STORY}</p><article><p>Inset.</p></article><p>{more}</p></article><div>{STORY}</div>") == f"{STORY}\nInset.\n{more}"
+    assert html_text.main_text(f"<main><article><p>{STORY}</p></article><p>{more}</p></main><div>Foot</div>") == f"{STORY}\n{more}"
+    assert html_text.main_text(f"<div><p>{STORY}</p><p>{more}</p></div><div id=comments><article>No. {STORY}</article></div>") == f"{STORY}\n{more}"
+    cards = "<article><a href=/x>Another story of the week</a></article>" * 3
+    assert html_text.main_text(f"<div><p>{STORY}</p><p>{more}</p></div>{cards}") == f"{STORY}\n{more}"
+    assert html_text.main_text(f"<div><p>{STORY}</p></div><article class=comment>{more} {more}</article>").startswith(STORY)
+
+
 def test_archives_round_trip(spark, scratch):
     pages = [(1, "http://a/\nb", "<p>é</p>" * 50), (2, None, None), (3, "http://c", ""), (4, "http://d", "<p>é</p>" * 50), (5, "http://e", "x" * 3_000_000)]
     folder = f"file://{scratch}/warc"

@@ -32,8 +32,10 @@ STOP_WORDS = frozenset("""
     al como con del el ella en entre es esta este la las lo los más mi no para pero por que se sin sobre su sus una y
 """.split())
 
-#: Elements without readable text, boilerplate elements, block-level elements and elements that mark the main text.
-_HIDDEN = "script style noscript template svg iframe textarea select button title object canvas math".split()
+#: Elements without readable text: those whose content is no markup, and others.
+_RAW = "script style iframe textarea title".split()
+_HIDDEN = frozenset("noscript template svg select button object canvas math".split())
+#: Boilerplate elements, block-level elements and elements that mark the main text.
 _BOILERPLATE = frozenset("nav header footer aside form menu dialog".split())
 _BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form
     h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
@@ -44,7 +46,29 @@ _WORDS = """ads?|advert\\w*|banner|breadcrumbs?|comments?|consent|contentinfo|co
     modal|navbar|navigation|newsletter|notice|popup|promo\\w*|related|replies|reply|respond|share|sharing|sidebar|social|sponsor\\w*|subscribe|widget"""
 _NAMED = re.compile(rf"""(?:^|\s)(?:{_WORDS})(?:[_-]+(?:{_WORDS}|area|bar|box|buttons?|form|icons?|links?|list|posts?|section|signup|slot))*(?:$|\s)""", re.I | re.X)
 _ATTRIBUTE = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_TOKEN = re.compile(rf"""<!--.*?(?:-->|\Z)|<({'|'.join(_HIDDEN)})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>""", re.I | re.S)
+_TOKEN = re.compile(rf"""<!--.*?(?:-->|\Z)|<(?!title\s*/>)({'|'.join(_RAW)})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>""", re.I | re.S)
+
+
+def hidden_ends(tags: list[re.Match]) -> dict[int, int]:
+    """Where each hidden element that has an end tag ends, by its start."""
+    ends: dict[int, int] = {}
+    opened: dict[str, list[int]] = {name: [] for name in _HIDDEN}
+    for m in tags:
+        name = (m[3] or "").lower()
+        if name in _HIDDEN:
+            if m[2]:
+                if opened[name]:
+                    ends[opened[name].pop()] = m.end()
+            elif not is_empty(name, m[4]):
+                if name in ("button", "select"):  # these can't hold one another
+                    opened[name].clear()
+                opened[name].append(m.start())
+    return ends
+
+
+def is_empty(name: str, attributes: str) -> bool:
+    """Whether a tag closes itself, which only drawings and formulas can."""
+    return name in ("svg", "math") and attributes.endswith("/")
 
 
 class Section:
@@ -95,12 +119,24 @@ def blocks(page: str) -> list[Block]:
             links += len(text.strip())
 
     at = 0
-    for m in _TOKEN.finditer(page):
-        if m.start() > at:
+    unclosed = False  # in a hidden element without an end tag, which lasts up to the next block
+    tags = list(_TOKEN.finditer(page))
+    ends = hidden_ends(tags)
+    for m in tags:
+        if m.start() < at:
+            continue
+        if m.start() > at and not unclosed:
             add(page[at:m.start()])
         at = m.end()
         name = (m[3] or "").lower()
-        if name == "br":
+        if name in _BLOCKS:
+            unclosed = False
+        if name in _HIDDEN:
+            if m.start() in ends:
+                at = ends[m.start()]
+            elif not m[2] and not is_empty(name, m[4]):
+                unclosed = True
+        elif name == "br":
             parts.append(" ")
         elif name == "a":
             in_link = not m[2]
@@ -131,7 +167,7 @@ def blocks(page: str) -> list[Block]:
                     barred = True
                 elif named or name == "form":
                     bars += (holder,)
-    if at < len(page):
+    if at < len(page) and not unclosed:
         rest = page[at:]
         add(rest[:rest.rindex("<")] if re.search(r"<[a-zA-Z/!][^>]*\Z", rest) else rest)
     close()

@@ -212,6 +212,13 @@ def test_sections_of_a_page():
     assert html_text.main_text(f"<div><p>{STORY}</p></div><article class=comment>{more} {more}</article>").startswith(STORY)
 
 
+def test_hidden_elements_end():
+    for hidden in ('<svg class="i" />', "<math/>", "<button>Share", "<select><option>One", "<svg><path/>", "<button><div>Menu</div></button>", "<svg><svg></svg><text>x</text></svg>"):
+        assert html_text.main_text(f"<div>{hidden}<p>{STORY}</p></div>") == STORY
+        assert html_text.main_text(f"<div>{hidden}<p>{STORY}</p><svg></svg><button>Send</button></div>") == STORY
+    assert html_text.main_text(f"<p><svg/>{STORY}</p>") == STORY
+
+
 def test_archives_round_trip(spark, scratch):
     pages = [(1, "http://a/\nb", "<p>é</p>" * 50), (2, None, None), (3, "http://c", ""), (4, "http://d", "<p>é</p>" * 50), (5, "http://e", "x" * 3_000_000)]
     folder = f"file://{scratch}/warc"

@@ -21,6 +21,8 @@ _BASE = np.uint64(0x9E3779B97F4A7C17)
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
 _LETTER = np.random.default_rng(20240229).integers(1, 2**64, 256, dtype=np.uint64)
+#: Letter values that tell A-Z from a-z; everything else takes them as equal.
+EXACT_LETTERS = _LETTER.copy()
 _LETTER[ord("A"):ord("Z") + 1] = _LETTER[ord("a"):ord("z") + 1]
 _PLACE = np.random.default_rng(20240301).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _powers: list[np.ndarray] = []
@@ -62,32 +64,40 @@ def text_slices(texts: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) ->
 
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse modulo 2**64, at least ``n`` of each."""
+    """Powers of the base and of its inverse modulo 2**64, at least ``n`` of each.
+
+    Only tables as long as a slice are kept; those for a longer text go with it.
+    """
     if not _powers or len(_powers[0]) < n:
         inverse = np.uint64(pow(int(_BASE), -1, 2**64))
         tables = []
         for b in (_BASE, inverse):
             p = np.full(max(n, SLICE_BYTES + 1), b, np.uint64)
             p[0] = 1
-            tables.append(np.multiply.accumulate(p))
-        if n > 8 * SLICE_BYTES:
+            tables.append(np.multiply.accumulate(p, out=p))
+        if n > SLICE_BYTES + 1:
             return tables[0], tables[1]
         _powers[:] = tables
     return _powers[0], _powers[1]
 
 
-def prefix_hashes(data: np.ndarray) -> np.ndarray:
-    """Running sums from which ``span_hashes`` gets the hash of any byte span."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_LETTER[data] * _power_tables(len(data) + 1)[0][:len(data)], out=sums[1:])
+def running_sums(values: np.ndarray) -> np.ndarray:
+    """Sums from which ``span_hashes`` gets the hash of any span of ``values``."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _power_tables(len(values) + 1)[0][:len(values)], out=sums[1:])
     return sums
 
 
+def prefix_hashes(data: np.ndarray, letters: np.ndarray = _LETTER) -> np.ndarray:
+    """Running sums from which ``span_hashes`` gets the hash of any byte span."""
+    return running_sums(letters[data])
+
+
 def span_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return mix((sums[end] - sums[start]) * _power_tables(len(sums))[1][start])
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray, space: np.ndarray = _SPACE) -> Words:
+def find_words(data: np.ndarray, offsets: np.ndarray, space: np.ndarray = _SPACE, letters: np.ndarray = _LETTER) -> Words:
     """All words of the rows at ``offsets``; ``space`` flags the byte values that part words."""
     rows, n = len(offsets) - 1, len(data)
     if not n:
@@ -102,7 +112,7 @@ def find_words(data: np.ndarray, offsets: np.ndarray, space: np.ndarray = _SPACE
     start, end = np.flatnonzero(solid & before), np.flatnonzero(solid & after) + 1
     first = np.searchsorted(start, offsets)
     row = np.repeat(np.arange(rows), np.diff(first))
-    return Words(row, start, end, span_hashes(prefix_hashes(data), start, end), first)
+    return Words(row, start, end, span_hashes(prefix_hashes(data, letters), start, end), first)
 
 
 def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:

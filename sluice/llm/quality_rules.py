@@ -15,7 +15,8 @@ from sluice.llm.frames import read_table
 MEASURES = {"symbol_share": 0.05, "capital_share": 0.05, "dup_line_share": 0.1, "repeat_share": 0.1, "word_length": 0.5}
 #: A value this many spreads (quartile distances) above the upper quartile is out of bounds.
 SPREADS = 3.0
-MIN_GROUP = 100
+#: A group of so many documents has as much say in its bounds as its whole language.
+EVEN_GROUP = 100
 MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
 
 _SPACES = " \t\n\x0b\f\r"
@@ -66,8 +67,9 @@ def judge(docs: DataFrame, **columns: str) -> DataFrame:
     """(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept).
 
     ``base_failed``: fewer than 50 words, or more than half of the words repeated. Of the others,
-    a document is kept if no measure lies above the bound of its language and source. A group of
-    under 100 such documents uses its language's merged sketches. Null texts count as empty; null
+    a document is kept if no measure lies above the bound of its language and source. That bound lies
+    between the group's own and the whole language's, the nearer to its own the more such documents
+    the group has. Null texts count as empty; null
     languages and sources are groups of their own. Every input row gives one result row.
     """
     words = F.greatest("n_words", F.lit(1))
@@ -82,7 +84,7 @@ def judge(docs: DataFrame, **columns: str) -> DataFrame:
     own, wide = _bounds(by_source).alias("own"), by_lang.alias("wide")
     bounds = own.join(wide, F.expr("own.lang <=> wide.lang")).select(
         F.col("own.lang").alias("of_lang"), F.col("own.source").alias("of_source"),
-        *[F.when(F.col("n") >= MIN_GROUP, F.col(f"own.{m}")).otherwise(F.col(f"wide.{m}")).alias(f"most_{m}") for m in MEASURES])
+        *[((F.col("n") * F.col(f"own.{m}") + EVEN_GROUP * F.col(f"wide.{m}")) / (F.col("n") + EVEN_GROUP)).alias(f"most_{m}") for m in MEASURES])
     within = F.lit(True)
     for m in MEASURES:
         within = within & (F.col(m) <= F.col(f"most_{m}"))

@@ -27,7 +27,8 @@ _pieces = regex.compile(PATTERN)
 
 def piece_counter(ranks: dict[bytes, int]) -> Callable[[str], int]:
     """Tokens in one piece, remembered for the pieces seen so far (a bounded number)."""
-    encoding = tiktoken.Encoding("counts", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    # Pieces are cut already, so the encoder takes each as a whole; its own cutting fails on endless white space.
+    encoding = tiktoken.Encoding("counts", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
 
     class Known(dict):
         def __missing__(self, piece: str) -> int:
@@ -167,8 +168,10 @@ def _update(ranks: dict[bytes, int]):
 def count_tokens(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``docs`` (with a string column ``text``) and its ``n_tokens``, ``tree_chars`` and ``tree_tokens``.
 
-    Null and empty texts have no tokens. Special tokens count as ordinary text.
+    Null and empty texts have no tokens. Special tokens count as ordinary text. Texts of any length
+    are counted whole. Columns that already have one of the new names are replaced.
     """
+    docs = docs.drop("n_tokens", "tree_chars", "tree_tokens")
     kind = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return docs.mapInArrow(_build(ranks), f"{kind}, n_tokens long, tree_chars array<long>, tree_tokens array<long>")
 

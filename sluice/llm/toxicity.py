@@ -105,24 +105,36 @@ def _matrix(sets: list[np.ndarray], features: np.ndarray, earlier: np.ndarray) -
     return x
 
 
+def _fit(sets: list[np.ndarray], y: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Features chosen on these labels, and the weights of features, earlier links and bias."""
+    if y.any() and not y.all():
+        features = _select(sets, y)
+        return features, _logistic(_matrix(sets, features, earlier), y)
+    weights = np.zeros(earlier.shape[1] + 1)  # one class only: nothing to learn but its share
+    weights[-1] = 30.0 if y.any() else -30.0
+    return np.zeros(0, np.int64), weights
+
+
 def fit_chain(sets: list[np.ndarray], labels: np.ndarray, categories: Sequence[str]) -> list[Link]:
-    """Fit the chain on feature sets and a 0/1 label row for each; every link sees those before it."""
+    """Fit the chain on feature sets and a 0/1 label row for each; every link sees those before it.
+
+    A document's own labels have no part in the earlier probabilities that it is trained with: both
+    features and weights for those come from the other folds.
+    """
     chain, earlier = [], np.zeros((len(sets), 0))
     fold = np.arange(len(sets)) % FOLDS
     for k, category in enumerate(categories):
         y = labels[:, k].astype(bool)
-        features = _select(sets, y) if len(sets) else np.zeros(0, np.int64)
-        x = _matrix(sets, features, earlier)
-        if y.any() and not y.all():
-            w, apart = _logistic(x, y), np.zeros(len(sets))
-            for f in range(FOLDS):
-                apart[fold == f] = _sigmoid(x[fold == f] @ _logistic(x[fold != f], y[fold != f]))
-        else:  # one class only: its share of the labels, nothing to learn
-            w, apart = np.zeros(x.shape[1]), np.full(len(sets), float(y.any()))
-            w[-1] = 30.0 if y.any() else -30.0
+        features, w = _fit(sets, y, earlier)
         n = len(features)
         chain.append(Link(category, features, w[:n], float(w[-1]), w[n:-1]))
-        earlier = np.c_[earlier, apart]
+        if k + 1 < len(categories):
+            apart = np.zeros(len(sets))
+            for f in range(FOLDS):
+                rest, own = np.flatnonzero(fold != f), np.flatnonzero(fold == f)
+                chosen, w = _fit([sets[i] for i in rest], y[rest], earlier[rest])
+                apart[own] = _sigmoid(_matrix([sets[i] for i in own], chosen, earlier[own]) @ w)
+            earlier = np.c_[earlier, apart]
     return chain
 
 
@@ -132,16 +144,17 @@ def _score(chain: list[Link]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slot = np.full(1 << FEATURE_BITS, -1, np.int32)
         slot[known] = np.arange(len(known))
-        columns = [np.searchsorted(known, link.features) for link in chain]
+        weights = np.zeros((len(chain), len(known)))
+        for own, link in zip(weights, chain):
+            own[np.searchsorted(known, link.features)] = link.weights
         for batch in batches:
             for at, data, offsets in text_slices(batch.column(1)):
                 row, feature = text_features(data, offsets)
-                here = slot[feature] >= 0
-                present = np.zeros((len(offsets) - 1, len(known)), np.float32)
-                present[row[here], slot[feature[here]]] = 1
+                here = np.flatnonzero(slot[feature] >= 0)
+                row, own = np.divmod(np.unique(row[here] * len(known) + slot[feature[here]]), max(1, len(known)))
                 p = np.zeros((len(offsets) - 1, 0))
-                for link, own in zip(chain, columns):
-                    p = np.c_[p, _sigmoid(present[:, own] @ link.weights + p @ link.earlier + link.bias)]
+                for link, w in zip(chain, weights):
+                    p = np.c_[p, _sigmoid(np.bincount(row, w[own], len(p)) + p @ link.earlier + link.bias)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(p)), *(pa.array(c) for c in p.T.copy())],
                                                  ["doc_id", *(link.category for link in chain)])
     return run
@@ -151,8 +164,9 @@ def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str], id_colu
     """Fit the chain on at most ``TRAINING_DOCUMENTS`` labelled documents, drawn by a hash of their ids.
 
     ``labels`` has ``doc_id`` and a 0/1 column for each category; rows with a null label are unused.
+    Of several labels for a document, the highest counts in each category.
     """
-    labels = labels.dropna(subset=["doc_id", *categories]).dropDuplicates(["doc_id"])
+    labels = labels.dropna(subset=["doc_id", *categories]).groupBy("doc_id").agg(*[F.max(c).alias(c) for c in categories])
     drawn = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS).select(
         F.col("doc_id").alias("labelled"), F.array(*[F.col(c).cast("int") for c in categories]).alias("labels"))
     texts = docs.select(F.col(id_column).alias("doc"), F.col(text_column).cast("string").alias("text"))

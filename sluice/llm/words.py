@@ -1,7 +1,7 @@
 """Word and shingle hashes of whole Arrow batches, computed with numpy on the UTF-8 bytes.
 
 A word is a run of bytes other than space and the ASCII controls tab to carriage return,
-with A-Z lower-cased. Every function works on slices of a few MB of text, so memory does
+with A-Z lower-cased. Every function works on slices of about a MB of text, so memory does
 not grow with the size of a batch; a text is never cut.
 """
 
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 SHINGLE_WORDS = 5
 
 _BASE = np.uint64(0x9E3779B97F4A7C17)

@@ -254,3 +254,51 @@ def test_empty_tables(docs):
     none = docs.limit(0)
     assert jaccard_join.link_groups(none).count() == repeated_passages.find_passages(none).count() == quality_rules.judge(none).count() == 0
     assert repeated_passages.remove_passages(none).columns == docs.columns
+
+
+def test_earlier_links_know_nothing_of_held_out_labels():
+    rng = np.random.default_rng(2)
+    sets = [np.unique(rng.integers(0, 5000, 40)).astype(np.int32) for _ in range(600)]
+    labels = rng.integers(0, 2, (600, 2))
+    labels[:, 1] = labels[:, 0]  # random labels: honest earlier probabilities don't help the second link
+    chain = toxicity.fit_chain(sets, labels, ["first", "second"])
+    assert chain[1].earlier[0] < 1
+
+
+def test_one_more_document_does_not_turn_a_quality_verdict(spark):
+    rng = random.Random(9)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    text = lambda marks: " ".join("".join(rng.choices(letters, k=rng.randrange(3, 8))) + ("#" if k < marks else "") for k in range(80))
+    wide, own, odd = [text(k % 3) for k in range(400)], [text(k % 4) for k in range(99)], text(70)
+    verdicts = []
+    for n in (98, 99):
+        rows = [(k, t, "big") for k, t in enumerate(wide)] + [(1000 + k, t, "new") for k, t in enumerate(own[:n])] + [(9999, odd, "new")]
+        docs = spark.createDataFrame([(k, t, "en", s) for k, t, s in rows], "doc_id long, text string, lang string, source string")
+        verdicts.append({r.doc_id: r.kept for r in quality_rules.judge(docs).collect()})
+    assert not verdicts[0][9999] and not verdicts[1][9999]
+    assert {k: v for k, v in verdicts[1].items() if k in verdicts[0]} == verdicts[0]
+
+
+def test_tokens_of_endless_white_space_and_clashing_names(spark):
+    ranks = {bytes([b]): b for b in range(256)} | {b"  ": 256, b"ab": 257}
+    docs = spark.createDataFrame([(1, " " * 1_000_001, 7), (2, "ab ab", 7)], "doc_id long, text string, n_tokens int")
+    assert dict(count_tokens(docs, ranks).select("doc_id", "n_tokens").collect()) == {1: 500_001, 2: 3}
+
+
+def test_pipeline_keeps_columns_and_clean_documents(spark, tmp_path):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+
+    rng = random.Random(11)
+    some = lambda n: " ".join(f"{rng.choice('ab cd ef gh'.split())}{rng.randrange(90)}" for _ in range(n))
+    clean = [some(120) for _ in range(40)]
+    question = some(60)
+    rows = [*enumerate(clean), (40, clean[0]), (41, some(30) + " " + question), (42, None), (43, ""), (None, some(60)), (44, clean[3] + " x")]
+    spark.createDataFrame([(k, t, "en", "src0", len(t or "")) for k, t in rows], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, question)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([(k, 1, 0) for k in range(20)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path)).checkpoint()
+        assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"], name
+    left = {r.doc_id for r in docs.collect()}
+    assert set(range(40)) <= left and not {40, 41, 44} & left

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.functions.timeslice import ntz, slice_label
-from sluice.operators.ordering import rank_within_groups
+from sluice.operators.ordering import rank_keys, with_ranks
 from sluice.spec import ConfigError, EntitySpec
 
 Predicate = Union[str, Column]
@@ -86,25 +86,43 @@ def slices(docs: DataFrame, date_fields: Sequence[str], window: Window, minutes:
 DOCUMENTS_PER_TASK = 100_000
 
 
-def number_batches(sliced: DataFrame, batch_size: int, id_column: str = "_id") -> DataFrame:
-    """``batch_number`` = (rank of the id within its slice - 1) div batch size."""
-    ranked = rank_within_groups(sliced, ["slice_date", "slice_label"], id_column, total_name="slice_size")
+_SLICE = ["slice_date", "slice_label"]
+
+
+def batch_keys(sliced: DataFrame, batch_size: int, id_column: str = "_id") -> DataFrame:
+    """Slice, id and ``batch_number`` = (rank of the id within its slice - 1) div batch size.
+
+    The ranks come from one checkpointed numbering, so what is written and what is reported agree.
+    """
+    ranked = rank_keys(sliced, _SLICE, id_column, total_name="slice_size")
     return ranked.withColumn("batch_number", F.floor(F.col("rank0") / F.lit(batch_size)).cast("int"))
 
 
+def with_batches(sliced: DataFrame, keys: DataFrame, id_column: str = "_id") -> DataFrame:
+    """The sliced documents with the rank, slice size and batch number that `keys` gives them."""
+    return with_ranks(sliced, keys, _SLICE, id_column)
+
+
+def number_batches(sliced: DataFrame, batch_size: int, id_column: str = "_id") -> DataFrame:
+    """The sliced documents with their rank, slice size and batch number."""
+    return with_batches(sliced, batch_keys(sliced, batch_size, id_column), id_column)
+
+
 def batch_tag(runstamp: str) -> Column:
     """File tag ``_HHMM-HHMM_YYYY-MM-DD_<runstamp>_batch_<n>`` of a slice batch."""
     return F.concat(F.lit("_"), F.col("slice_label"), F.lit("_"), F.date_format("slice_date", "yyyy-MM-dd"),
                     F.lit(f"_{runstamp}_batch_"), F.col("batch_number").cast("string"))
 
 
-def write_batches(batched: DataFrame, path: str, runstamp: str, document: Column, batch_size: int) -> None:
+def write_batches(batched: DataFrame, path: str, runstamp: str, document: Column, batch_size: int,
+                  documents: int | None = None) -> None:
     """Land each non-empty slice batch as one uncompressed JSON array file.
 
     A batch holds at most `batch_size` documents, so each batch is written by one task,
     sorted by id; each line carries the array's opening bracket, separating comma or
     closing bracket, and the file streams out of the writer without building the
-    batch in memory. The file tag is the partition directory name.
+    batch in memory. The file tag is the partition directory name. `documents` is the number
+    of rows, if known.
     """
     i = F.col("rank0") % F.lit(batch_size)
     size = F.least(F.lit(batch_size), F.col("slice_size") - F.col("batch_number") * F.lit(batch_size))
@@ -113,7 +131,7 @@ def write_batches(batched: DataFrame, path: str, runstamp: str, document: Column
     out = batched.select(batch_tag(runstamp).alias("file"), i.alias("_i"), line.alias("value"))
     # Small batches cost per file, so they are spread over every core at least; large exports
     # get more tasks. Adaptive execution does not coalesce an explicit partition count.
-    tasks = max(batched.sparkSession.sparkContext.defaultParallelism, -(-batched.count() // DOCUMENTS_PER_TASK))
+    tasks = max(batched.sparkSession.sparkContext.defaultParallelism, -(-(batched.count() if documents is None else documents) // DOCUMENTS_PER_TASK))
     (out.repartition(tasks, "file").sortWithinPartitions("file", "_i").drop("_i")
         .write.mode("errorifexists").partitionBy("file").text(path))
 
@@ -133,18 +151,22 @@ def _ext(c: Column, dtype: T.DataType, is_oid: bool = False) -> Column:
             c = F.convert_timezone(F.current_timezone(), F.lit("UTC"), c.cast("timestamp_ntz"))
         text = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
         return F.when(c.isNotNull(), F.struct(text.alias("$date")))
+    if isinstance(dtype, T.BinaryType):
+        value = F.struct(F.base64(c).alias("base64"), F.lit("00").alias("subType"))
+        return F.when(c.isNotNull(), F.struct(value.alias("$binary")))
     if isinstance(dtype, T.StructType):
         return F.when(c.isNotNull(), F.struct(*[_ext(c[f.name], f.dataType).alias(f.name) for f in dtype.fields]))
-    if isinstance(dtype, T.ArrayType) and _has_time(dtype.elementType):
+    if isinstance(dtype, T.ArrayType) and _is_wrapped(dtype.elementType):
         return F.transform(c, lambda x: _ext(x, dtype.elementType))
     return c
 
 
-def _has_time(dtype: T.DataType) -> bool:
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+def _is_wrapped(dtype: T.DataType) -> bool:
+    """Whether some value of the type is written as an object of its own."""
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.BinaryType)):
         return True
     if isinstance(dtype, T.StructType):
-        return any(_has_time(f.dataType) for f in dtype.fields)
+        return any(_is_wrapped(f.dataType) for f in dtype.fields)
     if isinstance(dtype, T.ArrayType):
-        return _has_time(dtype.elementType)
+        return _is_wrapped(dtype.elementType)
     return False

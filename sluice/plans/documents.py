@@ -10,8 +10,9 @@ from __future__ import annotations
 import datetime as dt
 from typing import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice.functions import reference_sql as R
 from sluice.functions.timeslice import MINUTES_PER_DAY
@@ -19,13 +20,15 @@ from sluice.operators.audit import append_table, run_log_entry
 from sluice.operators.configs import load_spec
 from sluice.operators.documents import (
     Predicate,
+    batch_keys,
     check_document_spec,
     export_window,
     extended_json,
-    number_batches,
     slices,
+    with_batches,
     write_batches,
 )
+from sluice.operators.filters import document_filter
 from sluice.operators.landing import landing_dir
 from sluice.session import new_workspace, read_table
 from sluice.spec import EntitySpec, RunContext
@@ -34,13 +37,6 @@ ORDERS = "configs/shop/docdb1/orders.json"
 ORDERS_MULTI_FIELD = "configs/shop/docdb1/orders_v1.json"
 ORDERS_LOOKBACK = "configs/shop/docdb1/orders_v2.json"
 
-# The configs' store-side filters, written as Spark SQL predicates with the same meaning:
-# "status is not the text cancelled" (a missing status passes), "is_test is not true"
-# (missing passes) and "total is at least 10" (missing fails).
-NOT_CANCELLED = "NOT (status <=> 'cancelled')"
-NOT_TEST = "NOT (is_test <=> true)"
-TOTAL_AT_LEAST_10 = "total >= 10"
-
 
 def doc_spec(spark: SparkSession, sf_dir: str, key: str) -> EntitySpec:
     return load_spec(read_table(spark, sf_dir, "entity_configs"), key)
@@ -57,30 +53,23 @@ def slice_end():
     return F.timestamp_add("MINUTE", F.least(mins, F.lit(MINUTES_PER_DAY)), F.col("slice_date").cast("timestamp_ntz"))
 
 
-def document_filters(spec: EntitySpec) -> list[Predicate]:
-    """The config's own filters, which must be Spark SQL predicates.
-
-    Filters in a document store's query language (JSON text) are not translated: an export of such
-    a config has to be given its filters, so none is ever left out unseen.
-    """
-    foreign = [f for f in spec.additional_filter if f.lstrip().startswith(("{", "["))]
-    if foreign:
-        raise ValueError(f"{spec.entity}: give the export Spark SQL filters in place of {foreign}")
-    return list(spec.additional_filter)
+def document_filters(spec: EntitySpec, schema: T.StructType) -> list[Column]:
+    """The config's own filters for documents of `schema`; unknown ones raise, so none is left out unseen."""
+    return [document_filter(text, schema) for text in spec.additional_filter]
 
 
 def export_documents(spark: SparkSession, docs: DataFrame, spec: EntitySpec, ctx: RunContext, root: str,
                      filters: Sequence[Predicate] | None = None, cutoff: dt.datetime | None = None,
-                     manifest_path: str | None = None, write: bool = True) -> DataFrame:
+                     manifest_path: str | None = None) -> DataFrame:
     """Export the documents of the config's window in slices and batches.
 
     Only slices that have ended by `cutoff` are exported. When `manifest_path` names
     the export's manifest, slices it records as complete are skipped, and the slices
     written by this run are recorded there after their files have been committed.
-    Returns the exported rows with their slice and batch.
+    `filters` replace the config's own. Returns slice, batch and id of the exported documents.
     """
     check_document_spec(spec)
-    filters = document_filters(spec) if filters is None else filters
+    filters = document_filters(spec, docs.schema) if filters is None else filters
     window = export_window(spec, ctx.today)
     run_log = f"{root}/run_log"
     append_table(run_log_entry(spark, spec, ctx), run_log)
@@ -95,20 +84,14 @@ def export_documents(spark: SparkSession, docs: DataFrame, spec: EntitySpec, ctx
             if "PATH_NOT_FOUND" not in str(e):
                 raise
     batch = int(spec.batch_size or 100_000)
-    batched = number_batches(sliced, batch)
-    if not write:
-        return batched.select("slice_date", "slice_label", "batch_number", "_id")
+    exported = batch_keys(sliced, batch)
     path = landing_dir(spec, ctx, f"{root}/landing")
-    document = extended_json(docs)
-    write_batches(batched, path, ctx.clock.strftime("%Y%m%d%H%M%S"), document, batch)
-    # The ranks come from one checkpointed numbering, so these rows are exactly the
-    # ones written; reading thousands of small batch files back is not needed.
-    exported = batched.select("slice_date", "slice_label", "batch_number", "_id", document.alias("document"))
+    write_batches(with_batches(sliced, exported), path, ctx.clock.strftime("%Y%m%d%H%M%S"), extended_json(docs), batch, exported.count())
     if manifest_path is not None:
         completed = exported.groupBy("slice_date", "slice_label").agg(F.count("*").alias("documents")).select(
             "slice_date", "slice_label", "documents", F.lit(ctx.pipeline_run_id).alias("PIPELINE_RUN_ID"))
         append_table(completed, manifest_path)
-    return exported
+    return exported.select("slice_date", "slice_label", "batch_number", "_id")
 
 
 BATCH_TAG = r"^_([0-9]{4}-[0-9]{4})_([0-9]{4}-[0-9]{2}-[0-9]{2})_[^_]+_batch_([0-9]+)$"
@@ -137,25 +120,23 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
 def document_slice_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "order_docs")
     spec = doc_spec(spark, sf_dir, ORDERS)
-    root = new_workspace(spark, "doc-export")
-    return export_documents(spark, docs, spec, _ctx(dt.datetime(2026, 7, 2)), root)
+    exported = export_documents(spark, docs, spec, _ctx(dt.datetime(2026, 7, 2)), new_workspace(spark, "doc-export"))
+    return exported.join(docs.select("_id", extended_json(docs).alias("document")), "_id").select(
+        "slice_date", "slice_label", "batch_number", "_id", "document")
 
 
 def document_multi_field_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "order_docs")
     spec = doc_spec(spark, sf_dir, ORDERS_MULTI_FIELD)
     root = new_workspace(spark, "doc-multi")
-    out = export_documents(spark, docs, spec, _ctx(dt.datetime(2026, 7, 2)), root, filters=[NOT_CANCELLED])
-    return out.select("slice_date", "slice_label", "batch_number", "_id")
+    return export_documents(spark, docs, spec, _ctx(dt.datetime(2026, 7, 2)), root)
 
 
 def document_lookback_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "order_docs")
     spec = doc_spec(spark, sf_dir, ORDERS_LOOKBACK)
     root = new_workspace(spark, "doc-lookback")
-    out = export_documents(spark, docs, spec, _ctx(dt.datetime(2026, 6, 30)), root,
-                           filters=[NOT_TEST, TOTAL_AT_LEAST_10])
-    return out.select("slice_date", "slice_label", "batch_number", "_id")
+    return export_documents(spark, docs, spec, _ctx(dt.datetime(2026, 6, 30)), root)
 
 
 def slice_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -164,7 +145,8 @@ def slice_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
     spec = doc_spec(spark, sf_dir, ORDERS_MULTI_FIELD)
     check_document_spec(spec)
     size = int(spec.batch_size or 100_000)
-    sliced = slices(docs, spec.date_fields, export_window(spec, _ctx(dt.datetime(2026, 7, 2)).today), spec.slice_minutes, [NOT_CANCELLED])
+    sliced = slices(docs, spec.date_fields, export_window(spec, _ctx(dt.datetime(2026, 7, 2)).today), spec.slice_minutes,
+                    document_filters(spec, docs.schema))
     # Batches are filled in order, so a slice's document count gives the size of each.
     counts = sliced.groupBy("slice_date", "slice_label").agg(F.count("*").alias("total"))
     numbered = counts.withColumn("batch_number", F.explode(F.sequence(F.lit(0), F.ceil(F.col("total") / size).cast("int") - 1)))

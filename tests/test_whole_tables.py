@@ -9,6 +9,7 @@ from dataclasses import replace
 import pytest
 
 from sluice.functions.codec import decode_landing_text, to_landing_text
+from sluice.operators.filters import UnknownFilter
 from sluice.plans.documents import ORDERS, doc_spec, document_filters
 from sluice.plans.extract import _bound_text
 from sluice.plans.ledger import ledger_spec
@@ -41,7 +42,8 @@ def test_bounds_keep_fractions_that_the_format_lacks(spark, sf_small):
 
 
 def test_configured_filters_are_applied_or_refused(spark, sf_small):
-    spec = doc_spec(spark, sf_small, ORDERS)
-    assert document_filters(replace(spec, additional_filter=("status <> 'cancelled'",))) == ["status <> 'cancelled'"]
-    with pytest.raises(ValueError, match="Spark SQL filters"):
-        document_filters(replace(spec, additional_filter=('{"status": {"$ne": "cancelled"}}',)))
+    spec, schema = doc_spec(spark, sf_small, ORDERS), read_table(spark, sf_small, "order_docs").schema
+    assert len(document_filters(replace(spec, additional_filter=('{"status": {"$ne": "cancelled"}}', '{"total": {"$gte": 1}}')), schema)) == 2
+    for other in ("status <> 'cancelled'", '{"status": {"$in": ["paid"]}}', '{"a": {"$ne": 1}, "b": {"$ne": 1}}', "[]", '{"total": {"$ne": null}}'):
+        with pytest.raises(UnknownFilter):
+            document_filters(replace(spec, additional_filter=(other,)), schema)

@@ -29,8 +29,8 @@ MIN_COUNT = 10
 COVER_PERCENT = 50
 TOP = 2000
 SCORE_SCALE = 1_000_000
-SHARD_WORDS = 1 << 20
-PORTION_BYTES = 1 << 21
+SHARD_WORDS = 1 << 18
+PORTION_BYTES = 1 << 20
 
 _BREAK = np.zeros(256, bool)
 _BREAK[[*b".,;:!?", *range(10, 14)]] = True
@@ -112,7 +112,7 @@ def _assemble(parts: list[tuple[np.ndarray, ...]]) -> Shard:
 
 
 def _shards(batches: Iterator[pa.RecordBatch], langs: dict[str, int]) -> Iterator[Shard]:
-    """The texts of a task as shards of about a million words; ``langs`` numbers the languages met."""
+    """The texts of a task as shards of about 260,000 words; ``langs`` numbers the languages met."""
     parts, words_held, bytes_held = [], 0, 0
     for batch in batches:
         own = np.array([langs.setdefault(x, len(langs)) for x in batch.column("lang").to_pylist()], np.int64)
@@ -126,8 +126,9 @@ def _shards(batches: Iterator[pa.RecordBatch], langs: dict[str, int]) -> Iterato
             parts.append((mix(words.hash + salt[row + words.row]), new, own[row + words.row], words.start + bytes_held, words.end - words.start, data))
             words_held, bytes_held = words_held + len(new), bytes_held + len(data)
             if words_held >= SHARD_WORDS:
-                yield _assemble(parts)
+                shard = _assemble(parts)
                 parts, words_held, bytes_held = [], 0, 0
+                yield shard
     if parts:
         yield _assemble(parts)
 

@@ -230,7 +230,7 @@ def approx_document_size_quantiles(spark: SparkSession, sf_dir: str, accuracy: i
 # Reference SQL (DuckDB) stating what each export and profile returns.
 
 
-def _export_sql(fields: list[str], start: str, end: str, minutes: int, batch: int, where: str) -> str:
+def export_sql(fields: list[str], start: str, end: str, minutes: int, batch: int, where: str) -> str:
     picks = " UNION ALL ".join(f"SELECT _id, {f} AS ts FROM d" for f in fields)
     return f"""
 WITH d AS (SELECT * FROM order_docs WHERE {where}),
@@ -244,10 +244,10 @@ FROM w
 """
 
 
-DOCUMENT_MULTI_FIELD_EXPORT_SQL = _export_sql(["created_at", "updated_at"], "2026-06-10", "2026-07-03", 420, 10,
+DOCUMENT_MULTI_FIELD_EXPORT_SQL = export_sql(["created_at", "updated_at"], "2026-06-10", "2026-07-03", 420, 10,
                                               "NOT (status IS NOT DISTINCT FROM 'cancelled')")
 
-DOCUMENT_LOOKBACK_EXPORT_SQL = _export_sql(["updated_at"], "2026-06-24", "2026-07-01", 120, 5000,
+DOCUMENT_LOOKBACK_EXPORT_SQL = export_sql(["updated_at"], "2026-06-24", "2026-07-01", 120, 5000,
                                            "NOT (is_test IS NOT DISTINCT FROM true) AND total >= 10")
 
 SLICE_MANIFEST_SQL = f"""
@@ -259,7 +259,7 @@ DOCUMENT_EXPORT_RESUME_SQL = f"""
 SELECT CASE WHEN slice_date::TIMESTAMP + to_minutes(
                  (substr(slice_label, 6, 2)::INTEGER * 60 + substr(slice_label, 8, 2)::INTEGER))
                  <= TIMESTAMP '2026-06-11 12:00:00' THEN 1 ELSE 2 END AS run, *
-FROM ({_export_sql(["created_at"], "2026-06-10", "2026-06-13", 60, 100000, "true")})
+FROM ({export_sql(["created_at"], "2026-06-10", "2026-06-13", 60, 100000, "true")})
 """
 
 DOCUMENT_FIELD_PROFILE_SQL = " UNION ALL ".join(

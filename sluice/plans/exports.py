@@ -21,7 +21,7 @@ from sluice.operators.documents import Window, batch_keys, check_document_spec,
 from sluice.operators.filters import UnknownFilter
 from sluice.operators.landing import landing_dir
 from sluice.operators.nested import parse_documents
-from sluice.plans.documents import ORDERS, _export_sql, doc_spec, document_filters, export_documents, slice_end
+from sluice.plans.documents import ORDERS, export_sql, doc_spec, document_filters, export_documents, slice_end
 from sluice.session import new_workspace, read_table
 from sluice.spec import ConfigError, EntitySpec, RunContext
 
@@ -162,10 +162,10 @@ def document_land_load_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
 # Reference SQL (DuckDB, tables as views under their names) stating what each job returns.
 
 _BY_CONFIG = {
-    "configs/shop/docdb1/orders.json": _export_sql(["created_at"], "2026-06-10", "2026-06-13", 60, 100_000, "true"),
-    "configs/shop/docdb1/orders_v1.json": _export_sql(["created_at", "updated_at"], "2026-06-10", "2026-07-03", 420, 10,
+    "configs/shop/docdb1/orders.json": export_sql(["created_at"], "2026-06-10", "2026-06-13", 60, 100_000, "true"),
+    "configs/shop/docdb1/orders_v1.json": export_sql(["created_at", "updated_at"], "2026-06-10", "2026-07-03", 420, 10,
                                                       "status IS DISTINCT FROM 'cancelled'"),
-    "configs/shop/docdb1/orders_v2.json": _export_sql(["updated_at"], "2026-06-26", "2026-07-03", 120, 5000,
+    "configs/shop/docdb1/orders_v2.json": export_sql(["updated_at"], "2026-06-26", "2026-07-03", 120, 5000,
                                                       "is_test IS DISTINCT FROM true AND total >= 10"),
 }
 

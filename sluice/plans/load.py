@@ -68,14 +68,15 @@ def load_landed_runs(spark: SparkSession, landed: DataFrame, spec: EntitySpec, c
     row-count audit, so neither grows on the driver. A second pass writes the
     accepted runs' decoded rows at once.
     """
-    done = loaded_runs(spark, row_count_path).withColumn("done", F.lit(True))
+    same_run = F.col(RUN).eqNullSafe(F.col("_run"))  # rows without a run id are a run of their own
+    done = loaded_runs(spark, row_count_path).select(F.col(RUN).alias("_run"), F.lit(True).alias("done"))
     decoded = decode_landed(landed, spec.declared_schema(), keep=[RUN, "JOB_RUN_ID", "JOB_RUN_AT", "source_file"])
     bad = F.col(BAD_VALUES)
     first_bad = F.when(F.size(bad) > 0, F.struct(F.col("source_file"), bad[0]["column"].alias("column"),
                                                    bad[0]["raw_value"].alias("raw_value")))
     stats = decoded.groupBy(RUN).agg(
         F.count("*").alias("rows"), F.count(F.when(F.size(bad) > 0, 1)).alias("bad_rows"),
-        F.min(first_bad).alias("first_bad")).join(done, RUN, "left").withColumn(
+        F.min(first_bad).alias("first_bad")).join(done, same_run, "left").drop("_run").withColumn(
         "note", F.when(F.col("done"), "skipped: already loaded").when(F.col("bad_rows") > 0, "rejected: bad values").otherwise("loaded"))
     ensure_checkpoint_dir(spark)
     stats = stats.checkpoint()  # fixed before the audit table changes
@@ -88,7 +89,7 @@ def load_landed_runs(spark: SparkSession, landed: DataFrame, spec: EntitySpec, c
             runner.execute(render(step.sql, variables))
 
     cols = spec.declared_names + ["PIPELINE_RUN_ID", "JOB_RUN_ID", "JOB_RUN_AT"]
-    published = decoded.join(accepted.select(RUN), RUN, "left_semi").withColumn(
+    published = decoded.join(accepted.select(F.col(RUN).alias("_run")), same_run, "left_semi").withColumn(
         "JOB_RUN_AT", F.col("JOB_RUN_AT").try_cast("timestamp_ntz")).select(*cols)
     # Group each run's rows into few, reasonably sized files; adaptive execution splits a
     # run that is too large for one task.

@@ -276,3 +276,26 @@ SELECT _id, n::INTEGER AS line_number, lines[n].sku AS sku, lines[n].qty AS qty,
        lines[n].discount AS discount, created_at, status, currency, customer.id AS customer_id
 FROM (SELECT *, unnest(range(1, len(lines) + 1)) AS n FROM order_docs)
 """
+
+
+def lookback_miss_rate(spark: SparkSession, sf_dir: str, longest: int = 60) -> DataFrame:
+    """Share of last document changes that each look-back length would miss, to choose ``previous_x_days``.
+
+    A daily export of the documents created in the last N calendar days, that day included,
+    misses a change made N or more days after the creation. One aggregate counts all lengths.
+    """
+    docs = read_table(spark, sf_dir, "order_docs").filter("created_at is not null and updated_at is not null")
+    age = F.datediff("updated_at", "created_at")
+    total, lengths = F.col("updated_documents"), range(1, longest + 1)
+    counts = docs.agg(F.count("*").alias("updated_documents"), *[F.count_if(age >= n).alias(f"m{n}") for n in lengths])
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(n).alias("previous_x_days"), total.alias("updated_documents"), F.col(f"m{n}").alias("missed_documents"),
+                 F.try_divide(F.col(f"m{n}"), total).alias("missed_share")) for n in lengths])))
+
+
+LOOKBACK_MISS_RATE_SQL = """
+WITH d AS (SELECT datediff('day', created_at::DATE, updated_at::DATE) AS age FROM order_docs WHERE created_at IS NOT NULL AND updated_at IS NOT NULL)
+SELECT n::INTEGER AS previous_x_days, count(age) AS updated_documents, count(*) FILTER (age >= n) AS missed_documents,
+       count(*) FILTER (age >= n) / nullif(count(age), 0) AS missed_share
+FROM range(1, 61) r(n) LEFT JOIN d ON true GROUP BY n
+"""

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sluice.functions import reference_sql as R
+from sluice.operators.health import select_checks
 from sluice.plans.ledger import ledger_spec
 from sluice.session import new_workspace, read_table
 from sluice.streaming import jobs as S
@@ -43,6 +45,13 @@ def stream_run_log_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return S.run_log_dedup(spark, source(spark, sf_dir, "run_log"), new_workspace(spark, "stream-runlog"))
 
 
+def stream_silent_target_alarms(spark: SparkSession, sf_dir: str, server: str = "wh_prod") -> DataFrame:
+    """Alarms for targets that stay silent for a day after their source was checked."""
+    paired = select_checks(read_table(spark, sf_dir, "check_definitions"), "target", server).filter("SOURCE_TABLE_ID is not null")
+    targets = paired.select(F.col("TABLE_ID").alias("TGT_TABLE_ID"), F.col("SOURCE_TABLE_ID").alias("SRC_TABLE_ID"))
+    return S.silent_target_alarms(spark, source(spark, sf_dir, "check_measurements"), targets, new_workspace(spark, "stream-silence"))
+
+
 # Reference SQL (DuckDB): the final state each stream reaches once every row has arrived.
 
 STREAM_DOCUMENT_SLICES_SQL = f"""
@@ -73,3 +82,13 @@ SELECT * EXCLUDE (rn, JOB_RUN_ID, JOB_RUN_AT, source_file) FROM (
                                ROWVERSION DESC NULLS LAST, PIPELINE_RUN_ID DESC) AS rn
   FROM ({R.DECODABLE_ROWS})) WHERE rn = 1
 """
+
+STREAM_SILENT_TARGET_ALARMS_SQL = """
+WITH s AS (SELECT m.PIPELINE_RUN_ID, d.TABLE_ID AS TGT_TABLE_ID, min(m.LOG_DATETIME) AS SRC_LOG_DATETIME
+           FROM check_definitions d JOIN check_measurements m ON m.TABLE_ID = d.SOURCE_TABLE_ID
+           WHERE d.TABLE_TYPE = 'target' AND d.ENABLED AND d.SERVER_NAME = 'wh_prod' GROUP BY 1, 2)
+SELECT *, SRC_LOG_DATETIME + INTERVAL 24 HOUR AS ALARM_DATETIME FROM s
+WHERE SRC_LOG_DATETIME + INTERVAL 24 HOUR < (SELECT max(LOG_DATETIME) FROM check_measurements)
+  AND NOT EXISTS (SELECT 1 FROM check_measurements t WHERE t.PIPELINE_RUN_ID = s.PIPELINE_RUN_ID AND t.TABLE_ID = s.TGT_TABLE_ID
+                  AND t.LOG_DATETIME <= s.SRC_LOG_DATETIME + INTERVAL 24 HOUR)
+"""

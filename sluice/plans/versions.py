@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from sluice.functions import reference_sql as R
+from sluice.functions.codec import BLANK_CHARS
 from sluice.operators.decode import decode_landed, require_decoded
 from sluice.operators.load import RUN, decode_runs, latest_versions, version_order
 from sluice.plans.ledger import LEDGER_FULL_CONFIG, contract_run, extract_ledger, ledger_spec
@@ -166,3 +167,49 @@ SELECT {', '.join(f'CASE WHEN s.TXNID IS NULL THEN t.{c} ELSE s.{c} END AS {c}'
        CASE WHEN s.TXNID IS NULL OR (t.TXNID IS NOT NULL AND {_SAME}) THEN t.PIPELINE_RUN_ID ELSE 'run-001' END AS PIPELINE_RUN_ID
 FROM ({R.SOURCE_AS_LOADED}) s FULL JOIN (SELECT * FROM ({R.UPSERT_TARGET}) WHERE TXNID IS NOT NULL) t ON s.TXNID = t.TXNID
 """
+
+
+def month_restatements(rows: DataFrame) -> DataFrame:
+    """Totals per month and currency as known when the month closed, and as known now.
+
+    A transaction's versions are first reduced to the newest of each month of loading. As
+    months close at their end, the newest version up to such a month is what was known at
+    every closing until the next one, so it counts if its own month closed in that time.
+    """
+    order = version_order()
+    version = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order)], "CREATEDAT", "CURRENCY", "AMOUNT")
+    loaded = rows.filter(F.col(KEY).isNotNull()).groupBy(KEY, F.trunc("JOB_RUN_AT", "month").alias("loaded")).agg(F.max(version).alias("newest"))
+    by_load = Window.partitionBy(KEY).orderBy(F.col("loaded").asc_nulls_last())
+    known = loaded.select(
+        F.max("newest").over(by_load.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("v"), "loaded",
+        F.lead("loaded").over(by_load).alias("next"), F.lead(F.lit(False), 1, True).over(by_load).alias("current"))
+    month = F.trunc("v.CREATEDAT", "month")
+    closed = F.coalesce((month >= F.col("loaded")) & (F.col("next").isNull() | (month < F.col("next"))), F.lit(False))
+    counted = known.select(month.alias("month"), F.upper(F.btrim("v.CURRENCY", F.lit(BLANK_CHARS))).alias("currency"),
+                           F.col("v.AMOUNT").alias("amount"), closed.alias("closed"), "current").filter("month is not null and (closed or current)")
+    amount = lambda when: F.coalesce(F.sum(F.when(F.col(when), F.col("amount"))), F.lit(0)).cast("decimal(38,2)")
+    totals = counted.groupBy("month", "currency").agg(
+        F.count_if("closed").alias("closed_transactions"), amount("closed").alias("closed_amount"),
+        F.count_if("current").alias("current_transactions"), amount("current").alias("current_amount"))
+    return totals.withColumn("restated_amount", (F.col("current_amount") - F.col("closed_amount")).cast("decimal(38,2)"))
+
+
+def restated_month_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much late and corrected transactions changed each month's totals after it closed."""
+    return month_restatements(_accepted(spark, sf_dir, ledger_spec(spark, sf_dir)))
+
+
+RESTATED_MONTH_TOTALS_SQL = f"""
+WITH v AS ({R.ACCEPTED_ROWS}),
+m AS (SELECT DISTINCT date_trunc('month', CREATEDAT)::DATE AS month FROM v WHERE CREATEDAT IS NOT NULL),
+c AS (SELECT m.month, v.*, row_number() OVER (PARTITION BY m.month, TXNID ORDER BY MODIFIEDAT DESC NULLS LAST, JOB_RUN_AT DESC NULLS LAST,
+                                              ROWVERSION DESC NULLS LAST, PIPELINE_RUN_ID DESC) AS rn
+      FROM m JOIN v ON v.JOB_RUN_AT < m.month + INTERVAL 1 MONTH WHERE TXNID IS NOT NULL),
+a AS (SELECT month, upper(trim(CURRENCY)) AS currency, AMOUNT, 1 AS closed FROM c WHERE rn = 1 AND date_trunc('month', CREATEDAT) = month
+      UNION ALL
+      SELECT date_trunc('month', CREATEDAT)::DATE, upper(trim(CURRENCY)), AMOUNT, 0 FROM ({R.UPSERT_TARGET}) WHERE TXNID IS NOT NULL AND CREATEDAT IS NOT NULL)
+SELECT month, currency, count(*) FILTER (closed = 1) AS closed_transactions, coalesce(sum(AMOUNT) FILTER (closed = 1), 0)::DECIMAL(38, 2) AS closed_amount,
+       count(*) FILTER (closed = 0) AS current_transactions, coalesce(sum(AMOUNT) FILTER (closed = 0), 0)::DECIMAL(38, 2) AS current_amount,
+       (coalesce(sum(AMOUNT) FILTER (closed = 0), 0) - coalesce(sum(AMOUNT) FILTER (closed = 1), 0))::DECIMAL(38, 2) AS restated_amount
+FROM a GROUP BY 1, 2
+"""

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice.functions.timeslice import slice_label
+from sluice.functions.timeslice import ntz, slice_label
 from sluice.operators.decode import BAD_VALUES, decode_landed
 from sluice.operators.health import MEASUREMENT_SCHEMA
 from sluice.operators.load import latest_versions, version_order
@@ -204,3 +204,42 @@ def run_log_dedup(spark: SparkSession, source: StreamSource, root: str) -> DataF
     run_until_caught_up(distinct.writeStream.format("parquet").option("path", f"{root}/audit")
                         .option("checkpointLocation", f"{root}/checkpoint"))
     return spark.read.schema(source.schema).parquet(f"{root}/audit")
+
+
+# --- silent targets -----------------------------------------------------------------------
+
+SEEN = T.StructType([T.StructField("PIPELINE_RUN_ID", T.StringType()), T.StructField("TABLE_ID", T.LongType()),
+                     T.StructField("first", T.TimestampNTZType()), T.StructField("last", T.TimestampNTZType())])
+SILENCE = T.StructType([T.StructField("PIPELINE_RUN_ID", T.StringType()), T.StructField("TGT_TABLE_ID", T.LongType()),
+                        T.StructField("SRC_LOG_DATETIME", T.TimestampNTZType()), T.StructField("ALARM_DATETIME", T.TimestampNTZType())])
+
+
+def silent_target_alarms(spark: SparkSession, source: StreamSource, targets: DataFrame, root: str, hours: int = 24) -> DataFrame:
+    """One alarm per run and target that was not measured within `hours` of its source.
+
+    `targets` pairs TGT_TABLE_ID with SRC_TABLE_ID. Time passes with the log times that arrive: an
+    alarm is due once a later measurement of any table is logged past the limit, and no
+    measurement takes it back. Each micro-batch is reduced to the first and last log time of
+    each run and table, and only these are kept. Both they and the alarms are written by
+    epoch, so a batch that is repeated after a restart replaces its own rows; alarms that an
+    earlier epoch raised are left out. Measurements without a run id belong to no run.
+    """
+    seen_path, alarm_path = f"{root}/seen", f"{root}/alarms"
+    run, due = "PIPELINE_RUN_ID", F.col("SRC_LOG_DATETIME") + F.make_dt_interval(hours=F.lit(hours))
+
+    def watch(batch: DataFrame, epoch: int) -> None:
+        epoch_writer(seen_path)(batch.groupBy(run, "TABLE_ID").agg(
+            F.min("LOG_DATETIME").alias("first"), F.max("LOG_DATETIME").alias("last")), epoch)
+        seen = read_epochs(spark, seen_path, SEEN).filter(F.col("epoch") <= epoch).groupBy(run, "TABLE_ID").agg(
+            F.min("first").alias("first"), F.max("last").alias("last"))
+        now = seen.agg(F.max("last")).first()[0]
+        checked = seen.join(targets.distinct(), F.col("TABLE_ID") == F.col("SRC_TABLE_ID")).select(
+            run, "TGT_TABLE_ID", F.col("first").alias("SRC_LOG_DATETIME")).withColumn("ALARM_DATETIME", due)
+        measured = seen.select(F.col(run).alias("_run"), "TABLE_ID", "first")
+        silent = checked.filter(F.col("ALARM_DATETIME") < ntz(now)).join(
+            measured, (F.col(run) == F.col("_run")) & (F.col("TGT_TABLE_ID") == F.col("TABLE_ID")) & (F.col("first") <= F.col("ALARM_DATETIME")), "left_anti")
+        raised = read_epochs(spark, alarm_path, SILENCE).filter(F.col("epoch") < epoch).select(run, "TGT_TABLE_ID")
+        epoch_writer(alarm_path)(silent.join(raised, [run, "TGT_TABLE_ID"], "left_anti").select(*SILENCE.names), epoch)
+
+    run_until_caught_up(source.read(spark).writeStream.foreachBatch(watch).option("checkpointLocation", f"{root}/checkpoint"))
+    return read_epochs(spark, alarm_path, SILENCE).drop("epoch")

@@ -3,7 +3,8 @@
 An item of m bytes that occurs with at most e edits shares at least m - q + 1 - e * q of its
 q-grams with the occurrence, all of them near one diagonal (document position less item
 position). Shared q-grams are counted in overlapping bands of diagonals; bands that reach the
-bound are verified by an alignment restricted to the band.
+bound are verified by an alignment restricted to the band. A q-gram that an item repeats counts
+once for each stretch of the item as long as a band, so number grids and rulers stay cheap.
 
 Texts are compared in lower case (A-Z) with every run of ASCII characters other than letters and
 digits taken as one space.
@@ -25,6 +26,8 @@ EDIT_SHARE = 0.08
 #: Items searched for in one pass over the documents.
 BLOCK_ITEMS = 20_000
 _TABLE_BITS = 22
+#: Shared q-grams held at once.
+_PORTION = 2_000_000
 
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[ord("A"):ord("Z") + 1] += 32
@@ -70,10 +73,12 @@ class Items:
         self.need = length - GRAM + 1 - self.edits * GRAM
         grams = [_grams(np.frombuffer(p, np.uint8)) for p in self.plain] or [np.zeros(0, np.uint64)]
         hashes, size = np.concatenate(grams), [len(g) for g in grams]
-        order = np.argsort(hashes, kind="stable")
-        self.hash = hashes[order]
-        self.item = np.repeat(np.arange(len(size)), size)[order]
-        self.at = np.concatenate([np.arange(n) for n in size])[order]
+        item, at = np.repeat(np.arange(len(size)), size), np.concatenate([np.arange(n) for n in size])
+        cell = at // (self.edits[item] + 1) if len(item) else at
+        order = np.lexsort((cell, item, hashes))
+        hashes, item, cell = hashes[order], item[order], cell[order]
+        new = np.r_[True, (hashes[1:] != hashes[:-1]) | (item[1:] != item[:-1]) | (cell[1:] != cell[:-1])][:len(order)]
+        self.hash, self.item, self.at = hashes[new], item[new], (cell * (self.edits[item] + 1) if len(item) else cell)[new]
         self.table = np.zeros(1 << _TABLE_BITS, bool)
         self.table[self.hash >> np.uint64(64 - _TABLE_BITS)] = True
 
@@ -116,6 +121,58 @@ def banded_alignment(item: bytes, text: bytes, low: int, high: int) -> tuple[int
     return int(cost[k]), int(start[k]), int(diagonal[k] + len(item))
 
 
+def _sums(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, each with the sum of its counts."""
+    key, own = np.unique(np.concatenate(keys), return_inverse=True)
+    return key, np.bincount(own, np.concatenate(counts), len(key)).astype(np.int64)
+
+
+def likely_bands(items: Items, grams: np.ndarray, rows: np.ndarray, hit: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """(row, item, band) wherever a band of diagonals shares enough q-grams with an item, in order.
+
+    A band is three cells of the width that the edits allow. Item positions are rounded down to
+    whole cells, so the grams of one occurrence spread over two widths, which some band holds.
+    """
+    first, last = (np.searchsorted(items.hash, grams[hit], side) for side in ("left", "right"))
+    many = last - first
+    cells = len(grams) + int(items.at.max()) + 4  # more than there are cells, also below zero
+    keys, counts = [], []
+    upto = np.cumsum(many)
+    cuts = np.searchsorted(upto, np.arange(_PORTION, int(upto[-1]) + _PORTION, _PORTION), "right") if len(hit) else []
+    for low, high in zip(np.r_[0, cuts].astype(int), np.r_[cuts, len(hit)].astype(int)):
+        n = many[low:high]
+        at = np.repeat(hit[low:high], n)
+        entry = np.repeat(first[low:high], n) + np.arange(len(at)) - np.repeat(np.cumsum(n) - n, n)
+        row = np.searchsorted(rows, at, "right") - 1
+        within = at + GRAM <= rows[row + 1]
+        at, entry, row = at[within], entry[within], row[within]
+        item = items.item[entry]
+        cell = (at - items.at[entry]) // (items.edits[item] + 1)
+        key, n = np.unique((row * len(items.ids) + item) * (2 * cells) + cell + cells, return_counts=True)
+        keys.append(key)
+        counts.append(n)
+    if not keys:
+        return
+    key, n = _sums(keys, counts)
+    key, n = _sums([key, key - 1, key - 2], [n, n, n])
+    where, band = key // (2 * cells), key % (2 * cells) - cells
+    enough = n >= items.need[where % len(items.ids)]
+    for at, b in zip(where[enough], band[enough]):
+        yield int(at) // len(items.ids), int(at) % len(items.ids), int(b)
+
+
+def shares_enough(item: bytes, text: bytes, width: int, need: int) -> bool:
+    """Whether ``need`` places of a short text share a q-gram with the item within some two widths of diagonals."""
+    own, other = (_grams(np.frombuffer(x, np.uint8)) for x in (item, text))
+    order = np.argsort(own)
+    first, last = (np.searchsorted(own, other, side, sorter=order) for side in ("left", "right"))
+    many = last - first
+    at = np.repeat(np.arange(len(other)), many)
+    cell = (at - order[np.repeat(first, many) + np.arange(len(at)) - np.repeat(np.cumsum(many) - many, many)]) // width + len(item)
+    bands = np.unique(np.r_[cell, cell - 1] * len(text) + np.r_[at, at]) // max(1, len(text))
+    return len(at) > 0 and int(np.bincount(bands).max()) >= need
+
+
 def search_slice(items: Items, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int, int, int]]:
     """(row, item, start byte, end byte, edits) of the items found in the rows of one slice."""
     plain, rows, place = plain_text(data, offsets)
@@ -125,39 +182,21 @@ def search_slice(items: Items, data: np.ndarray, offsets: np.ndarray) -> list[tu
         return []
     lengths = np.array([len(p) for p in items.plain])
     hit = hit[_dense(hit, int(items.need.min()), int((lengths + 2 * items.edits).max()))]
-    first, last = (np.searchsorted(items.hash, grams[hit], side) for side in ("left", "right"))
-    many = last - first
-    at = np.repeat(hit, many)
-    entry = np.repeat(first, many) + np.arange(len(at)) - np.repeat(np.cumsum(many) - many, many)
-    row = np.searchsorted(rows, at, "right") - 1
-    within = at + GRAM <= rows[row + 1]
-    at, entry, row = at[within], entry[within], row[within]
-    item = items.item[entry]
-    diagonal, width = at - items.at[entry], items.edits[item] + 1
-    # Bands are twice as wide as the edits allow and overlap by half, so one band holds every shared gram.
-    found = {}
-    for shift in (0, 1):
-        band = diagonal // width - shift
-        key = np.stack([row, item, band])
-        order = np.lexsort(key[::-1])
-        key = key[:, order]
-        cut = np.flatnonzero(np.r_[True, (key[:, 1:] != key[:, :-1]).any(axis=0)]) if len(order) else order
-        for f, n in zip(cut, np.diff(np.r_[cut, len(order)])):
-            r, i, b = (int(x) for x in key[:, f])
-            found[r, i, b] = found.get((r, i, b), 0) + int(n)
-    out, done = [], {}
-    for (r, i, b), n in sorted(found.items()):
-        if n < items.need[i]:
-            continue
-        text, w = plain[rows[r]:rows[r + 1]].tobytes(), int(items.edits[i]) + 1
+    out, done, of, text = [], {}, -1, b""
+    for r, i, b in likely_bands(items, grams, rows, hit):
+        if r != of:
+            of, text = r, plain[rows[r]:rows[r + 1]].tobytes()
+        item, w = items.plain[i], int(items.edits[i]) + 1
         low = b * w - int(rows[r])
         if (r, i) in done and done[r, i] >= low:
             continue
-        exact = text.find(items.plain[i], max(0, low), low + 2 * w + len(items.plain[i]))
-        edits, start, end = (0, exact, exact + len(items.plain[i])) if exact >= 0 else banded_alignment(
-            items.plain[i], text, low - w, low + 3 * w)
+        near = max(0, low - w), max(0, low + 3 * w + len(item))
+        exact = text.find(item, *near)
+        if exact < 0 and not shares_enough(item, text[slice(*near)], w, int(items.need[i])):
+            continue
+        edits, start, end = (0, exact, exact + len(item)) if exact >= 0 else banded_alignment(item, text, low - w, low + 3 * w)
         if edits <= items.edits[i] and start < end:
-            done[r, i] = start + len(items.plain[i]) // 2
+            done[r, i] = start + len(item) // 2
             spot = place[rows[r] + max(0, start)], place[min(rows[r] + end, rows[r + 1]) - 1] + 1
             out.append((r, i, int(spot[0]), int(spot[1]), edits))
     return out

@@ -3,9 +3,11 @@
 A page is cut into blocks at its block-level tags. The first pass decides the clear ones: blocks
 inside menus, headers, footers, forms and containers named as such, and blocks that are mostly
 links, are boilerplate; long blocks of running text, told by their share of stop words, are main
-text. A container named as boilerplate that encloses the page's article or main element is
-none. The second pass gives each short or unclear block the label of the nearest decided block of
-its section (the article, if the page marks one).
+text. On a page without any stop words known here, length and links alone tell. A container named
+as boilerplate that encloses the page's article or main element is none, and the headings in an
+article's own header are text. The second pass gives each short or unclear block, and each link
+on a line of its own in a marked article, the label of the nearest decided block of its section
+(the article, if the page marks one).
 """
 
 from __future__ import annotations
@@ -40,13 +42,17 @@ _BOILERPLATE = frozenset("nav header footer aside form menu dialog".split())
 _BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form
     h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 _MAIN = frozenset("article main".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Whole names in a class, id or role that tell a boilerplate container. Layout classes such as "has-sidebar" or "comments-open" are none.
 _WORDS = """ads?|advert\\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disclaimer|disqus|footer|gdpr|masthead|menu|
     modal|navbar|navigation|newsletter|notice|popup|promo\\w*|related|replies|reply|respond|share|sharing|sidebar|social|sponsor\\w*|subscribe|widget"""
 _NAMED = re.compile(rf"""(?:^|\s)(?:{_WORDS})(?:[_-]+(?:{_WORDS}|area|bar|box|buttons?|form|icons?|links?|list|posts?|section|signup|slot))*(?:$|\s)""", re.I | re.X)
 _ATTRIBUTE = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_TOKEN = re.compile(rf"""<!--.*?(?:-->|\Z)|<(?!title\s*/>)({'|'.join(_RAW)})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>""", re.I | re.S)
+#: A tag's attributes. A tag without an end stops at the next tag, and nothing is tried twice, so the time grows with the page's length.
+_REST = r"""(?:"[^"]*"|'[^']*'|[^'"<>]|<(?![a-zA-Z/!]))*+"""
+_TOKEN = re.compile(rf"""<!--.*?(?:-->|\Z)|<(?!title\s*/>)({'|'.join(_RAW)})\b{_REST}>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/<>]*+)({_REST})(?:>|(?=<))|<[!?][^<>]*+>""",
+                    re.I | re.S)
 
 
 def hidden_ends(tags: list[re.Match]) -> dict[int, int]:
@@ -163,20 +169,28 @@ def blocks(page: str) -> list[Block]:
                 opened.append((name, (barred, bars, holder)))
                 containers += 1
                 holder = containers
-                if name in _BOILERPLATE and name != "form":
+                if name == "header" and section and section.name == "article" and not barred:
+                    barred = "headline"  # only the headings in it are text
+                elif name in _HEADINGS and barred == "headline":
+                    barred = False
+                elif name in _BOILERPLATE and name != "form":
                     barred = True
                 elif named or name == "form":
                     bars += (holder,)
     if at < len(page) and not unclosed:
         rest = page[at:]
-        add(rest[:rest.rindex("<")] if re.search(r"<[a-zA-Z/!][^>]*\Z", rest) else rest)
+        add(rest[:rest.rindex("<")] if re.search(r"<[a-zA-Z/!]", rest[rest.rfind(">") + 1:]) else rest)
     close()
     return out
 
 
+def is_linked(block: Block) -> bool:
+    return block.links > MAX_LINK_SHARE * len(block.text)
+
+
 def judge_alone(block: Block) -> bool | None:
     """Whether a block is main text as far as its own words tell."""
-    if block.links > MAX_LINK_SHARE * len(block.text):
+    if is_linked(block):
         return False
     if len(block.text) >= LONG_CHARS:
         words = block.text.lower().split()
@@ -238,9 +252,14 @@ def is_marked(found: list[Block], sections: Counter[Section], allowed: set[int])
 
 def label(found: list[Block]) -> list[bool]:
     """Whether each block is main text."""
+    linked = [b for b in found if b.main is None and is_linked(b)]
     for b in found:
         if b.main is None:
             b.main = judge_alone(b)
+    if not any(b.main for b in found):  # a language without stop words here: length and links tell
+        for b in found:
+            if b.main is None and len(b.text) >= LONG_CHARS:
+                b.main = True
     sections = section_lengths(found)
     allowed = lifted(found, sections)
     for b in found:
@@ -250,6 +269,9 @@ def label(found: list[Block]) -> list[bool]:
     for b in found:
         if marked and not b.section:
             b.main = False
+    for b in linked:
+        if marked and b.section and allowed.issuperset(b.bars):
+            b.main = None  # a link on a line of its own in the article, which goes with the text around it
     # Boilerplate inside a marked article says nothing about the text around it.
     decided = [(k, b) for k, b in enumerate(found) if b.main is not None and (b.main or not marked)]
     labels, near = [], 0

@@ -36,9 +36,10 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def warc_record(page_id: int, url: str | None, payload: bytes, original: int | None, date: str) -> bytes:
+def warc_record(page_id: int | None, url: str | None, payload: bytes, original: int | None, date: str) -> bytes:
     """A response record, or a revisit of page ``original``, whose payload is left out."""
-    head = ["WARC/1.1", f"WARC-Type: {'response' if original is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Date: {date}",
+    name = f"urn:uuid:{uuid.uuid4()}" if page_id is None else f"urn:page:{page_id}"
+    head = ["WARC/1.1", f"WARC-Type: {'response' if original is None else 'revisit'}", f"WARC-Record-ID: <{name}>", f"WARC-Date: {date}",
             f"WARC-Payload-Digest: sha1:{digest(payload)}", f"X-Payload-Length: {len(payload)}", "Content-Type: application/http; msgtype=response"]
     if url is not None:
         head.append("WARC-Target-URI: " + url.replace("\r", "%0D").replace("\n", "%0A"))
@@ -123,17 +124,18 @@ def _write(folder: str, date: str):
 
 def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:00Z", id_column: str = "page_id", url_column: str = "url",
                    html_column: str = "html") -> DataFrame:
-    """Write every row of ``pages`` with an id as a record; returns (path, records) of the archives.
+    """Write every row of ``pages`` as a record; returns (path, records) of the archives.
 
     Null pages have an empty payload. Of pages with the same payload, that with the largest id
-    holds it. ``folder`` is a URI that all executors reach.
+    holds it, as does every repeated row of that page. Pages without an id come last: they hold
+    a payload only if no page with an id does. ``folder`` is a URI that all executors reach.
     """
     rows = pages.select(F.col(id_column).cast("long").alias("page_id"), F.col(url_column).cast("string").alias("url"),
-                        F.coalesce(F.col(html_column).cast("string"), F.lit("")).cast("binary").alias("payload")).filter("page_id is not null")
+                        F.coalesce(F.col(html_column).cast("string"), F.lit("")).cast("binary").alias("payload"))
     same = (rows.filter(F.length("payload") >= MIN_REVISIT_BYTES).groupBy(F.sha1("payload").alias("sha")).agg(F.max("page_id").alias("last"), F.count("*").alias("of"))
             .filter("of > 1").select("sha", "last"))
     marked = rows.withColumn("own", F.sha1("payload")).join(same, F.col("own") == F.col("sha"), "left").select(
-        "page_id", "url", "payload", F.when(F.col("last") != F.col("page_id"), F.col("last")).alias("original"))
+        "page_id", "url", "payload", F.when(~F.col("last").eqNullSafe(F.col("page_id")), F.col("last")).alias("original"))
     return marked.mapInArrow(_write(folder, date), "path string, records long").checkpoint()
 
 
@@ -147,7 +149,7 @@ def _read(folder: str):
                 out, size = [], 0
                 with store.open_input_stream(path, compression=None) as archive:
                     for head, payload in unpack(archive):
-                        page = lambda name: int(head[name].strip("<>").rpartition(":")[2]) if name in head else None
+                        page = lambda name: int(head[name][10:-1]) if head.get(name, "").startswith("<urn:page:") else None
                         revisit = head["WARC-Type"] == "revisit"
                         if not revisit and digest(payload) != head["WARC-Payload-Digest"][5:]:
                             raise ValueError(f"damaged payload of page {page('WARC-Record-ID')} in {path}")

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from itertools import combinations
 
 import numpy as np
@@ -302,3 +303,41 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, tmp_path):
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"], name
     left = {r.doc_id for r in docs.collect()}
     assert set(range(40)) <= left and not {40, 41, 44} & left
+
+
+def test_repetitive_texts_are_searched_in_bounded_time():
+    items = decontamination.Items([1, 2], ["0 " * 300, "0 1 " * 60 + "and the end of it"])
+    text = ("0 " * 500_000 + "0 1 " * 60 + "and  the end of it").encode()
+    started = time.monotonic()
+    found = decontamination.search_slice(items, np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+    assert time.monotonic() - started < 30
+    spans = [f for f in found if f[1] == 0]
+    assert spans[0][2] == 0 and all(b[2] <= a[3] for a, b in zip(spans, spans[1:])) and spans[-1][3] >= 999_000  # no gaps
+    start, end, edits = [f[2:] for f in found if f[1] == 1][-1]  # a repetitive item also matches a little beside its place
+    assert abs(start - 1_000_000) <= 2 * items.edits[1] and end > 1_000_200 and edits <= items.edits[1]
+
+
+@pytest.mark.parametrize("part", ["<a ", "text <b more ", "<a t=\"x' ", "<! ", "<script ", "a < b "])
+def test_unclosed_tags_take_linear_time(part):
+    started = time.monotonic()
+    html_text.main_text("<p>" + part * (1_000_000 // len(part)))
+    assert time.monotonic() - started < 10
+
+
+def test_main_text_in_any_language_with_its_links_and_headline():
+    chinese = "这是一个没有停用词的网页。" * 20
+    assert html_text.main_text(f"<div>{chinese}</div><div><a href=x>首页</a></div>") == chinese
+    story = "This is the text of an article that was made up for the test, and it has all of the small words that tell it from a menu."
+    page = f"""<nav><a>Home</a></nav><article><header><h1>Head</h1><p>By a writer</p></header><p>{story}</p><p><a href=x>The report</a></p>
+        <ul><li><a>One</a></li></ul><div class=share><a>Share</a></div></article><div><a>Other</a></div>"""
+    assert html_text.main_text(page) == f"Head\n{story}\nThe report\nOne"
+
+
+def test_pages_without_an_id_are_archived(spark, scratch):
+    rows = [(None, None, "a"), (7, None, "a"), (None, "http://b", "b"), (8, None, "c"), (8, None, "c")]
+    folder, df = f"file://{scratch}/warc", spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = sorted(((r.page_id, r.record_type, r.refers_to, r.payload and bytes(r.payload)) for r in
+                    warc.read_archives(warc.write_archives(df, folder), folder).collect()), key=str)
+    assert found == [(7, "response", None, b"a"), (8, "response", None, b"c"), (8, "response", None, b"c"),
+                     (None, "response", None, b"b"), (None, "revisit", 7, None)]
+    assert warc.read_archives(warc.write_archives(df.limit(0), f"{folder}-none"), f"{folder}-none").count() == 0

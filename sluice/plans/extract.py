@@ -67,20 +67,22 @@ class ExtractionRun:
     plan: ChunkPlan | None = None
     watermark: Watermark | None = None
     steps_run: list[str] = field(default_factory=list)
+    persisted: int = 0  # extraction steps that landed rows
 
     def landed(self, spark: SparkSession, with_file: bool = False) -> DataFrame:
-        """The landed rows read back as text, with their chunk number first."""
+        """The landed rows read back as text, with their chunk number first, after their step's priority if several steps landed rows."""
         cols = self.spec.declared_names + list(LINEAGE_COLUMNS)
+        parts = {"step": T.IntegerType()} if self.persisted > 1 else {}
+        parts["iteration"] = T.IntegerType()
         try:
-            df = read_landing(spark, self.landing_path, self.spec.output_file_type, cols, with_file=with_file)
+            df = read_landing(spark, self.landing_path, self.spec.output_file_type, cols, parts, with_file=with_file)
         except Exception as e:  # nothing landed: every chunk was empty
             if "PATH_NOT_FOUND" not in str(e) and "UNABLE_TO_INFER_SCHEMA" not in str(e):
                 raise
-            schema = T.StructType([T.StructField("iteration", T.IntegerType())]
-                                  + [T.StructField(c, T.StringType()) for c in cols])
+            schema = T.StructType([T.StructField(k, v) for k, v in parts.items()] + [T.StructField(c, T.StringType()) for c in cols])
             return spark.createDataFrame([], schema)
         extra = ["source_file"] if with_file else []
-        return df.select("iteration", *cols, *extra)
+        return df.select(*parts, *cols, *extra)
 
 
 def _bound_text(spec: EntitySpec, v: object) -> str:
@@ -157,6 +159,7 @@ def extract(
         predicates = range_predicates(key_column, key_bounds)
     persisted = run_extraction_steps(source, spec.extraction_steps, variables, predicates)
     run.steps_run += [s.sql for s, _ in persisted]
+    run.persisted = len(persisted)
     for n, (step, rows) in enumerate(persisted):
         if plan is not None:
             rows = select_chunks(rows, watermark_column, plan)

@@ -9,11 +9,18 @@ batch lands as one JSON array file tagged with its slice, date, run stamp and nu
 from __future__ import annotations
 
 import datetime as dt
+import itertools
+import os
+import re
+import shutil
+import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from typing import Sequence, Union
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -114,6 +121,62 @@ def batch_tag(runstamp: str) -> Column:
                     F.lit(f"_{runstamp}_batch_"), F.col("batch_number").cast("string"))
 
 
+def mounted_folder(spark: SparkSession, path: str) -> str | None:
+    """`path` as a folder of the file system that the machines mount, or None if another store holds it."""
+    found = re.fullmatch(r"(?:([A-Za-z][A-Za-z0-9+.-]*):)?(?://[^/]*)?(/.*)", path, re.DOTALL)
+    scheme = found and (found[1] or spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS").split(":")[0])
+    return found[2] if scheme == "file" else None
+
+
+def _write_files(folder: str):
+    """Write (file, value) rows, sorted by file, to ``file=.../part-0.txt``.
+
+    A file gets its name once it is complete, so a task that runs twice or is ended leaves whole files only.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name, out, unfinished = None, None, f".{uuid.uuid4().hex}"
+
+        def finish() -> None:
+            if out is not None:
+                out.close()
+                os.replace(out.name, f"{os.path.dirname(out.name)}/part-0.txt")
+
+        for batch in batches:
+            for file, rows in itertools.groupby(zip(*(c.to_pylist() for c in batch.columns)), lambda row: row[0]):
+                if file != name:
+                    finish()
+                    name, own = file, f"{folder}/file={file}"
+                    if not os.path.isdir(own):
+                        os.mkdir(own)
+                    out = open(f"{own}/{unfinished}", "wb")
+                out.writelines(value for _, value in rows)
+        finish()
+        yield from ()
+    return run
+
+
+def write_mounted(lines: DataFrame, folder: str) -> None:
+    """Write (file, value) rows, sorted by file within their partitions, as text files under the new `folder`.
+
+    The layout is that of Spark's text writer. For a mounted folder that writer starts a process for every
+    file it creates, to set permissions, which costs far more than a small batch itself. The folder
+    appears in one step when all its files are complete.
+    """
+    if os.path.exists(folder):
+        raise FileExistsError(folder)
+    parent, name = os.path.split(folder.rstrip("/"))
+    staged = f"{parent}/.{name}-{uuid.uuid4().hex[:12]}"
+    os.makedirs(staged)
+    try:
+        ended = F.concat(F.col("value").cast("binary"), F.lit(b"\n"))
+        lines.select("file", ended.alias("value")).mapInArrow(_write_files(staged), "file string").collect()
+        open(f"{staged}/_SUCCESS", "wb").close()
+        os.rename(staged, folder)
+    except BaseException:
+        shutil.rmtree(staged, ignore_errors=True)
+        raise
+
+
 def write_batches(batched: DataFrame, path: str, runstamp: str, document: Column, batch_size: int,
                   documents: int | None = None) -> None:
     """Land each non-empty slice batch as one uncompressed JSON array file.
@@ -132,8 +195,12 @@ def write_batches(batched: DataFrame, path: str, runstamp: str, document: Column
     # Small batches cost per file, so they are spread over every core at least; large exports
     # get more tasks. Adaptive execution does not coalesce an explicit partition count.
     tasks = max(batched.sparkSession.sparkContext.defaultParallelism, -(-(batched.count() if documents is None else documents) // DOCUMENTS_PER_TASK))
-    (out.repartition(tasks, "file").sortWithinPartitions("file", "_i").drop("_i")
-        .write.mode("errorifexists").partitionBy("file").text(path))
+    lines = out.repartition(tasks, "file").sortWithinPartitions("file", "_i").drop("_i")
+    folder = mounted_folder(batched.sparkSession, path)
+    if folder is not None:
+        write_mounted(lines, folder)
+    else:
+        lines.write.mode("errorifexists").partitionBy("file").text(path)
 
 
 def extended_json(df: DataFrame, object_ids: Sequence[str] = ("_id",)) -> Column:

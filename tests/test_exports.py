@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 from dataclasses import replace
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from _compare import diff, rows_of_duckdb, rows_of_spark
+from sluice.operators.documents import write_batches
 from sluice.operators.filters import document_filter
 from sluice.operators.nested import parse_documents
 from sluice.plans import exports as E
@@ -46,6 +48,28 @@ def test_export_follows_the_config_and_reports_what_it_refuses(spark, docs, scra
     assert {r.config_key for r in spark.read.parquet(f"{scratch}/refused").collect()} == {"odd", "open"}
 
 
+def _files(folder):
+    return {os.path.relpath(f"{at}/{n}", folder): open(f"{at}/{n}", "rb").read() for at, _, names in os.walk(folder) for n in names}
+
+
+def test_every_batch_is_one_file_in_any_store(spark, scratch):
+    texts = ["é", "", '"a"', "b\u2028", "c"]
+    rows = [(dt.date(2026, 6, 1), "0000-2400", i, 5, i // 2, t) for i, t in enumerate(texts)]
+    batched = spark.createDataFrame(rows, "slice_date date, slice_label string, rank0 bigint, slice_size bigint, batch_number int, text string")
+    write = lambda path: write_batches(batched, path, "x", F.col("text"), 2)
+    write(f"{scratch}/mounted")
+    folder = "file=_0000-2400_2026-06-01_x_batch_"
+    want = {f"{folder}0/part-0.txt": "[é,\n]\n", f"{folder}1/part-0.txt": '["a",\nb\u2028]\n', f"{folder}2/part-0.txt": "[c]\n"}
+    assert _files(f"{scratch}/mounted") == {k: v.encode() for k, v in want.items()} | {"_SUCCESS": b""}
+    with pytest.raises(FileExistsError):
+        write(f"{scratch}/mounted")
+    spark.conf.set("fs.viewfs.mounttable.exports.link./out", f"file://{scratch}")
+    write("viewfs://exports/out/other")
+    other = {os.path.dirname(k): v.decode() for k, v in _files(f"{scratch}/other").items() if k.endswith(".txt")}
+    assert other == {os.path.dirname(k): v for k, v in want.items()}
+    assert sorted(os.listdir(scratch)) == ["mounted", "other"]
+
+
 def test_catch_up_steps_over_empty_days_and_waits_for_open_slices(spark, docs, scratch):
     E.record_slices(spark, [(dt.date(2026, 6, 1), "0600-1200", dt.datetime(2026, 6, 1, 12), None)], "run-000", f"{scratch}/completed")
     run = lambda clock: [tuple(r)[1:] for r in E.catch_up_exports(spark, docs, SPEC, clock, scratch).orderBy("run").collect()]

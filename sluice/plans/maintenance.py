@@ -150,14 +150,15 @@ def catch_up_over_gaps(spark: SparkSession, ledger: DataFrame, spec: EntitySpec,
 
     A run starts at the watermark that the target holds. If its reach has no change, it starts right
     before the next one instead, so a pause longer than the reach doesn't stall the runs. Each such gap
-    is reported in ``gaps`` beside the run log.
+    is reported in ``gaps`` beside the run log. What a run has covered isn't looked at again: changes that
+    the configured statement leaves out don't hold up the runs.
     """
     root, fmt = new_workspace(spark, "catch-up-gaps"), "%Y-%m-%d %H:%M:%S.%f"
     changed, end = F.col(WATERMARK_COLUMN), clock + dt.timedelta(days=1)
-    target, runs, gaps = None, [], []
+    target, covered, runs, gaps = None, None, [], []
     for k in itertools.count(1):
         mark = resolve_watermark(target, WATERMARK_COLUMN, spec.parse_watermark(spec.watermark_default)).value
-        following = ledger.filter((changed > ntz(mark)) & (changed <= ntz(end))).agg(F.min(changed)).first()[0]
+        following = ledger.filter((changed > ntz(covered or mark)) & (changed <= ntz(end))).agg(F.min(changed)).first()[0]
         if following is None:
             break
         start = mark
@@ -166,7 +167,8 @@ def catch_up_over_gaps(spark: SparkSession, ledger: DataFrame, spec: EntitySpec,
             gaps.append((k, mark, following))
         ctx = contract_run(f"run-{k:03d}", f"job-{k:03d}", clock)
         run = extract_ledger(spark, spec, ledger, ctx, root, overrides=Overrides(start=start.strftime(fmt), strptime_format=fmt))
-        runs.append((k, mark, start, run.plan.ceiling, run.landed(spark).count()))
+        covered = run.plan.ceiling
+        runs.append((k, mark, start, covered, run.landed(spark).count()))
         target = load_into(spark, run, f"{root}/target")
     append_table(spark.createDataFrame(gaps, "run int, quiet_after timestamp_ntz, next_change timestamp_ntz"), f"{root}/gaps")
     return spark.createDataFrame(runs, "run int, watermark timestamp_ntz, range_start timestamp_ntz, ceiling timestamp_ntz, rows bigint")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 from collections import defaultdict
+from dataclasses import replace
 
 import pytest
 
 from sluice.operators.published import publish, read_published
+from sluice.plans import ledger as L
 from sluice.plans import maintenance as M
 from sluice.session import read_table
 
@@ -53,3 +56,16 @@ def test_only_ranges_that_differ_are_reported(spark):
     target = spark.createDataFrame([(1, None, 1), (3, 2, 2), (11, 1, 1), (21, 5, 5), (41, None, None)], schema)
     got = sorted(tuple(r) for r in M.drifted_ranges(source, target, "id", 10).collect())
     assert got == [(0, 2, 2, 1, 1, 1), (20, 2, 1, 0, 0, 1), (30, 1, 0, 1, 0, 0), (40, 0, 1, 0, 1, 0)]
+
+
+def test_catch_up_ends_when_the_statement_leaves_changes_out(spark, sf_small):
+    spec = L.ledger_spec(spark, sf_small)
+    steps = tuple(replace(s, statement=(*s.statement, " AND NOT ISVOIDED")) if s.flag else s for s in spec.extraction_steps)
+    schema = read_table(spark, sf_small, "ledger_rows").schema
+    at = lambda month, day: dt.datetime(2026, month, day)
+    known = [{"TxnId": k, "ModifiedAt": t, "IsVoided": voided} for k, (t, voided) in enumerate([(at(1, 10), True), (at(3, 1), False), (at(6, 30), True)])]
+    rows = spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in known], ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema))
+    runs = M.catch_up_over_gaps(spark, rows, replace(spec, extraction_steps=steps), at(7, 2)).orderBy("run").collect()
+    first, before = dt.datetime(2025, 12, 31), dt.timedelta(microseconds=1)
+    assert [tuple(r)[1:] for r in runs] == [(first, first, at(1, 30), 0), (first, at(3, 1) - before, at(3, 31) - before, 1),
+                                            (at(3, 1), at(6, 30) - before, at(7, 3), 0)]

@@ -26,6 +26,8 @@ BEGINNINGS = (4, 5, 6)
 FOLDS = 3
 RIDGE = 0.05
 LEAST_DOCUMENTS = 5
+#: Text whose features are held at once: they take many times its size.
+HELD_BYTES = 1 << 18
 
 _NO_LETTER = np.zeros(256, bool)
 _NO_LETTER[:128] = True
@@ -59,7 +61,7 @@ def text_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
 def _sample_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
-        for at, data, offsets in text_slices(batch.column("text")):
+        for at, data, offsets in text_slices(batch.column("text"), HELD_BYTES):
             row, feature = text_features(data, offsets)
             both = np.unique((row << FEATURE_BITS) | feature)
             cut = np.searchsorted(both >> FEATURE_BITS, np.arange(len(offsets)))
@@ -148,7 +150,7 @@ def _score(chain: list[Link]):
         for own, link in zip(weights, chain):
             own[np.searchsorted(known, link.features)] = link.weights
         for batch in batches:
-            for at, data, offsets in text_slices(batch.column(1)):
+            for at, data, offsets in text_slices(batch.column(1), HELD_BYTES):
                 row, feature = text_features(data, offsets)
                 here = np.flatnonzero(slot[feature] >= 0)
                 row, own = np.divmod(np.unique(row[here] * len(known) + slot[feature[here]]), max(1, len(known)))

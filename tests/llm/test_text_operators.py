@@ -11,6 +11,7 @@ import time
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -141,6 +142,16 @@ def test_quality_measures_equal_plain_python(docs, texts):
         assert not (r.base_failed and r.kept)
 
 
+def test_toxicity_scores_long_batches_in_small_parts(monkeypatch):
+    held, features = [], toxicity.text_features
+    monkeypatch.setattr(toxicity, "text_features", lambda data, offsets: held.append(len(data)) or features(data, offsets))
+    chain = [toxicity.Link("toxic", np.arange(0, 1 << 20, 7), np.ones(149797), 0.0, np.zeros(0))]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(900)), pa.array(["some made up words " * 50] * 900)], ["doc", "text"])
+    scored = list(toxicity._score(chain)(iter([batch])))
+    assert max(held) <= 1 << 18 and sum(held) == 900 * 950
+    assert pa.Table.from_batches(scored).column("doc_id").to_pylist() == list(range(900))
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng = random.Random(1)
     plain = [f"word{k}" .translate(str.maketrans("0123456789", "abcdefghij")) for k in range(300)]

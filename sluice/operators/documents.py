@@ -9,6 +9,7 @@ batch lands as one JSON array file tagged with its slice, date, run stamp and nu
 from __future__ import annotations
 
 import datetime as dt
+import errno
 import itertools
 import os
 import re
@@ -128,27 +129,33 @@ def mounted_folder(spark: SparkSession, path: str) -> str | None:
     return found[2] if scheme == "file" else None
 
 
-def _write_files(folder: str):
-    """Write (file, value) rows, sorted by file, to ``file=.../part-0.txt``.
+def _write_files(folder: str, unfinished: str):
+    """Write (file, value) rows, sorted by file, to ``{folder}/file=.../part-0.txt``.
 
-    A file gets its name once it is complete, so a task that runs twice or is ended leaves whole files only.
+    Each file is made in a folder of the task's own under `unfinished` and moved in place once it is complete.
+    Tasks that made them side by side in `folder` would wait for each other at every file. A task that runs
+    twice or is ended leaves whole files only.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name, out, unfinished = None, None, f".{uuid.uuid4().hex}"
+        name, out, own = None, None, f"{unfinished}/{uuid.uuid4().hex}"
+        os.mkdir(own)
 
         def finish() -> None:
             if out is not None:
                 out.close()
-                os.replace(out.name, f"{os.path.dirname(out.name)}/part-0.txt")
+                try:
+                    os.rename(os.path.dirname(out.name), f"{folder}/file={name}")
+                except OSError as e:
+                    if e.errno not in (errno.ENOTEMPTY, errno.EEXIST):  # an earlier run of this task has written it
+                        raise
 
         for batch in batches:
             for file, rows in itertools.groupby(zip(*(c.to_pylist() for c in batch.columns)), lambda row: row[0]):
                 if file != name:
                     finish()
-                    name, own = file, f"{folder}/file={file}"
-                    if not os.path.isdir(own):
-                        os.mkdir(own)
-                    out = open(f"{own}/{unfinished}", "wb")
+                    name = file
+                    os.mkdir(f"{own}/{file}")
+                    out = open(f"{own}/{file}/part-0.txt", "wb")
                 out.writelines(value for _, value in rows)
         finish()
         yield from ()
@@ -166,10 +173,12 @@ def write_mounted(lines: DataFrame, folder: str) -> None:
         raise FileExistsError(folder)
     parent, name = os.path.split(folder.rstrip("/"))
     staged = f"{parent}/.{name}-{uuid.uuid4().hex[:12]}"
-    os.makedirs(staged)
+    unfinished = f"{staged}/.unfinished"
+    os.makedirs(unfinished)
     try:
         ended = F.concat(F.col("value").cast("binary"), F.lit(b"\n"))
-        lines.select("file", ended.alias("value")).mapInArrow(_write_files(staged), "file string").collect()
+        lines.select("file", ended.alias("value")).mapInArrow(_write_files(staged, unfinished), "file string").collect()
+        shutil.rmtree(unfinished, ignore_errors=True)
         open(f"{staged}/_SUCCESS", "wb").close()
         os.rename(staged, folder)
     except BaseException:

@@ -7,11 +7,13 @@ import json
 import os
 from dataclasses import replace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from _compare import diff, rows_of_duckdb, rows_of_spark
+from sluice.operators import documents
 from sluice.operators.documents import write_batches
 from sluice.operators.filters import document_filter
 from sluice.operators.nested import parse_documents
@@ -70,6 +72,21 @@ def test_every_batch_is_one_file_in_any_store(spark, scratch):
     assert sorted(os.listdir(scratch)) == ["mounted", "other"]
 
 
+def test_batch_files_appear_whole_and_once(tmp_path):
+    folder, unfinished, seen = tmp_path / "landing", tmp_path / "unfinished", []
+    folder.mkdir(), unfinished.mkdir()
+
+    def rows():
+        for file, value in (("a", b"1"), ("a", b"2"), ("b", b"3")):
+            yield pa.RecordBatch.from_pydict({"file": [file], "value": [value]})
+            seen.append(sorted(os.listdir(folder)))
+
+    for _ in range(2):  # the second time as a task that runs again
+        assert not list(documents._write_files(str(folder), str(unfinished))(rows()))
+        assert _files(folder) == {"file=a/part-0.txt": b"12", "file=b/part-0.txt": b"3"}
+    assert seen[:3] == [[], [], ["file=a"]]
+
+
 def test_catch_up_steps_over_empty_days_and_waits_for_open_slices(spark, docs, scratch):
     E.record_slices(spark, [(dt.date(2026, 6, 1), "0600-1200", dt.datetime(2026, 6, 1, 12), None)], "run-000", f"{scratch}/completed")
     run = lambda clock: [tuple(r)[1:] for r in E.catch_up_exports(spark, docs, SPEC, clock, scratch).orderBy("run").collect()]

@@ -195,7 +195,9 @@ def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that have similar members, given the packed ``sets`` of each name in chunks.
 
     The partners of one ``a`` are compared in groups, so its sets travel once for each group.
+    The pairs are needed four times here; without the checkpoint the driver would plan their search as often.
     """
+    pairs = pairs.checkpoint()
     groups = pairs.groupBy("a").agg(F.ceil(F.count("*") / CHUNK).alias("groups"))
     dealt = pairs.join(groups, "a").select("a", "b", F.expr("pmod(xxhash64(b), groups)").alias("group"))
     others = (dealt.join(sets.select(F.col("name").alias("b"), F.col("sets").alias("other")), "b")

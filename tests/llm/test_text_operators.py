@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluice.llm import decontamination, html_text, jaccard_join, mixing, quality_rules, repeated_passages, toxicity, url_filter, warc
+from sluice.llm.components import _large_star, _small_star, connected_components
 from sluice.llm.token_counts import apply_edits, count_text, count_tokens, edit, piece_counter
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, doc string, token string, `copy` int"
@@ -63,6 +64,16 @@ def test_linked_groups_equal_brute_force(docs, texts):
     assert {r.doc_id for r in kept.select("doc_id").collect()} == {k for k, g in enumerate(group) if k == g}
 
 
+def test_links_are_planned_a_few_times_only(spark):
+    leaves = lambda df: df._jdf.queryExecution().optimizedPlan().collectLeaves().size()
+    edges = spark.createDataFrame([(1, 2), (3, 2), (3, 4), (9, 8), (7, 9)], "a long, b long").checkpoint()
+    assert leaves(_small_star(_large_star(edges))) <= 4
+    assert sorted(map(tuple, connected_components(edges).collect())) == [(1, 1), (2, 1), (3, 1), (4, 1), (7, 7), (8, 7), (9, 7)]
+    sets = spark.createDataFrame([], "name long, sets array<binary>").checkpoint()
+    found = edges.join(edges.select(F.col("b").alias("a")), "a").join(edges.select("b"), "b").select("a", "b")
+    assert leaves(jaccard_join._compare(found, sets, 75)) <= 6
+
+
 def test_bitmaps_never_rule_out_similar_sets():
     random = np.random.default_rng(5)
     for size in (1, 2, 5, 40, 700, 5000):
